@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans import indicators as ind
+from tractwise.plans import warehouse as wh
 from tractwise.sources.catalog import resolve_source, source_ids, sources_frame
 from tractwise.sources.tables import Tables
 
@@ -60,3 +61,176 @@ def county_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide health-risk profile per county."""
     t = _t(spark, tables_dir)
     return ind.county_risk_profile(t.county_geo, _indicators(spark, t))
+
+
+# ---------------------------------------------------------------- warehouse load (empty store)
+
+class _Load:
+    """The chain of warehouse loads over one folder of extracts, built lazily and memoized."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.t = _t(spark, tables_dir)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _get(self, name, build):
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    @property
+    def zip_code(self):
+        return self._get("zip_code", lambda: wh.load_zip_codes(self.t.patient_extract,
+                                                               self.t.county_geo))
+
+    @property
+    def member(self):
+        return self._get("member", lambda: wh.load_members(self.t.patient_extract))
+
+    @property
+    def member_address(self):
+        return self._get("member_address", lambda: wh.load_member_addresses(
+            self.t.patient_extract, self.member, self.zip_code))
+
+    @property
+    def provider(self):
+        return self._get("provider", lambda: wh.load_providers(self.t.provider_extract))
+
+    @property
+    def diagnosis_code(self):
+        return self._get("diagnosis_code",
+                         lambda: wh.load_diagnosis_codes(self.t.dx_code_extract))
+
+    @property
+    def account(self):
+        return self._get("account", lambda: wh.load_accounts(
+            self.t.patient_extract, self.t.county_geo, self.zip_code))
+
+    @property
+    def account_member(self):
+        return self._get("account_member", lambda: wh.load_account_members(
+            self.t.patient_extract, self.member, self.t.county_geo, self.account))
+
+    @property
+    def contract(self):
+        return self._get("contract", lambda: wh.load_contracts(self.account_member))
+
+    @property
+    def contract_party(self):
+        return self._get("contract_party", lambda: wh.load_contract_parties(
+            self.contract, self.member))
+
+    @property
+    def claim(self):
+        return self._get("claim", lambda: wh.load_claims(
+            self.t.claim_extract, self.member, self.contract, self.t.provider_extract,
+            self.provider))
+
+    @property
+    def claim_diagnosis(self):
+        return self._get("claim_diagnosis", lambda: wh.load_claim_diagnoses(
+            self.t.claim_dx_extract, self.claim, self.diagnosis_code))
+
+    @property
+    def chronic_condition(self):
+        return self._get("chronic_condition", lambda: wh.load_chronic_conditions(
+            self.t.condition_extract, self.member, self.diagnosis_code))
+
+
+def load_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIP dimension from patient ZIPs in New York, each with one primary county."""
+    return _Load(spark, tables_dir).zip_code.select(
+        "zip_id", "zip5", "primary_county_id", "state_id")
+
+
+def load_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One member per valid extracted patient id."""
+    return _Load(spark, tables_dir).member.select(
+        "member_id", "legacy_customer_id", "cust_last_name", "cust_first_name",
+        "cust_middle_initial", "cust_dob", "sex", "deceased_date")
+
+
+def load_member_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member addresses for every extracted ZIP that resolved, effective from birth."""
+    return _Load(spark, tables_dir).member_address.select(
+        "address_id", "member_id", "address_line1", "city", "zip_id", "effective_from")
+
+
+def load_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One provider per national provider number."""
+    return _Load(spark, tables_dir).provider.select("provider_id", "npi", "provider_name", "is_aco")
+
+
+def load_diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis code dimension tagged SNOMED."""
+    return _Load(spark, tables_dir).diagnosis_code.select(
+        "diagnosis_code_id", "system", "code", "short_desc", "is_chronic", "condition_family")
+
+
+def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One employer-group account per county with patients and a ZIP."""
+    return _Load(spark, tables_dir).account.select(
+        "account_id", "account_name", "company_code", "location_city", "zip_id", "status")
+
+
+def load_account_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member enrolment in their county's employer account."""
+    return _Load(spark, tables_dir).account_member.select("account_id", "member_id",
+                                                          "effective_from")
+
+
+def load_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One group-billed contract per enrolled member."""
+    return _Load(spark, tables_dir).contract.select(
+        "contract_id", "contract_number", "member_id", "plan_id", "account_id", "status",
+        "coverage_type", "billing_method", "modal_premium", "deductible_amount", "oop_maximum",
+        "effective_date", "in_force_flag")
+
+
+def load_contract_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contracted member as the insured party of their contract."""
+    return _Load(spark, tables_dir).contract_party.select(
+        "contract_id", "member_id", "role", "effective_from")
+
+
+def load_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims of contracted members keyed by shortened claim number and service year."""
+    return _Load(spark, tables_dir).claim.select(
+        "claim_id", "service_year", "claim_number", "contract_id", "member_id", "provider_id",
+        "claim_date", "status", "billed_amount", "allowed_amount", "paid_amount",
+        "is_readmission")
+
+
+def load_claim_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis codes attached to loaded claims."""
+    return _Load(spark, tables_dir).claim_diagnosis.select(
+        "claim_id", "service_year", "diagnosis_code_id", "sequence_number")
+
+
+def load_chronic_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronic conditions per member with full confidence."""
+    return _Load(spark, tables_dir).chronic_condition.select(
+        "condition_id", "member_id", "diagnosis_code_id", "onset_date", "resolved_date",
+        "confidence", "derived_from", "asserted_at")
+
+
+def member_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member resolved to the counties of their addresses."""
+    w = _Load(spark, tables_dir)
+    return wh.member_counties(w.member_address, w.zip_code, w.t.county_geo)
+
+
+def dedupe_patient_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly one extract row per patient id."""
+    return wh.dedupe_patient_extract(_t(spark, tables_dir).patient_extract)
+
+
+def claim_load_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extracted claim row accounted for: loaded, merged or dropped and why."""
+    w = _Load(spark, tables_dir)
+    return wh.claim_load_losses(w.t.claim_extract, w.member, w.contract)
+
+
+def claim_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim numbers that merge several distinct source claims."""
+    return wh.claim_number_collisions(_t(spark, tables_dir).claim_extract)

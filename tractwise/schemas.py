@@ -152,3 +152,81 @@ GROUP_OOP_MAX = Decimal("6000.00")
 CLAIM_NUMBER_LENGTH = 24
 CONDITION_ORIGIN = "SYNTHEA_CONDITIONS"
 ZIP_STATE_PREFIX = "36"
+
+# Warehouse tables as stored (logical schema); loaders conform their output to these.
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "zip_code": _schema("zip_id int, zip5 string, primary_county_id int, state_id smallint"),
+    "member": _schema(
+        "member_id bigint, cust_last_name string, cust_first_name string, "
+        "cust_middle_initial string, cust_suffix string, cust_dob date, legacy_customer_id string, "
+        "ssn_tin_hash string, sex string, email_address string, preferred_language string, "
+        "deceased_date date, created_at timestamp"),
+    "member_address": _schema(
+        "address_id bigint, member_id bigint, address_line1 string, address_line2 string, "
+        "city string, zip_id int, effective_from date, effective_to date"),
+    "provider": _schema(
+        "provider_id bigint, npi string, provider_name string, taxonomy_code string, "
+        "specialty string, zip_id int, is_aco boolean"),
+    "diagnosis_code": _schema(
+        "diagnosis_code_id int, system string, code string, short_desc string, long_desc string, "
+        "is_chronic boolean, condition_family string"),
+    "product": _schema("product_id smallint, line_of_business string, description string"),
+    "product_plan": _schema(
+        "plan_id int, product_id smallint, series_name string, plan_name string, plan_code string, "
+        "description string, ratebook_location_code string"),
+    "product_rider": _schema(
+        "rider_id int, plan_id int, rider_name string, description string, "
+        "annualized_premium decimal(12,2)"),
+    "account": _schema(
+        "account_id bigint, account_name string, account_name2 string, company_code string, "
+        "tax_id_number string, group_number string, location_address1 string, "
+        "location_city string, zip_id int, number_of_employees int, sic_code string, "
+        "industry_description string, status string, status_date date, "
+        "plan_year_start_date date, plan_year_end_date date, annualized_premium decimal(14,2), "
+        "total_policy_count int"),
+    "account_member": _schema(
+        "account_id bigint, member_id bigint, effective_from date, effective_to date, "
+        "department_name string"),
+    "contract": _schema(
+        "contract_id bigint, contract_number string, plan_id int, account_id bigint, "
+        "status string, coverage_type string, billing_method string, modal_premium decimal(12,2), "
+        "effective_date date, expiration_date date, in_force_flag boolean, "
+        "deductible_amount decimal(12,2), oop_maximum decimal(12,2), member_id bigint"),
+    "contract_party": _schema(
+        "contract_id bigint, member_id bigint, role string, effective_from date, "
+        "effective_to date"),
+    "contract_premium": _schema(
+        "premium_id bigint, contract_id bigint, rider_id int, premium_code string, "
+        "annualized_premium decimal(12,2), process_date date, app_sign_date date"),
+    "claim": _schema(
+        "claim_id bigint, claim_number string, contract_id bigint, member_id bigint, "
+        "provider_id bigint, claim_date date, admission_date date, discharge_date date, "
+        "settlement_date date, status string, billed_amount decimal(14,2), "
+        "allowed_amount decimal(14,2), paid_amount decimal(14,2), is_readmission boolean, "
+        "service_year smallint"),
+    "claim_diagnosis": _schema(
+        "claim_id bigint, diagnosis_code_id int, sequence_number smallint, poa_indicator string, "
+        "service_year smallint"),
+    "chronic_condition": _schema(
+        "condition_id bigint, member_id bigint, diagnosis_code_id int, onset_date date, "
+        "resolved_date date, confidence decimal(4,3), derived_from string, asserted_at timestamp"),
+}
+
+# Natural keys that make each load repeatable (matched NULL-safely), and the id each table gets.
+NATURAL_KEYS: dict[str, list[str]] = {
+    "zip_code": ["zip5"],
+    "member": ["legacy_customer_id"],
+    "member_address": ["member_id", "zip_id", "effective_from"],
+    "provider": ["npi"],
+    "diagnosis_code": ["system", "code"],
+    "product": ["line_of_business"],
+    "product_plan": ["product_id", "plan_code"],
+    "product_rider": ["plan_id", "rider_name"],
+    "account": ["account_name", "company_code"],
+    "account_member": ["account_id", "member_id", "effective_from"],
+    "contract": ["contract_number"],
+    "contract_party": ["contract_id", "member_id", "role", "effective_from"],
+    "claim": ["claim_number", "service_year"],
+    "claim_diagnosis": ["claim_id", "diagnosis_code_id", "sequence_number", "service_year"],
+    "chronic_condition": ["member_id", "diagnosis_code_id", "onset_date"],
+}
