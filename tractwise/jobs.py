@@ -7,14 +7,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tractwise.plans import features as feat
 from tractwise.plans import indicators as ind
+from tractwise.plans import models as mdl
+from tractwise.plans import quoting as qt
+from tractwise.plans import reports as rep
 from tractwise.plans import warehouse as wh
+from tractwise.schemas import APPROVED_PREDICTORS
 from tractwise.sources.catalog import resolve_source, source_ids, sources_frame
 from tractwise.sources.tables import Tables
 
 
+# Quote date of the bulk quoting jobs and the air-quality year given to tracts as context.
+QUOTE_AS_OF = dt.date(2026, 7, 1)
+AQI_CONTEXT_YEAR = 2025
+
+
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -234,3 +247,237 @@ def claim_load_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim numbers that merge several distinct source claims."""
     return wh.claim_number_collisions(_t(spark, tables_dir).claim_extract)
+
+
+# ---------------------------------------------------------------- tract features
+
+def _features(t: Tables) -> DataFrame:
+    return feat.tract_features(t.svi_tract, t.places_tract)
+
+
+def clean_svi_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract vulnerability values as numbers, suppression sentinels and NaN as missing."""
+    return feat.clean_svi_values(_t(spark, tables_dir).svi_tract)
+
+
+def pivot_tract_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide prevalence row per tract."""
+    return feat.pivot_tract_measures(_t(spark, tables_dir).places_tract)
+
+
+def tract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tract modelling table."""
+    return _features(_t(spark, tables_dir))
+
+
+def attach_county_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each modelled tract with its county's 2025 median AQI."""
+    t = _t(spark, tables_dir)
+    return feat.attach_county_aqi(_features(t), t.aqi_county, t.county_geo, AQI_CONTEXT_YEAR)
+
+
+def fair_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved predictors and the diabetes target per tract."""
+    return feat.select_fair_features(_features(_t(spark, tables_dir)))
+
+
+def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts usable for modelling: kept, dropped and total."""
+    return feat.complete_case_counts(fair_feature_matrix(spark, tables_dir))
+
+
+def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts, counties, usable tracts and tracts with air-quality context."""
+    t = _t(spark, tables_dir)
+    features = _features(t)
+    with_aqi = feat.attach_county_aqi(features, t.aqi_county, t.county_geo, AQI_CONTEXT_YEAR)
+    return feat.dataset_overview(features, with_aqi)
+
+
+def _usable(t: Tables) -> DataFrame:
+    return feat.complete_cases(feat.select_fair_features(_features(t)))
+
+
+def describe_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of tract diabetes prevalence among usable tracts."""
+    return feat.describe_target(_usable(_t(spark, tables_dir)))
+
+
+def target_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """45-bin equal-width histogram of usable tract diabetes prevalence."""
+    return feat.target_histogram(_usable(_t(spark, tables_dir)))
+
+
+def county_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County means of usable tracts: the clustering input."""
+    return feat.county_means(_features(_t(spark, tables_dir)))
+
+
+def county_feature_means_all_tracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploratory county means over all tracts, by county code and name as spelled."""
+    return feat.county_means(_features(_t(spark, tables_dir)), complete_only=False,
+                             by=("county_fips", "county_name"))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 75/25 holdout assignment of usable tracts."""
+    return feat.train_test_split(_usable(_t(spark, tables_dir))).select("tract_fips", "is_test")
+
+
+def standardize_county_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scored county predictor means."""
+    means = county_feature_means(spark, tables_dir)
+    return feat.standardize(means, APPROVED_PREDICTORS).select("county_fips", *APPROVED_PREDICTORS)
+
+
+# ---------------------------------------------------------------- models
+
+# Forest settings used by the named jobs: the documented 200 trees and all predictors per split,
+# with depth stated as 12 and 64 bins to bound fit time on large tract tables.
+JOB_FOREST = mdl.ForestSettings(trees=200, seed=42, max_depth=12, max_bins=64)
+
+
+def _diabetes_forest(spark: SparkSession, tables_dir: str) -> mdl.Holdout:
+    features = fair_feature_matrix(spark, tables_dir)
+    return mdl.forest_holdout(features, APPROVED_PREDICTORS, "diabetes", settings=JOB_FOREST)
+
+
+def train_diabetes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diabetes forest on approved predictors, scored on a seeded 25% holdout."""
+    return mdl.holdout_report(_diabetes_forest(spark, tables_dir), "random_forest")
+
+
+def predict_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual, predicted and residual diabetes per holdout tract."""
+    return mdl.predict_residuals(_diabetes_forest(spark, tables_dir))
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved predictors ranked by forest importance."""
+    return mdl.feature_importance(_diabetes_forest(spark, tables_dir))
+
+
+def _linear(spark: SparkSession, tables_dir: str) -> mdl.LinearFit:
+    return mdl.linear_holdout(fair_feature_matrix(spark, tables_dir))
+
+
+def linear_diabetes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares baseline on standardized approved predictors."""
+    fit = _linear(spark, tables_dir)
+    return mdl.holdout_report(mdl.Holdout(fit.model, fit.train_rows, fit.test_rows, fit.scored,
+                                          fit.features), "linear")
+
+
+def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed standardized coefficients of the linear model."""
+    return mdl.linear_coefficients(_linear(spark, tables_dir))
+
+
+def cross_validate_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold R² of the linear model on contiguous folds."""
+    return mdl.cross_validate_linear(fair_feature_matrix(spark, tables_dir))
+
+
+def multi_target_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One forest per chronic-disease target, compared on holdout fit."""
+    return mdl.multi_target_eval(_features(_t(spark, tables_dir)), settings=JOB_FOREST)
+
+
+def fairness_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout fit of the diabetes forest under four predictor sets."""
+    return mdl.fairness_ablation(_features(_t(spark, tables_dir)), settings=JOB_FOREST)
+
+
+def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 2..8 over standardized county means."""
+    return mdl.kmeans_elbow(standardize_county_means(spark, tables_dir).cache())
+
+
+def county_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four k-means risk tiers of counties with their mean prevalence."""
+    t = _t(spark, tables_dir)
+    means = feat.county_means(_features(t)).cache()
+    return mdl.county_risk_tiers(means, t.county_geo)
+
+
+# ---------------------------------------------------------------- reports
+
+def tier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tier: counties and mean prevalence, poverty and uninsured rates."""
+    t = _t(spark, tables_dir)
+    means = feat.county_means(_features(t)).cache()
+    return rep.tier_profile(mdl.county_risk_tiers(means, t.county_geo), means)
+
+
+def top_tier_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties of the highest tier, worst diabetes first."""
+    t = _t(spark, tables_dir)
+    means = feat.county_means(_features(t)).cache()
+    return rep.top_tier_counties(mdl.county_risk_tiers(means, t.county_geo), means)
+
+
+def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties and average diabetes per risk tier."""
+    return rep.tier_summary(county_risk_tiers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- quoting
+
+def _quotes(spark: SparkSession, tables_dir: str, as_of=QUOTE_AS_OF):
+    t = _t(spark, tables_dir)
+    catalog = wh.load_product_catalog(spark)
+    validated = qt.validate_applications(t.application_intake, catalog["product_plan"], as_of)
+    valid = validated.where(F.col("is_valid"))
+    return t, validated, valid
+
+
+def validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and first failing rule of every application."""
+    _, validated, _ = _quotes(spark, tables_dir)
+    return validated.select("application_id", "is_valid", "reason")
+
+
+def applicant_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed age of each valid applicant at the quote date."""
+    _, _, valid = _quotes(spark, tables_dir)
+    return valid.select("application_id", "dob",
+                        qt.completed_age(F.col("dob"), QUOTE_AS_OF).alias("age"))
+
+
+def age_band_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly premium from the age band; county risk never enters."""
+    _, _, valid = _quotes(spark, tables_dir)
+    return qt.rate_applications(valid, QUOTE_AS_OF).select(
+        "application_id", "age", "factor", "monthly_premium")
+
+
+def underwrite_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approve, or refer older applicants; nobody is declined."""
+    _, _, valid = _quotes(spark, tables_dir)
+    return qt.rate_applications(valid, QUOTE_AS_OF).select(
+        "application_id", "age", "monthly_premium", "decision")
+
+
+def _resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, _, valid = _quotes(spark, tables_dir)
+    zips = wh.load_zip_codes(t.patient_extract, t.county_geo)
+    means = feat.county_means(_features(t)).cache()
+    tiers = mdl.county_risk_tiers(means, t.county_geo)
+    return qt.resolve_county(valid, zips, t.county_geo, tiers)
+
+
+def resolve_application_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County, tier and county prevalence of each valid application."""
+    return _resolved(spark, tables_dir).select(
+        "application_id", "zip_id", "county_id", "county_name", "risk_tier", "diabetes",
+        "obesity")
+
+
+def rider_advisory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wellness-rider flag for applicants in tiers 3 and up."""
+    return qt.rider_advisory(_resolved(spark, tables_dir))
+
+
+def default_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account that new direct policies are booked under."""
+    return qt.default_account(_Load(spark, tables_dir).account)
