@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from tractwise.plans import features as feat
 from tractwise.plans import indicators as ind
 from tractwise.plans import models as mdl
+from tractwise.plans import pipeline as pipe
 from tractwise.plans import quoting as qt
 from tractwise.plans import reports as rep
 from tractwise.plans import warehouse as wh
-from tractwise.schemas import APPROVED_PREDICTORS
+from tractwise.schemas import APPROVED_PREDICTORS, SOURCE_TABLES
+from tractwise.session import new_run_folder
 from tractwise.sources.catalog import resolve_source, source_ids, sources_frame
-from tractwise.sources.tables import Tables
+from tractwise.sources.fingerprints import file_fingerprint
+from tractwise.sources.store import TableStore
+from tractwise.sources.tables import Tables, table_path
 
 
 # Quote date of the bulk quoting jobs and the air-quality year given to tracts as context.
@@ -333,8 +337,8 @@ def standardize_county_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 # Forest settings used by the named jobs: the documented 200 trees and all predictors per split,
-# with depth stated as 12 and 64 bins to bound fit time on large tract tables.
-JOB_FOREST = mdl.ForestSettings(trees=200, seed=42, max_depth=12, max_bins=64)
+# with depth stated as 12 and 32 bins to bound fit time on large tract tables.
+JOB_FOREST = mdl.ForestSettings(trees=200, seed=42, max_depth=12, max_bins=32)
 
 
 def _diabetes_forest(spark: SparkSession, tables_dir: str) -> mdl.Holdout:
@@ -481,3 +485,85 @@ def rider_advisory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account that new direct policies are booked under."""
     return qt.default_account(_Load(spark, tables_dir).account)
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, new_run_folder(spark, job))
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the six extracts into a new warehouse; rows written per table."""
+    return pipe.load_warehouse(spark, _t(spark, tables_dir), _store(spark, "warehouse"))
+
+
+def write_claims_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store loaded claims and diagnoses partitioned by service year; rows per year."""
+    w = _Load(spark, tables_dir)
+    return pipe.write_claims_by_year(_store(spark, "claims-by-year"), w.claim, w.claim_diagnosis)
+
+
+def store_indicators_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the indicator table sorted by county, code and year; read back."""
+    return pipe.write_clustered(_store(spark, "indicators"), rebuild_indicators(spark, tables_dir))
+
+
+def refresh_county_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the county risk profile as a new snapshot; read back."""
+    profile = county_risk_profile(spark, tables_dir)
+    published = pipe.publish_profile(_store(spark, "profile"), profile)
+    return published.select("county_id", "county_fips", "indicator_count")
+
+
+def export_county_tiers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the tier table as a headed CSV; the file read back as text."""
+    tiers = county_risk_tiers(spark, tables_dir)
+    path = new_run_folder(spark, "tiers-csv")
+    pipe.export_csv(tiers, path)
+    return pipe.read_csv_text(spark, path, tiers.columns)
+
+
+def source_paths(tables_dir: str) -> dict[str, str]:
+    """The delivered file of each public-health source in a tables folder."""
+    return {key: table_path(tables_dir, table) for key, table in SOURCE_TABLES.items()}
+
+
+def file_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256, size and line count of each public-health source file."""
+    return file_fingerprint(spark, source_paths(tables_dir)).select(
+        "file_name", "sha256", "byte_count", "row_count")
+
+
+def stage_public_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the three staging tables with the current files; rows and nulled sentinels."""
+    return pipe.restage_sources(_store(spark, "staging"), _t(spark, tables_dir),
+                                list(SOURCE_TABLES))
+
+
+def refresh_county_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-gated refresh of indicators, profile and tiers on a new fingerprint state."""
+    return pipe.refresh_county_risk(spark, _t(spark, tables_dir), _store(spark, "refresh"),
+                                    source_paths(tables_dir))
+
+
+def _issue(spark: SparkSession, tables_dir: str):
+    t = _t(spark, tables_dir)
+    store = _store(spark, "quotes")
+    pipe.load_warehouse(spark, t, store)
+    means = feat.county_means(_features(t)).cache()
+    tiers = mdl.county_risk_tiers(means, t.county_geo)
+    return pipe.issue_policies(spark, store, t.application_intake, tiers, t.county_geo,
+                               QUOTE_AS_OF)
+
+
+def issue_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue approved applications into a freshly loaded warehouse; one row per policy."""
+    _, policies = _issue(spark, tables_dir)
+    return policies
+
+
+def quote_and_issue_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote every application and issue the approved ones; one outcome per application."""
+    outcomes, _ = _issue(spark, tables_dir)
+    return outcomes

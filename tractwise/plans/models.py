@@ -7,6 +7,8 @@ small summaries.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -31,8 +33,20 @@ class ForestSettings:
     trees: int = 200
     seed: int = 42
     max_depth: int = 30
-    max_bins: int = 64
+    max_bins: int = 32
     min_instances: int = 1
+    rows_per_partition: int = 100_000
+
+
+# Independent fits (restarts, targets, predictor sets) are submitted as concurrent Spark jobs
+# from a small thread pool; each fit stays distributed and seeded, so results do not depend on
+# the interleaving.
+CONCURRENT_FITS = 4
+
+
+def run_concurrently(fn, items):
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        return list(pool.map(fn, items))
 
 
 def _assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -62,7 +76,11 @@ def fit_forest(train: DataFrame, features: list[str], target: str,
         maxDepth=settings.max_depth, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances, featureSubsetStrategy="all",
         subsamplingRate=1.0, bootstrap=True)
-    return rf.fit(_assemble(train, features))
+    # Node statistics are aggregated per partition, so partitions follow the row count
+    # (one per ``rows_per_partition`` rows) rather than the upstream shuffle width.
+    rows = train.count()
+    parts = max(1, math.ceil(rows / settings.rows_per_partition))
+    return rf.fit(_assemble(train.repartition(parts), features))
 
 
 def forest_holdout(df: DataFrame, features: list[str], target: str = "diabetes",
@@ -194,11 +212,13 @@ def multi_target_eval(df: DataFrame, features: list[str] = APPROVED_PREDICTORS,
                       settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One forest per target, each on its own complete cases and seeded split; best R² first."""
     cached = df.select("tract_fips", *features, *targets).cache()
-    rows = []
-    for t in targets:
+
+    def one(t):
         h = forest_holdout(cached, features, t, settings=settings)
         m = scoring_metrics(h.scored).first()
-        rows.append((t, m["r2"], m["mae"], h.train_rows + h.test_rows))
+        return (t, m["r2"], m["mae"], h.train_rows + h.test_rows)
+
+    rows = run_concurrently(one, targets)
     cached.unpersist()
     spark = df.sparkSession
     out = spark.createDataFrame(rows, "target string, r2 double, mae double, tracts bigint")
@@ -221,11 +241,14 @@ def fairness_ablation(df: DataFrame, sets: dict[str, list[str]] = FAIRNESS_SETS,
                       settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Holdout fit of one forest per predictor set (A and B for evaluation only)."""
     cached = df.select("tract_fips", *ALL_PREDICTORS, target).cache()
-    rows = []
-    for name, cols in sets.items():
+
+    def one(item):
+        name, cols = item
         h = forest_holdout(cached, cols, target, settings=settings, allow_sensitive=True)
         m = scoring_metrics(h.scored).first()
-        rows.append((name, len(cols), h.train_rows + h.test_rows, m["r2"], m["mae"]))
+        return (name, len(cols), h.train_rows + h.test_rows, m["r2"], m["mae"])
+
+    rows = run_concurrently(one, list(sets.items()))
     cached.unpersist()
     return df.sparkSession.createDataFrame(
         rows, "set_name string, n_features int, tracts bigint, r2 double, mae double")
@@ -236,16 +259,18 @@ def fairness_ablation(df: DataFrame, sets: dict[str, list[str]] = FAIRNESS_SETS,
 def kmeans_best(points: DataFrame, features: list[str], k: int, restarts: int = 10,
                 seed: int = 42, max_iter: int = 300):
     """k-means restarted with seeds ``seed .. seed+restarts-1``; the lowest inertia wins."""
-    data = _assemble(points, features).cache()
-    best = None
-    for r in range(restarts):
+    data = _assemble(points, features).coalesce(1).cache()
+
+    def one(r):
         km = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-4, initMode="k-means||",
                     featuresCol="features", predictionCol="cluster")
         model = km.fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best[0], best[1], data
+        return r, model, model.summary.trainingCost
+
+    fits = run_concurrently(one, range(restarts))
+    # Lowest inertia wins; equal inertia goes to the earlier seed.
+    _, model, cost = min(fits, key=lambda f: (f[2], f[0]))
+    return model, cost, data
 
 
 def kmeans_elbow(points: DataFrame, features: list[str] = APPROVED_PREDICTORS,
