@@ -12,12 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.plans import checks as chk
 from tractwise.plans import features as feat
 from tractwise.plans import indicators as ind
 from tractwise.plans import models as mdl
 from tractwise.plans import pipeline as pipe
 from tractwise.plans import quoting as qt
 from tractwise.plans import reports as rep
+from tractwise.plans import sketches as sk
 from tractwise.plans import warehouse as wh
 from tractwise.schemas import APPROVED_PREDICTORS, SOURCE_TABLES
 from tractwise.session import new_run_folder
@@ -567,3 +569,40 @@ def quote_and_issue_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote every application and issue the approved ones; one outcome per application."""
     outcomes, _ = _issue(spark, tables_dir)
     return outcomes
+
+
+# ---------------------------------------------------------------- approximate monitoring
+
+def approx_distinct_patients_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct patients per county code."""
+    return sk.approx_distinct_patients_by_county(_t(spark, tables_dir).patient_extract)
+
+
+def approx_claim_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate billed-amount quantiles per service year."""
+    return sk.approx_claim_amount_quantiles(_t(spark, tables_dir).claim_extract)
+
+
+# ---------------------------------------------------------------- extract quality
+
+def _extracts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = _t(spark, tables_dir)
+    names = ["patient_extract", "provider_extract", "claim_extract", "claim_dx_extract",
+             "dx_code_extract", "condition_extract", "svi_tract", "places_tract",
+             "application_intake", "county_geo"]
+    return {n: getattr(t, n) for n in names}
+
+
+def check_extract_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract values the warehouse would refuse."""
+    return chk.check_extract_domains(_extracts(spark, tables_dir))
+
+
+def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural keys occurring more than once in the extracts and intake."""
+    return chk.check_duplicate_keys(_extracts(spark, tables_dir))
+
+
+def check_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract references that point to nothing."""
+    return chk.check_orphan_references(_extracts(spark, tables_dir))
