@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +94,11 @@ class _Load:
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
+        # Each loaded table feeds several later steps and id counts; persisting it (spilling to
+        # disk when memory is short) keeps those from re-reading and re-joining the extracts.
+        # A lost block is recomputed from lineage, and the ids come out the same.
         if name not in self._memo:
-            self._memo[name] = build()
+            self._memo[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
         return self._memo[name]
 
     @property
@@ -606,3 +610,20 @@ def check_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract references that point to nothing."""
     return chk.check_orphan_references(_extracts(spark, tables_dir))
+
+
+def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows the warehouse load refuses, counted per source table and first failed rule."""
+    t = _t(spark, tables_dir)
+    parts = [
+        pipe.rejections(wh.member_rejections(t.patient_extract), "patient_extract", "synthea_id"),
+        pipe.rejections(wh.provider_rejections(t.provider_extract), "provider_extract",
+                        "synthea_provider_id"),
+        pipe.rejections(wh.code_rejections(t.dx_code_extract), "dx_code_extract", "code"),
+        pipe.rejections(wh.claim_rejections(t.claim_extract), "claim_extract", "synthea_claim_id"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("source_table", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records"))

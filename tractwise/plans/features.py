@@ -250,3 +250,88 @@ def as_of_literal(value: dt.date | str) -> dt.date:
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# Reference SQL (DuckDB) for the exact feature jobs, used by the tests.
+_PRED = ", ".join(ALL_PREDICTORS)
+_CLEAN = ", ".join(
+    f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' OR {c} = -999 THEN NULL ELSE {c} END AS {c}"
+    for c in ALL_PREDICTORS)
+CLEAN_SVI_VALUES_SQL = f"""
+SELECT tract_fips, county_fips, county_name, total_pop,
+       CAST(CASE WHEN rpl_themes = -999 THEN NULL ELSE rpl_themes END AS DOUBLE) AS rpl_themes,
+       {_CLEAN}
+FROM (SELECT DISTINCT ON (tract_fips) * FROM svi_tract)
+"""
+PIVOT_TRACT_MEASURES_SQL = "SELECT tract_fips, " + ", ".join(
+    f"CAST(arg_min(data_value, (-year, data_value)) FILTER (WHERE measure_id = '{m}') AS DOUBLE)"
+    f" AS {m.lower()}" for m in PLACES_MEASURES) + """
+FROM places_tract WHERE data_value IS NOT NULL GROUP BY tract_fips
+"""
+TRACT_FEATURES_SQL = f"""
+SELECT s.*, {", ".join("p." + m.lower() for m in PLACES_MEASURES)}
+FROM ({CLEAN_SVI_VALUES_SQL}) s JOIN ({PIVOT_TRACT_MEASURES_SQL}) p USING (tract_fips)
+"""
+FAIR_FEATURE_MATRIX_SQL = f"""
+SELECT tract_fips, county_fips, {", ".join(APPROVED_PREDICTORS)}, diabetes
+FROM ({TRACT_FEATURES_SQL})
+"""
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in APPROVED_PREDICTORS + ["diabetes"])
+COMPLETE_CASES_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE {_COMPLETE}) AS BIGINT) AS kept,
+       CAST(count(*) - count(*) FILTER (WHERE {_COMPLETE}) AS BIGINT) AS dropped,
+       count(*) AS total
+FROM ({FAIR_FEATURE_MATRIX_SQL})
+"""
+COUNTY_AQI_SQL = """
+SELECT c.county_fips, min(a.median_aqi) AS median_aqi
+FROM county_geo c JOIN aqi_county a ON a.county_name || ' County' = c.county_name
+WHERE a.year = 2025 AND a.median_aqi IS NOT NULL
+GROUP BY c.county_fips
+"""
+ATTACH_COUNTY_AQI_SQL = f"""
+SELECT f.tract_fips, f.county_fips, CAST(q.median_aqi AS INTEGER) AS median_aqi
+FROM ({TRACT_FEATURES_SQL}) f LEFT JOIN ({COUNTY_AQI_SQL}) q USING (county_fips)
+"""
+DATASET_OVERVIEW_SQL = f"""
+SELECT count(*) AS tracts, count(DISTINCT f.county_fips) AS counties,
+       CAST(count(*) FILTER (WHERE {" AND ".join("f." + c + " IS NOT NULL" for c in APPROVED_PREDICTORS + ["diabetes"])}) AS BIGINT) AS complete_tracts,
+       count(q.median_aqi) AS aqi_tracts
+FROM ({TRACT_FEATURES_SQL}) f LEFT JOIN ({COUNTY_AQI_SQL}) q USING (county_fips)
+"""
+USABLE_SQL = f"SELECT * FROM ({FAIR_FEATURE_MATRIX_SQL}) WHERE {_COMPLETE}"
+DESCRIBE_TARGET_SQL = f"""
+SELECT count(diabetes) AS count, round_even(avg(diabetes), 2) AS mean,
+       round_even(stddev_samp(diabetes), 2) AS std, round_even(min(diabetes), 2) AS min,
+       round_even(quantile_cont(diabetes, 0.25), 2) AS q25,
+       round_even(quantile_cont(diabetes, 0.5), 2) AS q50,
+       round_even(quantile_cont(diabetes, 0.75), 2) AS q75,
+       round_even(max(diabetes), 2) AS max
+FROM ({USABLE_SQL})
+"""
+_MEANS = ", ".join(f"avg({c}) AS {c}" for c in APPROVED_PREDICTORS + TARGETS)
+_MEANS_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in APPROVED_PREDICTORS)
+COUNTY_FEATURE_MEANS_SQL = f"""
+SELECT * FROM (
+    SELECT county_fips, {_MEANS} FROM ({TRACT_FEATURES_SQL})
+    WHERE {_COMPLETE} AND county_fips IS NOT NULL GROUP BY county_fips)
+WHERE {_MEANS_PRESENT}
+"""
+COUNTY_FEATURE_MEANS_ALL_TRACTS_SQL = f"""
+SELECT * FROM (
+    SELECT county_fips, county_name, {_MEANS} FROM ({TRACT_FEATURES_SQL})
+    WHERE county_fips IS NOT NULL AND county_name IS NOT NULL
+    GROUP BY county_fips, county_name)
+WHERE {_MEANS_PRESENT}
+"""
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT tract_fips,
+       CAST(('0x' || substr(md5('42:' || tract_fips), 1, 15)) AS BIGINT) % 10000 < 2500 AS is_test
+FROM ({USABLE_SQL})
+"""
+STANDARDIZE_COUNTY_MEANS_SQL = f"""
+WITH m AS ({COUNTY_FEATURE_MEANS_SQL}),
+s AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in APPROVED_PREDICTORS)} FROM m)
+SELECT county_fips, {", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in APPROVED_PREDICTORS)}
+FROM m, s
+"""

@@ -41,7 +41,8 @@ def _existing(store: TableStore, table: str) -> DataFrame | None:
     return store.read_or_none(table, S.WAREHOUSE_SCHEMAS[table])
 
 
-def _quarantine(df: DataFrame, table: str, id_col: str) -> DataFrame:
+def rejections(df: DataFrame, table: str, id_col: str) -> DataFrame:
+    """Rows with a rejection reason, as (source table, record id, reason)."""
     return df.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("source_table"), F.col(id_col).cast("string").alias("record_id"),
         "reason")
@@ -71,14 +72,14 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
 
     step("zip_code", lambda: wh.load_zip_codes(t.patient_extract, t.county_geo, ex("zip_code")))
     step("member", lambda: wh.load_members(t.patient_extract, ex("member"), now),
-         _quarantine(wh.member_rejections(t.patient_extract), "patient_extract", "synthea_id"))
+         rejections(wh.member_rejections(t.patient_extract), "patient_extract", "synthea_id"))
     step("member_address", lambda: wh.load_member_addresses(
         t.patient_extract, get("member"), get("zip_code"), ex("member_address")))
     step("provider", lambda: wh.load_providers(t.provider_extract, ex("provider")),
-         _quarantine(wh.provider_rejections(t.provider_extract), "provider_extract",
+         rejections(wh.provider_rejections(t.provider_extract), "provider_extract",
                      "synthea_provider_id"))
     step("diagnosis_code", lambda: wh.load_diagnosis_codes(t.dx_code_extract, ex("diagnosis_code")),
-         _quarantine(wh.code_rejections(t.dx_code_extract), "dx_code_extract", "code"))
+         rejections(wh.code_rejections(t.dx_code_extract), "dx_code_extract", "code"))
     existing_catalog = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
     catalog = wh.load_product_catalog(spark, {k: v for k, v in existing_catalog.items() if v is not None})
     store.write_batch(catalog, "append")
@@ -91,7 +92,7 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
                                                             ex("contract_party")))
     step("claim", lambda: wh.load_claims(t.claim_extract, get("member"), get("contract"),
                                          t.provider_extract, get("provider"), ex("claim")),
-         _quarantine(wh.claim_rejections(t.claim_extract), "claim_extract", "synthea_claim_id"))
+         rejections(wh.claim_rejections(t.claim_extract), "claim_extract", "synthea_claim_id"))
     step("claim_diagnosis", lambda: wh.load_claim_diagnoses(
         t.claim_dx_extract, get("claim"), get("diagnosis_code"), ex("claim_diagnosis")))
     step("chronic_condition", lambda: wh.load_chronic_conditions(

@@ -151,3 +151,41 @@ def policy_rows(issued: DataFrame, next_ids: dict[str, int]) -> dict[str, DataFr
         ["contract_id"], "premium_id", start=next_ids["premium_id"])
     return {"member": member, "member_address": address, "contract": contract,
             "contract_party": party, "contract_premium": premium}
+
+
+# Reference SQL (DuckDB) for the quoting rules at the 2026-07-01 quote date, used by the tests.
+VALIDATE_APPLICATIONS_SQL = """
+WITH a AS (SELECT DISTINCT ON (application_id) * FROM application_intake),
+r AS (
+    SELECT application_id,
+           CASE WHEN first_name IS NULL OR first_name = '' OR last_name IS NULL OR last_name = ''
+                    THEN 'name'
+                WHEN zip5 IS NULL OR zip5 = '' OR length(zip5) > 5 THEN 'zip'
+                WHEN dob IS NULL OR dob < DATE '1920-01-01' OR dob > DATE '2026-07-01' THEN 'dob'
+                WHEN sex IS NULL OR sex NOT IN ('M', 'F', 'U') THEN 'sex'
+                WHEN plan_id IS NULL OR plan_id <> 1 THEN 'plan' END AS reason
+    FROM a)
+SELECT application_id, reason IS NULL AS is_valid, reason FROM r
+"""
+_VALID_SQL = f"""
+SELECT a.* FROM (SELECT DISTINCT ON (application_id) * FROM application_intake) a
+JOIN ({VALIDATE_APPLICATIONS_SQL}) v USING (application_id) WHERE v.is_valid
+"""
+APPLICANT_AGE_SQL = f"""
+SELECT application_id, dob,
+       CAST(2026 - year(dob) - CASE WHEN 7 < month(dob) OR (7 = month(dob) AND 1 < day(dob))
+                                    THEN 1 ELSE 0 END AS INTEGER) AS age
+FROM ({_VALID_SQL})
+"""
+AGE_BAND_PREMIUM_SQL = f"""
+SELECT application_id, age, factor, CAST(380.00 * factor AS DECIMAL(8,2)) AS monthly_premium
+FROM (SELECT application_id, age,
+             CAST(CASE WHEN age < 30 THEN 0.85 WHEN age < 40 THEN 1.00 WHEN age < 50 THEN 1.25
+                       WHEN age < 60 THEN 1.60 ELSE 2.10 END AS DECIMAL(3,2)) AS factor
+      FROM ({APPLICANT_AGE_SQL}))
+"""
+UNDERWRITE_APPLICATIONS_SQL = f"""
+SELECT application_id, age, monthly_premium,
+       CASE WHEN age >= 70 THEN 'REFERRED' ELSE 'APPROVED' END AS decision
+FROM ({AGE_BAND_PREMIUM_SQL})
+"""

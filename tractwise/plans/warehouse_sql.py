@@ -173,3 +173,5 @@ ORDER BY synthea_id, last_name NULLS LAST, first_name NULLS LAST, middle_initial
          dob NULLS LAST, sex NULLS LAST, county_fips NULLS LAST, zip5 NULLS LAST,
          city NULLS LAST, address1 NULLS LAST, deceased_date NULLS LAST
 """
+DEFAULT_ACCOUNT_SQL = WAREHOUSE_CTES + """
+SELECT min(account_id) AS account_id FROM accounts HAVING min(account_id) IS NOT NULL"""
