@@ -80,7 +80,9 @@ def rebuild_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def county_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide health-risk profile per county."""
     t = _t(spark, tables_dir)
-    return ind.county_risk_profile(t.county_geo, _indicators(spark, t))
+    ids = source_ids(spark, t.source_catalog)
+    rows = ind.indicator_rows(t.svi_tract, t.places_tract, t.aqi_county, t.county_geo, ids)
+    return ind.county_risk_profile(t.county_geo, rows)
 
 
 # ---------------------------------------------------------------- warehouse load (empty store)

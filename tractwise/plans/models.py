@@ -42,6 +42,8 @@ class ForestSettings:
 # from a small thread pool; each fit stays distributed and seeded, so results do not depend on
 # the interleaving.
 CONCURRENT_FITS = 4
+# Memory for node statistics per training iteration; more nodes per pass means fewer passes.
+MAX_MEMORY_MB = 256
 
 
 def run_concurrently(fn, items):
@@ -75,11 +77,15 @@ def fit_forest(train: DataFrame, features: list[str], target: str,
         featuresCol="features", labelCol=target, numTrees=settings.trees, seed=settings.seed,
         maxDepth=settings.max_depth, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances, featureSubsetStrategy="all",
-        subsamplingRate=1.0, bootstrap=True)
-    # Node statistics are aggregated per partition, so partitions follow the row count
-    # (one per ``rows_per_partition`` rows) rather than the upstream shuffle width.
+        subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=True)
+    # Node statistics are aggregated per partition, so partitions follow the row count (one per
+    # ``rows_per_partition`` rows) rather than the upstream shuffle width; small tables are still
+    # spread over the available cores.
     rows = train.count()
-    parts = max(1, math.ceil(rows / settings.rows_per_partition))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(rows / 250)),
+                math.ceil(rows / settings.rows_per_partition))
     return rf.fit(_assemble(train.repartition(parts), features))
 
 
