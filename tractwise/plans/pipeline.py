@@ -49,12 +49,13 @@ def rejections(df: DataFrame, table: str, id_col: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
-                   now: dt.datetime | None = None) -> DataFrame:
+                   now: dt.datetime | None = None, until: str | None = None) -> DataFrame:
     """Load the extracts in dependency order; one committed batch per step.
 
     Each step reads the committed upstream tables, so a run stopped after any step and started
     again resumes where it stopped, and a second run over the same extracts adds nothing.
-    Rejected extract rows go to the ``quarantine`` table with their reason.
+    Rejected extract rows go to the ``quarantine`` table with their reason.  ``until`` stops
+    after the named step (for staged loads).
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -64,39 +65,52 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
     def ex(name):
         return _existing(store, name)
 
-    def step(table, build, quarantine=None):
-        frames = {table: build()}
-        if quarantine is not None:
-            frames["quarantine"] = quarantine
-        store.write_batch(frames, "append", partition_by=YEAR_PARTITIONED)
-
-    step("zip_code", lambda: wh.load_zip_codes(t.patient_extract, t.county_geo, ex("zip_code")))
-    step("member", lambda: wh.load_members(t.patient_extract, ex("member"), now),
-         rejections(wh.member_rejections(t.patient_extract), "patient_extract", "synthea_id"))
-    step("member_address", lambda: wh.load_member_addresses(
-        t.patient_extract, get("member"), get("zip_code"), ex("member_address")))
-    step("provider", lambda: wh.load_providers(t.provider_extract, ex("provider")),
-         rejections(wh.provider_rejections(t.provider_extract), "provider_extract",
-                     "synthea_provider_id"))
-    step("diagnosis_code", lambda: wh.load_diagnosis_codes(t.dx_code_extract, ex("diagnosis_code")),
-         rejections(wh.code_rejections(t.dx_code_extract), "dx_code_extract", "code"))
-    existing_catalog = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
-    catalog = wh.load_product_catalog(spark, {k: v for k, v in existing_catalog.items() if v is not None})
-    store.write_batch(catalog, "append")
-    step("account", lambda: wh.load_accounts(t.patient_extract, t.county_geo, get("zip_code"),
-                                             ex("account")))
-    step("account_member", lambda: wh.load_account_members(
-        t.patient_extract, get("member"), t.county_geo, get("account"), ex("account_member")))
-    step("contract", lambda: wh.load_contracts(get("account_member"), ex("contract")))
-    step("contract_party", lambda: wh.load_contract_parties(get("contract"), get("member"),
-                                                            ex("contract_party")))
-    step("claim", lambda: wh.load_claims(t.claim_extract, get("member"), get("contract"),
-                                         t.provider_extract, get("provider"), ex("claim")),
-         rejections(wh.claim_rejections(t.claim_extract), "claim_extract", "synthea_claim_id"))
-    step("claim_diagnosis", lambda: wh.load_claim_diagnoses(
-        t.claim_dx_extract, get("claim"), get("diagnosis_code"), ex("claim_diagnosis")))
-    step("chronic_condition", lambda: wh.load_chronic_conditions(
-        t.condition_extract, get("member"), get("diagnosis_code"), ex("chronic_condition"), now))
+    def catalog():
+        existing = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
+        return wh.load_product_catalog(spark, {k: v for k, v in existing.items() if v is not None})
+
+    steps = [
+        ("zip_code", lambda: {"zip_code": wh.load_zip_codes(t.patient_extract, t.county_geo,
+                                                            ex("zip_code"))}),
+        ("member", lambda: {
+            "member": wh.load_members(t.patient_extract, ex("member"), now),
+            "quarantine": rejections(wh.member_rejections(t.patient_extract), "patient_extract",
+                                     "synthea_id")}),
+        ("member_address", lambda: {"member_address": wh.load_member_addresses(
+            t.patient_extract, get("member"), get("zip_code"), ex("member_address"))}),
+        ("provider", lambda: {
+            "provider": wh.load_providers(t.provider_extract, ex("provider")),
+            "quarantine": rejections(wh.provider_rejections(t.provider_extract),
+                                     "provider_extract", "synthea_provider_id")}),
+        ("diagnosis_code", lambda: {
+            "diagnosis_code": wh.load_diagnosis_codes(t.dx_code_extract, ex("diagnosis_code")),
+            "quarantine": rejections(wh.code_rejections(t.dx_code_extract), "dx_code_extract",
+                                     "code")}),
+        ("product", catalog),
+        ("account", lambda: {"account": wh.load_accounts(t.patient_extract, t.county_geo,
+                                                         get("zip_code"), ex("account"))}),
+        ("account_member", lambda: {"account_member": wh.load_account_members(
+            t.patient_extract, get("member"), t.county_geo, get("account"),
+            ex("account_member"))}),
+        ("contract", lambda: {"contract": wh.load_contracts(get("account_member"),
+                                                            ex("contract"))}),
+        ("contract_party", lambda: {"contract_party": wh.load_contract_parties(
+            get("contract"), get("member"), ex("contract_party"))}),
+        ("claim", lambda: {
+            "claim": wh.load_claims(t.claim_extract, get("member"), get("contract"),
+                                    t.provider_extract, get("provider"), ex("claim")),
+            "quarantine": rejections(wh.claim_rejections(t.claim_extract), "claim_extract",
+                                     "synthea_claim_id")}),
+        ("claim_diagnosis", lambda: {"claim_diagnosis": wh.load_claim_diagnoses(
+            t.claim_dx_extract, get("claim"), get("diagnosis_code"), ex("claim_diagnosis"))}),
+        ("chronic_condition", lambda: {"chronic_condition": wh.load_chronic_conditions(
+            t.condition_extract, get("member"), get("diagnosis_code"), ex("chronic_condition"),
+            now)}),
+    ]
+    for name, build in steps:
+        store.write_batch(build(), "append", partition_by=YEAR_PARTITIONED)
+        if name == until:
+            break
     return table_counts(spark, store, LOAD_ORDER)
 
 
