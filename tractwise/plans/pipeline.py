@@ -163,7 +163,8 @@ def export_csv(tiers: DataFrame, path: str) -> None:
     cols = []
     for f in tiers.schema.fields:
         if f.name in S.TARGETS:
-            cols.append(F.format_string("%.2f", F.col(f.name)).alias(f.name))
+            value = F.col(f.name)
+            cols.append(F.when(value.isNotNull(), F.format_string("%.2f", value)).alias(f.name))
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))
     (tiers.select(*cols).coalesce(1).write.mode("overwrite")
