@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,13 @@ def assign_surrogate_keys(df: DataFrame, order: list[str], id_col: str, start: i
     by the row counts of the ranges before it.  The boundaries are literals, so re-running a
     lost task reproduces exactly the same ids.
     """
-    n = rows if rows is not None else df.count()
+    if rows is None:
+        # Counting and numbering both read the input; persisting it (spilling to disk when
+        # needed) runs an expensive upstream join once instead of twice.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        n = df.count()
+    else:
+        n = rows
     buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     w_order = [F.col(c).asc_nulls_first() for c in order]
     if buckets == 1:

@@ -41,7 +41,7 @@ class ForestSettings:
 # Independent fits (restarts, targets, predictor sets) are submitted as concurrent Spark jobs
 # from a small thread pool; each fit stays distributed and seeded, so results do not depend on
 # the interleaving.
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 10
 # Memory for node statistics per training iteration; more nodes per pass means fewer passes.
 MAX_MEMORY_MB = 256
 

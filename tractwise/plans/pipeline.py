@@ -142,12 +142,16 @@ def write_clustered(store: TableStore, indicators: DataFrame, rows_per_file: int
     """Lay the indicator table out by county, code and year: range-partitioned on county (each
     county in one file, files covering disjoint county ranges) and sorted within each file, so
     min/max statistics let a county lookup skip unrelated files and row groups."""
+    store.write_batch({table: cluster_by_county(indicators, rows_per_file)}, "replace")
+    return store.read(table, S.INDICATOR_SCHEMA)
+
+
+def cluster_by_county(indicators: DataFrame, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Range-partition on county (one file per county range) and sort within each file."""
     n = indicators.count()
     files = max(1, math.ceil(n / rows_per_file))
-    laid_out = (indicators.repartitionByRange(files, "county_id")
-                .sortWithinPartitions("county_id", "indicator_code", "measure_year"))
-    store.write_batch({table: laid_out}, "replace")
-    return store.read(table, S.INDICATOR_SCHEMA)
+    return (indicators.repartitionByRange(files, "county_id")
+            .sortWithinPartitions("county_id", "indicator_code", "measure_year"))
 
 
 def publish_profile(store: TableStore, profile: DataFrame) -> DataFrame:
@@ -204,16 +208,22 @@ STAGING_TABLES = {"SVI": "staging_svi_tract", "PLACES": "staging_places_tract",
 def restage_sources(store: TableStore, t: Tables, keys: list[str]) -> DataFrame:
     """Replace the staging tables of ``keys`` with the current file rows; report row counts
     and suppressed values.  Each staging table is replaced atomically (readers see the old or
-    the new copy)."""
+    the new copy); the sources are independent, so they are restaged concurrently."""
     spark = t.spark
-    rows = []
-    for key in keys:
+    batch_ids = {key: store.next_batch_id() + i for i, key in enumerate(keys)}
+
+    def one(key):
         raw = getattr(t, S.SOURCE_TABLES[key])
         staged = stage_svi(raw) if key == "SVI" else raw
-        store.write_batch({STAGING_TABLES[key]: staged}, "replace")
-        counts = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        suppressed = feat.suppressed_value_count(raw).first()[0] if key == "SVI" else 0
-        rows.append((key, int(counts), int(suppressed)))
+        store.write(STAGING_TABLES[key], staged, batch_ids[key])
+        suppressed = (feat.suppressed_value_count(raw).first()[0] if key == "SVI"
+                      else 0)
+        rows = raw.agg(F.count(F.lit(1))).first()[0]
+        return key, int(rows), int(suppressed)
+
+    rows = mdl.run_concurrently(one, keys)
+    for key in keys:
+        store.commit(batch_ids[key], {STAGING_TABLES[key]: "replace"})
     return spark.createDataFrame(rows, "source_key string, rows_staged bigint, "
                                        "suppressed_values bigint")
 
@@ -248,13 +258,28 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
         staged_counts = {r["source_key"]: r["rows_staged"] for r in staged}
         ids = {r["source_key"]: r["source_id"] for r in status}
         svi, places, aqi = (read_staged(store, k) for k in ("SVI", "PLACES", "AQI"))
-        indicators = ind.rebuild_indicators(svi, places, aqi, t.county_geo, ids)
-        write_clustered(store, indicators)
-        stored = store.read("geo_health_indicator", S.INDICATOR_SCHEMA)
-        publish_profile(store, ind.county_risk_profile(t.county_geo, stored))
-        means = feat.county_means(feat.tract_features(svi, places)).cache()
-        tiers = mdl.county_risk_tiers(means, t.county_geo)
-        store.write_batch({"county_risk_tier": tiers}, "replace")
+        batch = {"indicators": store.next_batch_id(), "profile": store.next_batch_id() + 1,
+                 "tiers": store.next_batch_id() + 2}
+
+        def indicators_and_profile():
+            indicators = ind.rebuild_indicators(svi, places, aqi, t.county_geo, ids)
+            laid_out = cluster_by_county(indicators)
+            store.write("geo_health_indicator", laid_out, batch["indicators"])
+            stored = store.read_batch("geo_health_indicator", S.INDICATOR_SCHEMA,
+                                        batch["indicators"])
+            store.write("county_risk_profile", ind.county_risk_profile(t.county_geo, stored),
+                        batch["profile"])
+
+        def tiers():
+            means = feat.county_means(feat.tract_features(svi, places)).cache()
+            store.write("county_risk_tier", mdl.county_risk_tiers(means, t.county_geo),
+                        batch["tiers"])
+
+        # The indicator/profile branch and the tier branch are independent Spark jobs.
+        mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, tiers])
+        store.commit(batch["indicators"], {"geo_health_indicator": "replace"})
+        store.commit(batch["profile"], {"county_risk_profile": "replace"})
+        store.commit(batch["tiers"], {"county_risk_tier": "replace"})
         seen = current.join(resolved, "source_key").where(F.col("source_id").isNotNull())
         merged = upsert_fingerprints(prior, seen, now)
         store.write_batch({"source_fingerprint": merged}, "replace")

@@ -103,5 +103,9 @@ class TableStore:
               .parquet(f"{self.root}/{table}"))
         return df.where(F.col("batch_id").isin(batches)).drop("batch_id")
 
+    def read_batch(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """One written batch of a table, committed or not (for the job that is writing it)."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch_id={batch_id}")
+
     def read_or_none(self, table: str, schema: T.StructType) -> DataFrame | None:
         return self.read(table, schema) if self.committed_batches(table) else None
