@@ -189,3 +189,8 @@ SELECT application_id, age, monthly_premium,
        CASE WHEN age >= 70 THEN 'REFERRED' ELSE 'APPROVED' END AS decision
 FROM ({AGE_BAND_PREMIUM_SQL})
 """
+
+
+def list_plans(plans: DataFrame) -> DataFrame:
+    """Plan ids and names offered on the quote form, ordered by name."""
+    return plans.select("plan_id", "plan_name").orderBy("plan_name", "plan_id")
