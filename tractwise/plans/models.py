@@ -265,6 +265,8 @@ def fairness_ablation(df: DataFrame, sets: dict[str, list[str]] = FAIRNESS_SETS,
 def kmeans_best(points: DataFrame, features: list[str], k: int, restarts: int = 10,
                 seed: int = 42, max_iter: int = 300):
     """k-means restarted with seeds ``seed .. seed+restarts-1``; the lowest inertia wins."""
+    # Points are county means: one row per county, bounded by the county dimension, so one
+    # cached partition keeps each of the many short k-means iterations to a single task.
     data = _assemble(points, features).coalesce(1).cache()
 
     def one(r):

@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -93,15 +92,17 @@ class TableStore:
         """Committed rows of a table (empty with ``schema`` when nothing is committed).
 
         ``schema`` includes any partition columns, so their values read back with the declared
-        types; the batch filter prunes uncommitted folders without listing their files.
+        types.  Only the committed batch folders are listed, so replaced snapshots and
+        abandoned batches cost nothing to read around.
         """
         batches = self.committed_batches(table)
         if not batches:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        paths = [f"{self.root}/{table}/batch_id={b}" for b in batches]
         df = (self.spark.read.schema(full).option("basePath", f"{self.root}/{table}")
-              .parquet(f"{self.root}/{table}"))
-        return df.where(F.col("batch_id").isin(batches)).drop("batch_id")
+              .parquet(*paths))
+        return df.drop("batch_id")
 
     def read_batch(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
         """One written batch of a table, committed or not (for the job that is writing it)."""
