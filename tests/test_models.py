@@ -91,3 +91,17 @@ def test_elbow_inertia_bounded_by_total_sum_of_squares(spark, medium_dir):
     elbow = mdl.kmeans_elbow(points, ks=[2, 4], restarts=2).collect()
     for r in elbow:
         assert 0 <= r["inertia"] <= n * 10 + 1e-6
+
+
+def test_target_sweep_and_fairness_sets(spark, medium_dir):
+    features = jobs.tract_features(spark, medium_dir).cache()
+    sweep = mdl.multi_target_eval(features, settings=FAST).collect()
+    assert [r["target"] for r in sweep] == [r["target"] for r in
+                                            sorted(sweep, key=lambda r: -r["r2"])]
+    for r in sweep:
+        expect = feat.complete_cases(features, APPROVED_PREDICTORS, r["target"]).count()
+        assert r["tracts"] == expect and r["r2"] == round(r["r2"], 3)
+    sets = {r["set_name"]: r for r in mdl.fairness_ablation(features, settings=FAST).collect()}
+    assert {k: v["n_features"] for k, v in sets.items()} == {"A": 14, "B": 12, "C": 10, "D": 8}
+    for name, cols in mdl.FAIRNESS_SETS.items():
+        assert sets[name]["tracts"] == feat.complete_cases(features, cols, "diabetes").count()
