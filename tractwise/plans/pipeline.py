@@ -115,9 +115,13 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
 
 
 def table_counts(spark: SparkSession, store: TableStore, tables: list[str]) -> DataFrame:
-    """Committed rows per table (one small count job per table)."""
-    rows = [(name, read_table(store, name).count()) for name in tables]
-    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
+    """Committed rows per table, as one job over all tables (each scan reads no columns)."""
+    parts = [read_table(store, name).agg(F.count(F.lit(1)).alias("rows_loaded"))
+             .select(F.lit(name).alias("table_name"), "rows_loaded") for name in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---------------------------------------------------------------- stored layouts
