@@ -151,8 +151,9 @@ def describe_target(df: DataFrame, col: str = "diabetes", tie: str = "tract_fips
     stats = df.agg(F.count(col).alias("count"), F.avg(col).alias("mean"),
                    F.stddev_samp(col).alias("std"), F.min(col).alias("min"),
                    F.max(col).alias("max"))
-    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], tie)
-    j = stats.crossJoin(q)
+    # The three quartiles are single values, attached as literals.
+    quartiles = exact_quantiles(df, col, [0.25, 0.5, 0.75], tie).first()
+    j = stats.select("*", *[F.lit(quartiles[i]).cast("double").alias(f"q{i}") for i in range(3)])
     def r(c):
         return round_half_even(F.col(c), 2)
 
@@ -166,25 +167,27 @@ def target_histogram(df: DataFrame, col: str = "diabetes", bins: int = 45) -> Da
     includes the maximum; empty bins are kept."""
     spark = df.sparkSession
     vals = df.where(F.col(col).isNotNull()).select(F.col(col).alias("v"))
-    rng = vals.agg(F.min("v").alias("a"), F.max("v").alias("b")).select(
-        F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
-        F.when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b")).alias("hi"))
-    rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
+    # The range is two values, computed once and attached as literals.
+    a, b = vals.agg(F.min("v"), F.max("v")).first()
+    if a is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, tracts bigint")
+    lo, hi = (a - 0.5, b + 0.5) if a == b else (a, b)
+    rng = {"lo": F.lit(lo), "hi": F.lit(hi), "w": (F.lit(hi) - F.lit(lo)) / F.lit(bins)}
 
     def lower(i):
-        return F.col("lo") + (i - 1) * F.col("w")
+        return rng["lo"] + (i - 1) * rng["w"]
 
     def upper(i):
-        return F.col("lo") + i * F.col("w")
+        return rng["lo"] + i * rng["w"]
 
-    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(1)),
+    guess = F.least(F.greatest(F.floor((F.col("v") - rng["lo"]) / rng["w"]) + 1, F.lit(1)),
                     F.lit(bins))
-    j = vals.crossJoin(F.broadcast(rng)).withColumn("g", guess)
+    j = vals.withColumn("g", guess)
     adjusted = (F.when((F.col("v") < lower(F.col("g"))) & (F.col("g") > 1), F.col("g") - 1)
                 .when((F.col("v") >= upper(F.col("g"))) & (F.col("g") < bins), F.col("g") + 1)
                 .otherwise(F.col("g")))
     counts = j.groupBy(adjusted.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("tracts"))
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(rng)
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(counts, "bin", "left")
             .select("bin", lower(F.col("bin")).alias("lower"), upper(F.col("bin")).alias("upper"),
                     F.coalesce("tracts", F.lit(0)).cast("bigint").alias("tracts")))
@@ -223,13 +226,20 @@ def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
     """Z-scores with the mean and population deviation of ``fit_on`` (default ``df``);
     a constant column becomes 0."""
     fit_on = fit_on if fit_on is not None else df
-    stats = fit_on.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                       *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    j = df.crossJoin(F.broadcast(stats))
-    z = [F.when(F.col(f"_s_{c}") == 0, F.lit(0.0))
-         .otherwise((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c) for c in cols]
+    # Means and deviations are one value per column, computed once and applied as literals.
+    stats = fit_on.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                       *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    z = []
+    for c in cols:
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if sd is None or mean is None:
+            z.append(F.lit(None).cast("double").alias(c))
+        elif sd == 0:
+            z.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
+        else:
+            z.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
     others = [c for c in df.columns if c not in cols]
-    return j.select(*others, *z).select(*df.columns)
+    return df.select(*others, *z).select(*df.columns)
 
 
 def scoring_metrics(scored: DataFrame, actual: str = "actual", predicted: str = "predicted",

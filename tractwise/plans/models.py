@@ -206,9 +206,12 @@ def cross_validate_linear(df: DataFrame, features: list[str] = APPROVED_PREDICTO
         m = scoring_metrics(scored).first()
         results.append((f, int(m["rows"]), float(m["r2"]) if m["r2"] is not None else None))
     data.unpersist()
-    out = spark.createDataFrame(results, "fold int, test_rows bigint, r2 double")
-    stats = out.agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2"))
-    return out.crossJoin(stats)
+    scores = [r for _, _, r in results if r is not None]
+    mean = sum(scores) / len(scores) if scores else None
+    std = (sum((r - mean) ** 2 for r in scores) / len(scores)) ** 0.5 if scores else None
+    rows = [(f, n, r, mean, std) for f, n, r in results]
+    return spark.createDataFrame(
+        rows, "fold int, test_rows bigint, r2 double, mean_r2 double, std_r2 double")
 
 
 # ---------------------------------------------------------------- sweeps

@@ -96,9 +96,11 @@ def issue_plan(approved: DataFrame, next_member_id: int, account: DataFrame,
     policy: contract number, account, premiums and whether an address is written."""
     numbered = assign_surrogate_keys(approved, ["application_id"], "member_id",
                                      start=next_member_id)
-    acct = F.broadcast(account.select("account_id"))
-    return numbered.crossJoin(acct).select(
-        "*", F.format_string("QTE-%08d", F.col("member_id")).alias("contract_number"),
+    # The default account is a single value, attached as a literal.
+    found = account.select("account_id").first()
+    account_id = F.lit(found[0] if found else None).cast("bigint")
+    return numbered.select(
+        "*", account_id.alias("account_id"), F.format_string("QTE-%08d", F.col("member_id")).alias("contract_number"),
         (F.col("monthly_premium") * 12).cast("decimal(12,2)").alias("annual_premium"),
         F.col("zip_id").isNotNull().alias("address_written"),
         F.lit(as_of).alias("as_of"))

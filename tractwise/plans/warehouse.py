@@ -328,21 +328,27 @@ def load_claims(claims: DataFrame, members: DataFrame, contracts: DataFrame,
 
 
 def claim_load_losses(claims: DataFrame, members: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Rows per fate: invalid, unknown_patient, no_contract, merged, loaded."""
-    classified = classify_claims(claims, members, contracts).withColumn(
-        "claim_number", claim_number())
-    per_fate = classified.groupBy("fate").agg(F.count(F.lit(1)).alias("rows"))
-    eligible_keys = (classified.where(F.col("fate") == "eligible")
-                     .select("claim_number", "service_year").distinct()
-                     .agg(F.count(F.lit(1)).alias("claims")))
-    joined = per_fate.crossJoin(eligible_keys)
-    loaded = joined.where(F.col("fate") == "eligible").select(
-        F.lit("loaded").alias("reason"), F.col("claims").alias("rows"))
-    merged = joined.where(F.col("fate") == "eligible").select(
-        F.lit("merged").alias("reason"), (F.col("rows") - F.col("claims")).alias("rows"))
-    others = joined.where(F.col("fate") != "eligible").select(F.col("fate").alias("reason"), "rows")
-    return (others.unionByName(loaded).unionByName(merged.where(F.col("rows") > 0))
-            .select("reason", F.col("rows").cast("bigint")))
+    """Rows per fate: invalid, unknown_patient, no_contract, merged, loaded.
+
+    Pure aggregation: eligible rows are counted per claim key (each key loads one row and merges
+    the rest), other rows per fate; the per-key counts are then summed per reason.
+    """
+    classified = classify_claims(claims, members, contracts)
+    eligible = F.col("fate") == "eligible"
+    per_key = classified.groupBy(
+        "fate", F.when(eligible, claim_number()).alias("k1"),
+        F.when(eligible, F.col("service_year")).alias("k2")).agg(F.count(F.lit(1)).alias("n"))
+    is_eligible = F.col("fate") == "eligible"
+    parts = F.array(
+        F.struct(F.when(is_eligible, F.lit("loaded")).otherwise(F.col("fate")).alias("reason"),
+                 F.when(is_eligible, F.lit(1)).otherwise(F.col("n")).cast("bigint")
+                 .alias("rows")),
+        F.struct(F.lit("merged").alias("reason"),
+                 F.when(is_eligible, F.col("n") - 1).otherwise(F.lit(0)).cast("bigint")
+                 .alias("rows")))
+    exploded = per_key.select(F.explode(parts).alias("p")).select("p.reason", "p.rows")
+    return (exploded.groupBy("reason").agg(F.sum("rows").cast("bigint").alias("rows"))
+            .where(F.col("rows") > 0))
 
 
 def claim_number_collisions(claims: DataFrame) -> DataFrame:
