@@ -99,3 +99,40 @@ def test_issue_is_replay_safe(spark, small_dir):
         F.col("contract_id").isNotNull()).count() >= issued
     statuses = {r[1] for r in first}
     assert statuses <= {"ISSUED", "REFERRED", "REJECTED"}
+
+
+def test_forced_refresh_restages_all_present_sources(spark, small_dir):
+    t = Tables(spark, small_dir)
+    store = _store(spark, "forced")
+    paths = jobs.source_paths(small_dir)
+    pipe.refresh_county_risk(spark, t, store, paths).collect()
+    forced = pipe.refresh_county_risk(spark, t, store, paths, force=True).collect()
+    assert {r["run_status"] for r in forced} == {"SUCCESS"}
+    assert all(r["status"] == "unchanged" and r["rows_staged"] > 0 for r in forced)
+
+
+def test_failed_republish_keeps_old_profile(spark, small_dir):
+    store = _store(spark, "republish")
+    profile = jobs.county_risk_profile(spark, small_dir)
+    pipe.publish_profile(store, profile)
+    broken = profile.withColumn("county_fips", F.raise_error(F.lit("refresh failed")))
+    try:
+        pipe.publish_profile(store, broken)
+    except Exception:
+        pass
+    reader = TableStore(spark, store.root)
+    assert rows_of_spark(reader.read("county_risk_profile", profile.schema)) == \
+        rows_of_spark(profile)
+
+
+def test_batch_failing_midway_exposes_no_table(spark):
+    store = _store(spark, "allornothing")
+    ok = spark.createDataFrame([(1,)], "x int")
+    failing = ok.withColumn("x", F.raise_error(F.lit("write failed")).cast("int"))
+    try:
+        store.write_batch({"member": ok, "contract": failing})
+    except Exception:
+        pass
+    reader = TableStore(spark, store.root)
+    assert reader.read("member", ok.schema).count() == 0
+    assert reader.read("contract", ok.schema).count() == 0
