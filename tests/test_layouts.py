@@ -70,11 +70,10 @@ def test_fingerprint_counts_newlines_minus_one(spark, tmp_path, content, rows):
     path = tmp_path / f"src-{len(content)}.csv"
     path.write_bytes(content)
     got = file_fingerprint(spark, {"S": str(path)}).collect()
-    if content:
-        assert got[0]["sha256"] == hashlib.sha256(content).hexdigest()
-        assert got[0]["row_count"] == rows and got[0]["byte_count"] == len(content)
-    else:
-        assert not got or (got[0]["sha256"] == EMPTY_SHA256 and got[0]["row_count"] == 0)
+    assert len(got) == 1 and got[0]["file_name"] == path.name
+    assert got[0]["sha256"] == hashlib.sha256(content).hexdigest()
+    assert got[0]["row_count"] == rows and got[0]["byte_count"] == len(content)
+    assert hashlib.sha256(b"").hexdigest() == EMPTY_SHA256
 
 
 def test_missing_file_gives_no_fingerprint(spark, tmp_path):
