@@ -34,6 +34,9 @@ def test_load_is_repeatable_restartable_and_keys_resolve(spark, small_dir):
     first = dict(pipe.load_warehouse(spark, t, whole).collect())
     again = dict(pipe.load_warehouse(spark, t, whole).collect())
     assert first == again
+    quarantined = whole.read("quarantine", pipe.QUARANTINE_SCHEMA).count()
+    pipe.load_warehouse(spark, t, whole)
+    assert whole.read("quarantine", pipe.QUARANTINE_SCHEMA).count() == quarantined > 0
     assert first["claim"] == jobs.load_claims(spark, small_dir).count()
     staged = _store(spark, "staged")
     pipe.load_warehouse(spark, t, staged, until="contract")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise import schemas as S
+from tractwise.operators.dedupe import insert_if_absent
 from tractwise.operators.keys import next_id
 from tractwise.plans import features as feat
 from tractwise.plans import indicators as ind
@@ -65,6 +66,12 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
     def ex(name):
         return _existing(store, name)
 
+    def refused(df, table, id_col):
+        # Quarantine is keyed by (source table, record, reason), so a rerun adds nothing.
+        found = store.read_or_none("quarantine", QUARANTINE_SCHEMA)
+        return insert_if_absent(found, rejections(df, table, id_col).distinct(),
+                                ["source_table", "record_id", "reason"])
+
     def catalog():
         existing = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
         return wh.load_product_catalog(spark, {k: v for k, v in existing.items() if v is not None})
@@ -74,18 +81,18 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
                                                             ex("zip_code"))}),
         ("member", lambda: {
             "member": wh.load_members(t.patient_extract, ex("member"), now),
-            "quarantine": rejections(wh.member_rejections(t.patient_extract), "patient_extract",
-                                     "synthea_id")}),
+            "quarantine": refused(wh.member_rejections(t.patient_extract), "patient_extract",
+                                  "synthea_id")}),
         ("member_address", lambda: {"member_address": wh.load_member_addresses(
             t.patient_extract, get("member"), get("zip_code"), ex("member_address"))}),
         ("provider", lambda: {
             "provider": wh.load_providers(t.provider_extract, ex("provider")),
-            "quarantine": rejections(wh.provider_rejections(t.provider_extract),
-                                     "provider_extract", "synthea_provider_id")}),
+            "quarantine": refused(wh.provider_rejections(t.provider_extract),
+                                  "provider_extract", "synthea_provider_id")}),
         ("diagnosis_code", lambda: {
             "diagnosis_code": wh.load_diagnosis_codes(t.dx_code_extract, ex("diagnosis_code")),
-            "quarantine": rejections(wh.code_rejections(t.dx_code_extract), "dx_code_extract",
-                                     "code")}),
+            "quarantine": refused(wh.code_rejections(t.dx_code_extract), "dx_code_extract",
+                                  "code")}),
         ("product", catalog),
         ("account", lambda: {"account": wh.load_accounts(t.patient_extract, t.county_geo,
                                                          get("zip_code"), ex("account"))}),
@@ -99,8 +106,8 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
         ("claim", lambda: {
             "claim": wh.load_claims(t.claim_extract, get("member"), get("contract"),
                                     t.provider_extract, get("provider"), ex("claim")),
-            "quarantine": rejections(wh.claim_rejections(t.claim_extract), "claim_extract",
-                                     "synthea_claim_id")}),
+            "quarantine": refused(wh.claim_rejections(t.claim_extract), "claim_extract",
+                                  "synthea_claim_id")}),
         ("claim_diagnosis", lambda: {"claim_diagnosis": wh.load_claim_diagnoses(
             t.claim_dx_extract, get("claim"), get("diagnosis_code"), ex("claim_diagnosis"))}),
         ("chronic_condition", lambda: {"chronic_condition": wh.load_chronic_conditions(
