@@ -23,14 +23,14 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tractwise")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path)")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -172,8 +172,8 @@ def publish_profile(store: TableStore, profile: DataFrame) -> DataFrame:
 
 
 def export_csv(tiers: DataFrame, path: str) -> None:
-    """Headed CSV of the tier table: FIPS as text, targets with two decimals, NULL as empty,
-    fields with commas or quotes quoted.  The tier table has one row per county, so it is
+    """Headed CSV of the tier table at a new ``path``: FIPS as text, targets with two decimals,
+    NULL as empty, fields with commas or quotes quoted.  The tier table has one row per county, so it is
     written as a single file."""
     cols = []
     for f in tiers.schema.fields:
@@ -182,7 +182,7 @@ def export_csv(tiers: DataFrame, path: str) -> None:
             cols.append(F.when(value.isNotNull(), F.format_string("%.2f", value)).alias(f.name))
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))
-    (tiers.select(*cols).coalesce(1).write.mode("overwrite")
+    (tiers.select(*cols).coalesce(1).write.mode("errorifexists")
      .option("header", True).option("quoteAll", False).option("escape", '"')
      .csv(path))
 
@@ -221,7 +221,7 @@ def restage_sources(store: TableStore, t: Tables, keys: list[str]) -> DataFrame:
     and suppressed values.  Each staging table is replaced atomically (readers see the old or
     the new copy); the sources are independent, so they are restaged concurrently."""
     spark = t.spark
-    batch_ids = {key: store.next_batch_id() + i for i, key in enumerate(keys)}
+    batch_ids = {key: store.next_batch_id() for key in keys}
 
     def one(key):
         raw = getattr(t, S.SOURCE_TABLES[key])
@@ -269,8 +269,7 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
         staged_counts = {r["source_key"]: r["rows_staged"] for r in staged}
         ids = {r["source_key"]: r["source_id"] for r in status}
         svi, places, aqi = (read_staged(store, k) for k in ("SVI", "PLACES", "AQI"))
-        batch = {"indicators": store.next_batch_id(), "profile": store.next_batch_id() + 1,
-                 "tiers": store.next_batch_id() + 2}
+        batch = {name: store.next_batch_id() for name in ("indicators", "profile", "tiers")}
 
         def indicators_and_profile():
             indicators = ind.rebuild_indicators(svi, places, aqi, t.county_geo, ids)

@@ -12,6 +12,7 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +31,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[tuple] | None = None
+        self._last_batch = 0
 
     # ------------------------------------------------------------ commit log
     def _commit_rows(self) -> list[tuple]:
@@ -44,7 +46,13 @@ class TableStore:
         return self._commits
 
     def next_batch_id(self) -> int:
-        return max([r[4] for r in self._commit_rows()], default=0) + 1
+        """A new, increasing batch id (microseconds since the epoch, above every committed id).
+
+        Ids are never reused, so a new batch never writes into a folder left by a stopped run.
+        """
+        committed = max([r[4] for r in self._commit_rows()], default=0)
+        self._last_batch = max(time.time_ns() // 1000, committed + 1, self._last_batch + 1)
+        return self._last_batch
 
     def has_tag(self, tag: str) -> bool:
         return any(r[2] == tag for r in self._commit_rows())
@@ -61,9 +69,9 @@ class TableStore:
     # ------------------------------------------------------------ writes
     def write(self, table: str, df: DataFrame, batch_id: int,
               partition_by: list[str] | None = None) -> None:
-        """Write one table's rows for a batch; invisible until :meth:`commit`.  Re-writing the
-        same batch (a retried task or a replayed batch) overwrites it."""
-        writer = df.write.mode("overwrite")
+        """Write one table's rows for a batch; invisible until :meth:`commit`.  A retried task
+        is handled by Spark's output committer; a batch folder is written once."""
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/batch_id={batch_id}")
@@ -73,7 +81,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, mode, tag, now) for name, mode in tables.items()]
         schema = T.StructType(COMMIT_SCHEMA.fields[:4])
-        (self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
+        (self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.root}/_commits/batch_id={batch_id}"))
         self._commit_rows().extend((n, m, tag, now, batch_id) for n, m in tables.items())
 
