@@ -11,8 +11,9 @@ def build_session(master: str | None = None, app_name: str = "tractwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs assume: UTC, adaptive execution, skew-join splitting.
 
-    On a cluster leave ``master`` unset and size ``spark.sql.shuffle.partitions`` to the data
-    (roughly input bytes / 128 MB); adaptive execution coalesces small partitions at run time.
+    On a cluster leave ``master`` unset and set ``spark.sql.shuffle.partitions`` high enough for
+    the largest shuffle (roughly its bytes / 128 MB); adaptive execution then coalesces small
+    partitions toward the advisory size and splits skewed ones at run time.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "tractwise",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
