@@ -52,6 +52,10 @@ def test_claim_stream_equals_batch_load(spark, small_dir):
     q2.awaitTermination()
     assert rows_of_spark(loads.stream_claims(TableStore(spark, f"{work}/store"))) == \
         rows_of_spark(want)
+    loads.compact_claim_candidates(store)
+    compacted = TableStore(spark, f"{work}/store")
+    assert rows_of_spark(loads.stream_claims(compacted)) == rows_of_spark(want)
+    assert compacted.read("claim_candidate", loads.CANDIDATE_SCHEMA).count() == want.count()
 
 
 @pytest.mark.slow

@@ -69,6 +69,20 @@ def stream_claims(store: TableStore) -> DataFrame:
                        "provider_id", "claim_date", "billed_amount")
 
 
+def compact_claim_candidates(store: TableStore) -> None:
+    """Replace the accumulated candidates with the current winner per (number, year).
+
+    Reads of the stream's claim table aggregate over all candidate batches; compacting from
+    time to time keeps that work proportional to the claims rather than to the batches seen.
+    The claim table read before and after is the same.
+    """
+    cand = store.read("claim_candidate", CANDIDATE_SCHEMA)
+    payload = [c for c in CANDIDATE_COLUMNS if c not in ("claim_number", "service_year")]
+    best = least_row(cand, ["claim_number", "service_year"], payload)
+    store.write_batch({"claim_candidate": best.select(*[f.name for f in CANDIDATE_SCHEMA.fields])},
+                      "replace", partition_by={"claim_candidate": ["service_year"]})
+
+
 def start_application_stream(applications: DataFrame, store: TableStore, tiers: DataFrame,
                              county: DataFrame, as_of: dt.date, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
