@@ -114,9 +114,20 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
             t.condition_extract, get("member"), get("diagnosis_code"), ex("chronic_condition"),
             now)}),
     ]
-    for name, build in steps:
-        store.write_batch(build(), "append", partition_by=YEAR_PARTITIONED)
-        if name == until:
+    # Steps in one stage depend only on earlier stages, so each stage's steps run as concurrent
+    # Spark jobs; every step still commits its own batch.
+    stages = [["zip_code", "member", "provider", "diagnosis_code", "product"],
+              ["member_address", "account", "chronic_condition"],
+              ["account_member"], ["contract"], ["contract_party", "claim"],
+              ["claim_diagnosis"]]
+    build_of = dict(steps)
+
+    def run(name):
+        store.write_batch(build_of[name](), "append", partition_by=YEAR_PARTITIONED)
+
+    for stage in stages:
+        mdl.run_concurrently(run, stage)
+        if until in stage:
             break
     return table_counts(spark, store, LOAD_ORDER)
 

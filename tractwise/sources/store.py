@@ -6,12 +6,13 @@ table of the batch is complete.  Readers keep committed batches only, so a stopp
 nothing visible and a restarted one simply writes a new batch.  A ``replace`` commit hides all
 earlier batches of a table (truncate and reload); an ``append`` commit adds to them.  Commit
 records carry an optional tag (for example a stream's epoch) so a replayed batch is skipped.
-One writer at a time is assumed.
+One writing job at a time is assumed; within it, batches may be written from several threads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self._commits: list[tuple] | None = None
         self._last_batch = 0
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------ commit log
     def _commit_rows(self) -> list[tuple]:
+        with self._lock:
+            return self._load_commits()
+
+    def _load_commits(self) -> list[tuple]:
         if self._commits is None:
             try:
                 df = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
@@ -50,9 +56,10 @@ class TableStore:
 
         Ids are never reused, so a new batch never writes into a folder left by a stopped run.
         """
-        committed = max([r[4] for r in self._commit_rows()], default=0)
-        self._last_batch = max(time.time_ns() // 1000, committed + 1, self._last_batch + 1)
-        return self._last_batch
+        with self._lock:
+            committed = max([r[4] for r in self._commit_rows()], default=0)
+            self._last_batch = max(time.time_ns() // 1000, committed + 1, self._last_batch + 1)
+            return self._last_batch
 
     def has_tag(self, tag: str) -> bool:
         return any(r[2] == tag for r in self._commit_rows())
@@ -83,7 +90,8 @@ class TableStore:
         schema = T.StructType(COMMIT_SCHEMA.fields[:4])
         (self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.root}/_commits/batch_id={batch_id}"))
-        self._commit_rows().extend((n, m, tag, now, batch_id) for n, m in tables.items())
+        with self._lock:
+            self._commit_rows().extend((n, m, tag, now, batch_id) for n, m in tables.items())
 
     def write_batch(self, frames: dict[str, DataFrame], mode: str = "append",
                     partition_by: dict[str, list[str]] | None = None,
