@@ -2,13 +2,14 @@
 
 1. Each document becomes a set of hashed word n-grams; documents with equal sets are one entry.
 2. Of each set a short prefix in a global order (rare n-grams first, common ones last) is enough
-   to meet every similar set, see :func:`_prefix_length`.
+   to meet every similar set, see :func:`_prefix_length`; a slightly longer sketch in the same
+   order bounds the overlap of two sets.
 3. Entries that share a prefix n-gram are compared with one pivot of that n-gram, so a list of
    many similar documents costs as many comparisons as it has members.  Verified links form
    groups of similar documents.
-4. The token-group matrix stores the union of the n-grams of each group.  An entry that still
-   shares a prefix n-gram with another group is held against that union: the overlap bounds the
-   overlap with every member.  Only groups that pass are opened, and their members compared.
+4. The token-group matrix stores the union of the sketches of each group.  Every entry is held
+   against the other groups: its overlap with the union bounds the overlap with every member.
+   Only groups that pass are opened, and their members compared.
 
 Links, groups and sets stay distributed throughout.
 """
@@ -24,16 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.llm.components import connected_components
+from tractwise.llm.storage import stored
 from tractwise.llm.words import Words, between_spaces, list_array, mix, windows, words_of
-from tractwise.session import shared_root
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: An n-gram in more than this share of a task's documents is common.  A text of n words brings
-#: n n-grams at most, so there are at most (mean words of a text) / share common ones.
-COMMON_SHARE = 1 / 500
+#: An n-gram in more than this share of all documents is common.  As a text of n words has at most
+#: n n-grams, no more than (mean words of a text) / share can be common.
+COMMON_SHARE = 1 / 2000
+COMMON_LEAST = 16
 #: A similar pair is missed with a probability below 2 ** -MISS_BITS, as rare as a hash collision.
 MISS_BITS = 64
+#: Leading n-grams kept per document, and how many of them two similar documents share at least
+#: (fewer has a probability below 2 ** -64 when four fifths of the rare ones are shared).
+SKETCH = 48
+SKETCH_SHARED = 11
 
 
 def _sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,35 +83,33 @@ def _prefix_length(size: int, rare: int, percent: int) -> int:
 
 
 def _common(documents: DataFrame, size: int) -> np.ndarray:
-    """N-grams in many documents: at least COMMON_SHARE of those of some task."""
+    """N-grams in many documents.  Equal sets count once per slice of a task, and n-grams met only
+    once in a slice are not counted, which keeps the exchange small."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, int] = {}
-        texts, chosen = 0, []
-        known: set[int] = set()
         for batch in batches:
-            for _, _, w in words_of(batch.column(0), between_spaces(), lower=True):
+            for at, to, w in words_of(batch.column(0), between_spaces(), lower=True):
                 values, counts = _sets(w, size)
                 ends = np.cumsum(counts)
-                sums = np.concatenate(([0], np.cumsum(values)))  # equal sets count once
-                new = [i for i, s in enumerate((sums[ends] - sums[ends - counts]).tolist())
-                       if s not in known and not known.add(s)]
-                texts += len(new)
+                sums = np.concatenate(([np.uint64(0)], np.cumsum(values)))
+                _, once = np.unique(sums[ends] - sums[ends - counts], return_index=True)
                 mask = np.zeros(len(counts), bool)
-                mask[new] = True
+                mask[once] = True
                 found, often = np.unique(values[np.repeat(mask, counts)], return_counts=True)
-                often_here = often >= max(2, len(new) * COMMON_SHARE)
-                for v, n in zip(found[often_here].tolist(), often[often_here].tolist()):
-                    seen[v] = seen.get(v, 0) + n
-        chosen = [v for v, n in seen.items() if n >= max(8, texts * COMMON_SHARE)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(chosen, np.uint64).view(np.int64))], ["ngram"])
+                found, often = found[often > 1], often[often > 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(often.astype(np.int64))], ["ngram", "n"])
 
-    rows = documents.select("text").mapInArrow(count, "ngram bigint").distinct().toArrow()
+    least = max(COMMON_LEAST, int(documents.count() * COMMON_SHARE))
+    rows = (documents.select("text").mapInArrow(count, "ngram bigint, n bigint")
+            .groupBy("ngram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("ngram").toArrow())
     return np.sort(rows["ngram"].to_numpy().view(np.uint64))
 
 
-def ngram_prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document ``doc_id``, ``n_ngrams``, ``signature`` of the set and its ``prefix``."""
+def ngram_sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document ``doc_id``, ``n_ngrams``, ``signature`` of the set, the first n-grams of it in
+    global order (``sketch``), how many of these are its ``prefix``, and how many of them a similar
+    document ``shares`` at least."""
     shared = documents.sparkSession.sparkContext.broadcast(_common(documents, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,24 +119,27 @@ def ngram_prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 values, counts = _sets(w, size)
                 place = np.minimum(np.searchsorted(common, values), max(0, len(common) - 1))
                 often = common[place] == values if len(common) else np.zeros(len(values), bool)
-                ends = np.cumsum(counts)
-                signature, prefix = [], []
-                for e, n in zip(ends.tolist(), counts.tolist()):
+                signature, sketch, prefix, shares = [], [], [], []
+                for e, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
                     own, late = values[e - n:e], often[e - n:e]
                     rare = own[~late]
                     k = _prefix_length(n, len(rare), percent) if n else 0
-                    prefix.append(rare[:k] if len(rare) >= k else np.concatenate((rare, own[late][:k - len(rare)])))
+                    plain = len(rare) >= SKETCH and (n - -(-n * percent // 100)) <= 0.18 * len(rare)
+                    kept = max(k, SKETCH) if plain else k
+                    sketch.append(rare[:kept] if len(rare) >= kept else np.concatenate((rare, own[late][:kept - len(rare)])))
+                    prefix.append(k)
+                    shares.append(SKETCH_SHARED if plain else 1)
                     # two 64-bit sums over the set
                     signature.append(int(own.sum()).to_bytes(8, "big") + int(mix(own ^ np.uint64(n)).sum()).to_bytes(8, "big"))
-                flat = np.concatenate(prefix) if prefix else np.empty(0, np.uint64)
+                flat = np.concatenate(sketch) if sketch else np.empty(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, to - at), pa.array(counts.astype(np.int64)),
-                     pa.array(signature, pa.binary()),
-                     list_array(flat.view(np.int64), np.array([len(p) for p in prefix], np.int64), pa.int64())],
-                    ["doc_id", "n_ngrams", "signature", "prefix"])
+                    [batch.column(0).slice(at, to - at), pa.array(counts.astype(np.int64)), pa.array(signature, pa.binary()),
+                     list_array(flat.view(np.int64), np.array([len(p) for p in sketch], np.int64), pa.int64()),
+                     pa.array(prefix, pa.int32()), pa.array(shares, pa.int32())],
+                    ["doc_id", "n_ngrams", "signature", "sketch", "prefix", "shares"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, n_ngrams bigint, signature binary, prefix array<bigint>")
+        cut, "doc_id bigint, n_ngrams bigint, signature binary, sketch array<bigint>, prefix int, shares int")
 
 
 def _ngrams_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -147,16 +154,20 @@ def _ngrams_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                     ["entry", "ngrams"])
 
     rows = documents.join(ids.select(F.col("entry").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    # rows that share an id and are not alike were already told apart by their id: keep one set
-    return (rows.select("doc_id", "text").mapInArrow(cut, "entry bigint, ngrams array<bigint>"))
+    return rows.select("doc_id", "text").mapInArrow(cut, "entry bigint, ngrams array<bigint>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough."""
+def _verified(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sets are similar enough: sketches first, then whole sets."""
+    a = entries.select(F.col("entry").alias("a"), F.col("sketch").alias("sa"), F.col("shares").alias("na"))
+    b = entries.select(F.col("entry").alias("b"), F.col("sketch").alias("sb"), F.col("shares").alias("nb"))
+    likely = stored(pairs.join(a, "a").join(b, "b").filter(
+        F.size(F.array_intersect("sa", "sb")) >= F.least("na", "nb")).select("a", "b"), "pairs")
+    sets = stored(_ngrams_of(documents, likely.select(F.col("a").alias("entry")).union(likely.select("b")), size), "sets")
     left = sets.select(F.col("entry").alias("a"), F.col("ngrams").alias("own"))
     right = sets.select(F.col("entry").alias("b"), F.col("ngrams").alias("other"))
     both = F.size(F.array_intersect("own", "other"))
-    return (pairs.join(right, "b").join(left, "a")
+    return (likely.join(right, "b").join(left, "a")
             .filter(100 * both >= percent * (F.size("own") + F.size("other") - both)).select("a", "b"))
 
 
@@ -171,59 +182,46 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     words, has an empty set and is linked with nothing.  ``doc_id`` has to be unique; rows without one
     are left out.  Other columns are ignored; an empty table gives no rows.
     """
-    shared_root(documents.sparkSession)  # checkpoints go to the shared folder
     rows = documents.filter(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    cut = ngram_prefixes(rows, shingle_words, percent).checkpoint()
-    entries = (cut.filter("n_ngrams > 0").groupBy("signature", "n_ngrams")
-               .agg(F.min("doc_id").alias("entry")))
-    member = cut.select("doc_id", "n_ngrams", "signature").join(entries, ["signature", "n_ngrams"], "left")
-    found = (cut.join(entries.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
-             .select(F.col("doc_id").alias("entry"), "n_ngrams", F.explode("prefix").alias("ngram")))
+    cut = stored(ngram_sketches(rows, shingle_words, percent), "sketches")
+    first = (cut.filter("n_ngrams > 0").groupBy("signature", "n_ngrams").agg(F.min("doc_id").alias("entry")))
+    entries = stored(cut.join(first.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
+                     .withColumnRenamed("doc_id", "entry").drop("signature"), "entries")
+    found = entries.select("entry", "n_ngrams", F.explode(F.slice("sketch", F.lit(1), F.col("prefix"))).alias("ngram"))
     pivots = found.groupBy("ngram").agg(F.min(F.struct("n_ngrams", "entry")).alias("pivot"), F.count("*").alias("n"))
-    lists = (found.join(pivots.filter("n > 1"), "ngram")
-             .select("ngram", "entry", "n_ngrams", "pivot").checkpoint())
-    fits = F.col("pivot.n_ngrams") * 100 >= F.col("n_ngrams") * percent
-    pairs = (lists.filter((F.col("entry") != F.col("pivot.entry")) & fits)
+    pairs = (found.join(pivots.filter("n > 1"), "ngram")
+             .filter((F.col("entry") != F.col("pivot.entry"))
+                     & (F.col("pivot.n_ngrams") * 100 >= F.col("n_ngrams") * percent))
              .select(F.col("entry").alias("a"), F.col("pivot.entry").alias("b")).distinct())
-    sets = _ngrams_of(rows, lists, shingle_words).checkpoint()
-    links = _verified(pairs, sets, percent)
-    groups = connected_components(links)
-    more = _between_groups(lists, groups, sets, percent)
-    found_classes = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    return (member.join(found_classes, F.col("entry") == F.col("node"), "left")
+    groups = connected_components(_verified(pairs, entries, rows, shingle_words, percent))
+    more = _verified(_between_groups(entries, groups, percent), entries, rows, shingle_words, percent)
+    classes = connected_components(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    return (cut.select("doc_id", "n_ngrams", "signature").join(first, ["signature", "n_ngrams"], "left")
+            .join(classes, F.col("entry") == F.col("node"), "left")
             .select("doc_id", F.col("n_ngrams").alias("n_shingles"),
                     F.coalesce("component", "entry", "doc_id").alias("component_id")))
 
 
-def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between entries of different groups, found through the token-group matrix."""
-    grouped = (lists.join(groups, F.col("entry") == F.col("node"), "left")
-               .select("ngram", "entry", "n_ngrams", F.coalesce("component", "entry").alias("group")))
-    # what one n-gram's list knows of each group: how large its members are
-    matrix = grouped.groupBy("ngram", "group").agg(
-        F.min("n_ngrams").alias("least"), F.max("n_ngrams").alias("most"))
-    many = matrix.groupBy("ngram").agg(F.count("*").alias("n_groups")).filter("n_groups > 1")
-    query = grouped.join(many, "ngram").alias("q")
-    # the smaller group id asks, so that each pair of groups meets once
-    near = (query.join(matrix.alias("m"), "ngram")
-            .filter((F.col("q.group") < F.col("m.group"))
-                    & (F.col("m.most") * 100 >= F.col("q.n_ngrams") * percent)
-                    & (F.col("q.n_ngrams") * 100 >= F.col("m.least") * percent))
-            .select("q.entry", "q.n_ngrams", F.col("m.group").alias("group")).distinct().checkpoint())
-    members = (grouped.select("entry", "n_ngrams", "group").distinct())
-    asked = near.select("group").distinct()
-    union = (members.join(asked, "group", "left_semi").join(sets, "entry")
-             .select("group", F.explode("ngrams").alias("ngram")).distinct())
-    single = members.groupBy("group").agg(F.count("*").alias("size"))
-    near = near.join(single, "group").checkpoint()
-    # a group of one is its own union: compare directly
-    overlap = (near.filter("size > 1").join(sets, "entry")
-               .select("entry", "n_ngrams", "group", F.explode("ngrams").alias("ngram"))
-               .join(union, ["group", "ngram"]).groupBy("entry", "n_ngrams", "group").agg(F.count("*").alias("both")))
-    opened = (overlap.filter(F.col("both") * 100 >= F.col("n_ngrams") * percent).select("entry", "n_ngrams", "group")
-              .union(near.filter("size = 1").select("entry", "n_ngrams", "group")))
-    pairs = (opened.join(members.select(F.col("entry").alias("b"), F.col("n_ngrams").alias("nb"), "group"), "group")
-             .filter((F.col("nb") * 100 >= F.col("n_ngrams") * percent) & (F.col("n_ngrams") * 100 >= F.col("nb") * percent))
-             .select(F.col("entry").alias("a"), "b").distinct())
-    return _verified(pairs, sets, percent)
+def _between_groups(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries in different groups whose overlap the token-group matrix cannot rule out."""
+    members = (entries.join(groups, F.col("entry") == F.col("node"), "left")
+               .select("entry", "n_ngrams", "shares", "sketch", F.coalesce("component", "entry").alias("group")))
+    tokens = members.select("entry", "n_ngrams", "shares", "group", F.explode("sketch").alias("ngram"))
+    # the matrix: which groups hold an n-gram, with what the members that hold it allow
+    matrix = tokens.groupBy("ngram", "group").agg(
+        F.min("n_ngrams").alias("least"), F.max("n_ngrams").alias("most"), F.min("shares").alias("group_shares"))
+    several = matrix.groupBy("ngram").agg(F.count("*").alias("n")).filter("n > 1").select("ngram")
+    matrix = stored(matrix.join(several, "ngram"), "matrix")
+    query = tokens.withColumnRenamed("group", "own").join(several, "ngram")
+    # the smaller group asks the larger one, so that two groups meet once
+    opened = (query.join(matrix, "ngram")
+              .filter((F.col("own") < F.col("group")) & (F.col("most") * 100 >= F.col("n_ngrams") * percent)
+                      & (F.col("n_ngrams") * 100 >= F.col("least") * percent))
+              .groupBy("entry", "group").agg(F.count("*").alias("both"), F.min("shares").alias("shares"),
+                                             F.min("group_shares").alias("group_shares"), F.min("n_ngrams").alias("n_ngrams"))
+              .filter(F.col("both") >= F.least("shares", "group_shares")))
+    return (opened.join(members.select(F.col("entry").alias("b"), F.col("n_ngrams").alias("nb"), "group"), "group")
+            .filter((F.col("nb") * 100 >= F.col("n_ngrams") * percent) & (F.col("n_ngrams") * 100 >= F.col("nb") * percent))
+            .select(F.col("entry").alias("a"), "b"))
