@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm import decontamination, quality, similarity, token_files
+from tractwise.llm import decontamination, neighbours, quality, repeats, similarity, token_files
 from tractwise.session import new_run_folder
 
 
@@ -50,3 +50,16 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents linked by 85 percent similarity of their 4-word n-grams."""
     return similarity.similar_classes(_table(spark, tables_dir, "documents"), shingle_words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier text holds their passage, and a digest
+    of the words kept."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.session import new_run_folder
 
 
+def _release(spark: SparkSession) -> None:
+    """Let Spark drop the exchange files of finished steps now: it does so when the driver
+    collects its garbage, which a small driver heap may not do for hours."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
     """Write ``df`` once to a fresh shared folder and read it back.
 
@@ -14,4 +23,5 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     executor held when it was lost."""
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _release(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,12 +76,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 class Words:
     """The words of a run of texts: byte ``starts`` and ``ends``, ``hashes``, and for every text
-    the range ``first[i]:first[i + 1]`` of its words."""
+    the range ``first[i]:first[i + 1]`` of its words and ``bounds[i]:bounds[i + 1]`` of its bytes."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool):
         low, high = int(offsets[0]), int(offsets[-1])
         self.data = data[low:high]
-        cuts = offsets - low
+        cuts = self.bounds = offsets - low
         inside = word_bytes[self.data]
         before = np.empty_like(inside)
         before[1:] = inside[:-1]
