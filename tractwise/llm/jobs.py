@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm import decontamination, neighbours, quality, repeats, similarity, token_files
+from tractwise.llm import (
+    decontamination,
+    licences,
+    neighbours,
+    pieces,
+    privacy,
+    quality,
+    repeats,
+    secrets,
+    similarity,
+    token_files,
+)
 from tractwise.session import new_run_folder
 
 
@@ -63,3 +74,24 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents, window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = "tractwise") -> DataFrame:
+    """All documents with personal data replaced by keyed surrogates."""
+    return privacy.replace_personal_data(_table(spark, tables_dir, "documents"), key)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their family."""
+    return licences.find_licences(_table(spark, tables_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in the documents, each with the forest's probability."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"), secrets.fit(spark))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document and the text decoded from them."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(_table(spark, tables_dir, "documents"), model)

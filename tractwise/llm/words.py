@@ -95,6 +95,15 @@ class Words:
         self.first = np.searchsorted(self.starts, cuts)
         self.hashes = self._hash(lower)
 
+    @classmethod
+    def cut(cls, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
+        """Pieces of ``data`` cut at given places, as the words of one text."""
+        self = cls.__new__(cls)
+        self.data, self.starts, self.ends = data, starts, ends
+        self.bounds, self.first = np.array([0, len(data)]), np.array([0, len(starts)])
+        self.hashes = self._hash(lower=False)
+        return self
+
     def _hash(self, lower: bool) -> np.ndarray:
         values, powers, inverse = _tables(lower)
         out = np.empty(len(self.starts), np.uint64)
