@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,16 +101,25 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         for at, _, w in words_of(texts["text"].combine_chunks(), between_spaces()) if len(wanted) else ():
             starts = _locate(w, wanted, window, phrase)
             owner = np.searchsorted(w.first, starts, "right") - 1
-            out.append(pa.table({"window": windows(w.hashes, window)[starts].view(np.int64), "doc_id": ids[at + owner],
-                                 "start": (starts - w.first[owner]).astype(np.int32)}))
-        return pa.concat_tables(out) if out else pa.table({"window": pa.array([], pa.int64()), "doc_id": pa.array(
-            [], pa.int64()), "start": pa.array([], pa.int32())})
+            out.append((windows(w.hashes, window)[starts].view(np.int64), ids[at + owner],
+                        (starts - w.first[owner]).astype(np.int32)))
+        found, doc_id, start = (np.concatenate([o[i] for o in out] + [np.empty(0, kind)])
+                                for i, kind in enumerate((np.int64, np.int64, np.int32)))
+        # of equal windows in one shard only the first can be the first of all
+        by = np.lexsort((start, doc_id, found))
+        later = np.zeros(len(by), bool)
+        later[1:] = found[by][1:] == found[by][:-1]
+        return pa.table({"window": found[by], "doc_id": doc_id[by], "start": start[by], "later": later})
 
     phrases = stored(phrases, "phrases")
     found = stored(dealt.groupBy("shard").cogroup(phrases.groupBy("shard"))
-                   .applyInArrow(locate, "window bigint, doc_id bigint, start int"), "windows")
-    first = found.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    return (found.join(first.filter("n > 1"), "window").filter(F.struct("doc_id", "start") != F.col("first"))
+                   .applyInArrow(locate, "window bigint, doc_id bigint, start int, later boolean"), "windows")
+    # a window has at most one such row per shard, so no key is hot here
+    same = Window.partitionBy("window")
+    others = (found.filter("not later").select("window", "doc_id", "start")
+              .withColumn("first", F.min(F.struct("doc_id", "start")).over(same))
+              .filter(F.struct("doc_id", "start") != F.col("first")))
+    return (found.filter("later").select("doc_id", "start").union(others.select("doc_id", "start"))
             .groupBy("doc_id").agg(F.collect_list("start").alias("repeats")))
 
 

@@ -30,10 +30,9 @@ from tractwise.llm.words import Words, between_spaces, list_array, mix, windows,
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: An n-gram in more than this share of all documents is common.  As a text of n words has at most
-#: n n-grams, no more than (mean words of a text) / share can be common.
-COMMON_SHARE = 1 / 2000
+#: An n-gram in so many documents is common; of these the most frequent are sent to the executors.
 COMMON_LEAST = 16
+COMMON_MOST = 2_000_000
 #: A similar pair is missed with a probability below 2 ** -MISS_BITS, as rare as a hash collision.
 MISS_BITS = 64
 #: Leading n-grams kept per document, and how many of them two similar documents share at least
@@ -100,9 +99,9 @@ def _common(documents: DataFrame, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), pa.array(often.astype(np.int64))], ["ngram", "n"])
 
-    least = max(COMMON_LEAST, int(documents.count() * COMMON_SHARE))
     rows = (documents.select("text").mapInArrow(count, "ngram bigint, n bigint")
-            .groupBy("ngram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("ngram").toArrow())
+            .groupBy("ngram").agg(F.sum("n").alias("n")).filter(F.col("n") >= COMMON_LEAST)
+            .orderBy(F.desc("n"), "ngram").limit(COMMON_MOST).select("ngram").toArrow())
     return np.sort(rows["ngram"].to_numpy().view(np.uint64))
 
 
@@ -189,10 +188,14 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     entries = stored(cut.join(first.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
                      .withColumnRenamed("doc_id", "entry").drop("signature"), "entries")
     found = entries.select("entry", "n_ngrams", F.explode(F.slice("sketch", F.lit(1), F.col("prefix"))).alias("ngram"))
-    pivots = found.groupBy("ngram").agg(F.min(F.struct("n_ngrams", "entry")).alias("pivot"), F.count("*").alias("n"))
+    # four ways to choose the pivot of a list, so that an entry meets several members of its group
+    turn = F.xxhash64("entry", F.pmod("ngram", F.lit(4)))
+    pivots = found.groupBy("ngram").agg(F.min(F.struct(turn.alias("turn"), "entry", "n_ngrams")).alias("pivot"),
+                                        F.count("*").alias("n"))
     pairs = (found.join(pivots.filter("n > 1"), "ngram")
              .filter((F.col("entry") != F.col("pivot.entry"))
-                     & (F.col("pivot.n_ngrams") * 100 >= F.col("n_ngrams") * percent))
+                     & (F.col("pivot.n_ngrams") * 100 >= F.col("n_ngrams") * percent)
+                     & (F.col("n_ngrams") * 100 >= F.col("pivot.n_ngrams") * percent))
              .select(F.col("entry").alias("a"), F.col("pivot.entry").alias("b")).distinct())
     groups = connected_components(_verified(pairs, entries, rows, shingle_words, percent))
     more = _verified(_between_groups(entries, groups, percent), entries, rows, shingle_words, percent)
