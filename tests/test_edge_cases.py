@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,13 +47,12 @@ def test_ids_continue_and_never_truncate(spark):
     assert wh.load_contracts(am).first()["contract_number"] == "SYN-123456789"
 
 
-def test_surrogate_keys_are_range_bucketed_for_large_inputs(spark, monkeypatch):
-    from tractwise.operators import keys
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 50)
+@pytest.mark.parametrize("partitions", [None, 20, 2000])
+def test_surrogate_keys_are_dense_and_ordered_over_any_partitions(spark, partitions):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"),
                                      F.when(F.col("id") % 10 == 0, None)
                                      .otherwise(F.col("id") % 3).alias("g"))
-    numbered = keys.assign_surrogate_keys(df, ["g", "k"], "id")
+    numbered = assign_surrogate_keys(df, ["g", "k"], "id", partitions=partitions)
     rows = numbered.orderBy(F.col("g").asc_nulls_first(), "k").collect()
     assert [r["id"] for r in rows] == list(range(1, 1001))
 
@@ -121,3 +121,31 @@ def test_rider_flag_never_touches_price(spark):
 def test_plan_listing_orders_by_name(spark):
     plans = spark.createDataFrame([(2, "Zeta"), (1, "Alpha")], "plan_id int, plan_name string")
     assert [r["plan_id"] for r in qt.list_plans(plans).collect()] == [1, 2]
+
+
+def test_equal_values_score_zero_and_no_variance_has_no_r2(spark):
+    from tractwise.plans import features
+    means = spark.createDataFrame([("a", 0.1 + 0.2), ("b", 0.3)], "county string, x double")
+    assert [r["x"] for r in features.standardize(means, ["x"]).collect()] == [0.0, 0.0]
+    for rows in ([(2.0, 1.0)], [(0.1, 1.0), (0.1, 2.0), (0.1, 3.0)]):
+        found = features.scoring_metrics(spark.createDataFrame(rows, "actual double, predicted double")).first()
+        assert found["r2"] is None and found["mae"] > 0
+
+
+def test_csv_export_keeps_blanks(spark, tmp_path):
+    from tractwise.plans import pipeline
+    tiers = spark.createDataFrame([("36001", " Pad County ", 1)], "county_fips string, county_name string, risk_tier int")
+    pipeline.export_csv(tiers, str(tmp_path / "tiers"))
+    text = "".join(p.read_text() for p in (tmp_path / "tiers").glob("*.csv"))
+    assert " Pad County " in text
+
+
+def test_a_replaced_file_is_read_anew_in_one_session(spark, small_dir, tmp_path):
+    from tractwise import jobs
+    for name in ("patient_extract", "county_geo"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = jobs.load_members(spark, str(tmp_path)).count()
+    half = spark.read.parquet(f"{small_dir}/patient_extract.parquet").orderBy("synthea_id").limit(before // 2).toPandas()
+    spark.createDataFrame(half, spark.read.parquet(f"{small_dir}/patient_extract.parquet").schema).write.mode(
+        "overwrite").parquet(str(tmp_path / "patient_extract.parquet"))
+    assert jobs.load_members(spark, str(tmp_path)).count() < before

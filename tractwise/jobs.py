@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from tractwise.plans import sketches as sk
 from tractwise.plans import warehouse as wh
 from tractwise.schemas import APPROVED_PREDICTORS, SOURCE_TABLES
 from tractwise.session import new_run_folder
+from tractwise.sources.intermediate import stored
 from tractwise.sources.catalog import resolve_source, source_ids, sources_frame
 from tractwise.sources.fingerprints import file_fingerprint
 from tractwise.sources.store import TableStore
@@ -96,11 +96,10 @@ class _Load:
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
-        # Each loaded table feeds several later steps and id counts; persisting it (spilling to
-        # disk when memory is short) keeps those from re-reading and re-joining the extracts.
-        # A lost block is recomputed from lineage, and the ids come out the same.
+        # Each loaded table feeds several later steps; writing it once keeps those from re-reading
+        # and re-joining the extracts.
         if name not in self._memo:
-            self._memo[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._memo[name] = stored(build(), name)
         return self._memo[name]
 
     @property
@@ -345,8 +344,8 @@ def standardize_county_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 # Forest settings used by the named jobs: the documented 200 trees and all predictors per split,
-# with depth stated as 12 and 32 bins to bound fit time on large tract tables.
-JOB_FOREST = mdl.ForestSettings(trees=200, seed=42, max_depth=12, max_bins=32)
+# with Spark's full depth.
+JOB_FOREST = mdl.ForestSettings(trees=200, seed=42, max_depth=30, max_bins=32)
 
 
 def _diabetes_forest(spark: SparkSession, tables_dir: str) -> mdl.Holdout:
@@ -402,13 +401,13 @@ def fairness_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2..8 over standardized county means."""
-    return mdl.kmeans_elbow(standardize_county_means(spark, tables_dir).cache())
+    return mdl.kmeans_elbow(stored(standardize_county_means(spark, tables_dir), "county-means"))
 
 
 def county_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means risk tiers of counties with their mean prevalence."""
     t = _t(spark, tables_dir)
-    means = feat.county_means(_features(t)).cache()
+    means = stored(feat.county_means(_features(t)), "county-means")
     return mdl.county_risk_tiers(means, t.county_geo)
 
 
@@ -417,14 +416,14 @@ def county_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tier: counties and mean prevalence, poverty and uninsured rates."""
     t = _t(spark, tables_dir)
-    means = feat.county_means(_features(t)).cache()
+    means = stored(feat.county_means(_features(t)), "county-means")
     return rep.tier_profile(mdl.county_risk_tiers(means, t.county_geo), means)
 
 
 def top_tier_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counties of the highest tier, worst diabetes first."""
     t = _t(spark, tables_dir)
-    means = feat.county_means(_features(t)).cache()
+    means = stored(feat.county_means(_features(t)), "county-means")
     return rep.top_tier_counties(mdl.county_risk_tiers(means, t.county_geo), means)
 
 
@@ -473,7 +472,7 @@ def underwrite_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _, valid = _quotes(spark, tables_dir)
     zips = wh.load_zip_codes(t.patient_extract, t.county_geo)
-    means = feat.county_means(_features(t)).cache()
+    means = stored(feat.county_means(_features(t)), "county-means")
     tiers = mdl.county_risk_tiers(means, t.county_geo)
     return qt.resolve_county(valid, zips, t.county_geo, tiers)
 
@@ -559,7 +558,7 @@ def _issue(spark: SparkSession, tables_dir: str):
     t = _t(spark, tables_dir)
     store = _store(spark, "quotes")
     pipe.load_warehouse(spark, t, store)
-    means = feat.county_means(_features(t)).cache()
+    means = stored(feat.county_means(_features(t)), "county-means")
     tiers = mdl.county_risk_tiers(means, t.county_geo)
     return pipe.issue_policies(spark, store, t.application_intake, tiers, t.county_geo,
                                QUOTE_AS_OF)

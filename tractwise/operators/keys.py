@@ -2,83 +2,31 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows that one window partition numbers; above this the keys are range-bucketed first.
-ROWS_PER_BUCKET = 2_000_000
-SAMPLES_PER_BUCKET = 64
-
-
-def _lit(value) -> Column:
-    return F.lit(value)
-
-
-def _less_than(cols: list[str], bound: tuple) -> Column:
-    """Lexicographic ``cols < bound`` with NULLs ordered first, as Spark's ascending sort does."""
-    expr = F.lit(False)
-    for c, b in reversed(list(zip(cols, bound))):
-        col = F.col(c)
-        if b is None:
-            lt, eq = F.lit(False), col.isNull()
-        else:
-            lt, eq = col.isNull() | (col < _lit(b)), col.isNotNull() & (col == _lit(b))
-        expr = lt | (eq & expr)
-    return F.coalesce(expr, F.lit(False))
-
-
-def _bucket_expr(cols: list[str], bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index of the bucket holding a row: a balanced tree of comparisons over the boundaries."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_less_than(cols, bounds[mid - 1]), _bucket_expr(cols, bounds, lo, mid - 1)) \
-        .otherwise(_bucket_expr(cols, bounds, mid, hi))
+from tractwise.sources.intermediate import stored
 
 
 def assign_surrogate_keys(df: DataFrame, order: list[str], id_col: str, start: int = 1,
-                          id_type: str = "bigint", rows: int | None = None) -> DataFrame:
+                          id_type: str = "bigint", partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` (NULLs first).
 
-    ``order`` must be unique per row.  Small inputs (at most ``ROWS_PER_BUCKET`` rows) are
-    numbered in one window.  Larger inputs are split into ordered key ranges whose boundaries
-    come from a bounded sample; each range is numbered in its own window partition and shifted
-    by the row counts of the ranges before it.  The boundaries are literals, so re-running a
-    lost task reproduces exactly the same ids.
+    ``order`` must be unique per row.  Rows are range-partitioned by it and written, which fixes
+    the partitions; each partition is then numbered on its own and shifted by the row counts of
+    those before it.  Only these counts, one per partition, reach the driver.
     """
-    if rows is None:
-        # Counting and numbering both read the input; persisting it (spilling to disk when
-        # needed) runs an expensive upstream join once instead of twice.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        n = df.count()
-    else:
-        n = rows
-    buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
-    w_order = [F.col(c).asc_nulls_first() for c in order]
-    if buckets == 1:
-        w = Window.partitionBy(F.lit(0)).orderBy(*w_order)
-        return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast(id_type))
-
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n, 1))
-    sample = (df.select(*order).sample(False, fraction, seed=17)
-              .orderBy(*w_order).collect())
-    step = max(1, len(sample) // buckets)
-    bounds = sorted({tuple(sample[i]) for i in range(step, len(sample), step)},
-                    key=lambda t: tuple((v is not None, v) for v in t))
-    bucketed = df.withColumn("_bucket", _bucket_expr(order, bounds, 0, len(bounds)))
-    counts = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*w_order)
-    numbered = bucketed.withColumn(
-        id_col, (F.row_number().over(w) + offset + F.lit(start - 1)).cast(id_type))
-    return numbered.drop("_bucket")
+    by = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    rows = stored(ranged.withColumn("_part", F.spark_partition_id()), "keys")
+    offsets, before = [], start - 1
+    for part, count in sorted(tuple(r) for r in rows.groupBy("_part").count().collect()):
+        offsets.append((part, before))
+        before += count
+    shifts = df.sparkSession.createDataFrame(offsets, "_part int, _before bigint")
+    numbered = (rows.withColumn("_at", F.row_number().over(Window.partitionBy("_part").orderBy(*by)))
+                .join(F.broadcast(shifts), "_part"))
+    return numbered.select(*df.columns, (F.col("_at") + F.col("_before")).cast(id_type).alias(id_col))
 
 
 def next_id(existing: DataFrame | None, id_col: str) -> int:

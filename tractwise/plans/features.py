@@ -135,7 +135,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], tie: str) ->
         lo = int(pos // 1)
         positions[p] = (lo, min(lo + 1, n - 1), pos - lo)
     wanted = sorted({i for lo, hi, _ in positions.values() for i in (lo, hi)})
-    numbered = assign_surrogate_keys(vals, [value, tie], "_pos", start=0, rows=n)
+    numbered = assign_surrogate_keys(vals, [value, tie], "_pos", start=0)
     picked = numbered.where(F.col("_pos").isin(wanted)).groupBy().agg(
         *[F.max(F.when(F.col("_pos") == i, F.col(value))).alias(f"v{i}") for i in wanted])
     cols = []
@@ -232,6 +232,8 @@ def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
     z = []
     for c in cols:
         mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if sd is not None and mean is not None and sd <= 1e-12 * abs(mean):
+            sd = 0.0  # equal values whose average was rounded
         if sd is None or mean is None:
             z.append(F.lit(None).cast("double").alias(c))
         elif sd == 0:
@@ -249,18 +251,13 @@ def scoring_metrics(scored: DataFrame, actual: str = "actual", predicted: str =
     y, p = F.col(actual), F.col(predicted)
     agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"), F.sum((y - p) * (y - p)).alias("_sse"),
-        F.sum(y).alias("_sy"), F.sum(y * y).alias("_syy"), F.avg(F.abs(y - p)).alias("mae"))
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("rows")
-    return agg.select(*by, "rows", (F.lit(1.0) - F.col("_sse") / sst).alias("r2"), "mae")
+        (F.var_pop(y) * F.count(y)).alias("_sst"), F.max(y).alias("_high"), F.min(y).alias("_low"),
+        F.avg(F.abs(y - p)).alias("mae"))
+    # without variance there is nothing to explain: no R²
+    sst = F.when(F.col("_high") > F.col("_low"), F.col("_sst"))
+    return agg.select(*by, "rows", (F.lit(1.0) - F.try_divide("_sse", sst)).alias("r2"), "mae")
 
 
-def as_of_literal(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
 
 # Reference SQL (DuckDB) for the exact feature jobs, used by the tests.
 _PRED = ", ".join(ALL_PREDICTORS)

@@ -22,6 +22,7 @@ from tractwise.functions.numeric import round_half_even
 from tractwise.operators.keys import assign_surrogate_keys
 from tractwise.plans.features import complete_cases, scoring_metrics, standardize, train_test_split
 from tractwise.schemas import ALL_PREDICTORS, APPROVED_PREDICTORS, EXCLUDED_PREDICTORS, TARGETS
+from tractwise.sources.intermediate import stored
 
 
 @dataclass
@@ -35,7 +36,6 @@ class ForestSettings:
     max_depth: int = 30
     max_bins: int = 32
     min_instances: int = 1
-    rows_per_partition: int = 100_000
 
 
 # Independent fits (restarts, targets, predictor sets) are submitted as concurrent Spark jobs
@@ -79,14 +79,12 @@ def fit_forest(train: DataFrame, features: list[str], target: str,
         minInstancesPerNode=settings.min_instances, featureSubsetStrategy="all",
         subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=MAX_MEMORY_MB,
         cacheNodeIds=True)
-    # Node statistics are aggregated per partition, so partitions follow the row count (one per
-    # ``rows_per_partition`` rows) rather than the upstream shuffle width; small tables are still
-    # spread over the available cores.
-    rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(rows / 250)),
-                math.ceil(rows / settings.rows_per_partition))
-    return rf.fit(_assemble(train.repartition(parts), features))
+    # Rows are drawn per partition, so partitions and their order depend on the data alone: the
+    # same rows and seed give the same forest on any cluster.
+    parts = max(1, math.ceil(math.sqrt(train.count()) / 8))
+    columns = [*features, target]
+    dealt = train.repartition(parts, *columns).sortWithinPartitions(*columns)
+    return rf.fit(_assemble(dealt, features))
 
 
 def forest_holdout(df: DataFrame, features: list[str], target: str = "diabetes",
@@ -96,7 +94,7 @@ def forest_holdout(df: DataFrame, features: list[str], target: str = "diabetes",
     """Fit on the seeded training rows of the complete cases; score the test rows."""
     _guard_fair(features, allow_sensitive)
     rows = complete_cases(df.select(key, *features, target), features, target)
-    split = train_test_split(rows, key, test, seed).cache()
+    split = stored(train_test_split(rows, key, test, seed), "split")
     train, test_df = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     model = fit_forest(train, features, target, settings)
     scored = model.transform(_assemble(test_df, features)).select(
@@ -156,7 +154,7 @@ def linear_holdout(df: DataFrame, features: list[str] = APPROVED_PREDICTORS,
     """Predictors z-scored with training statistics only, then least squares; test rows scored."""
     _guard_fair(features, False)
     rows = complete_cases(df.select(key, *features, target), features, target)
-    split = train_test_split(rows, key, test, seed).cache()
+    split = stored(train_test_split(rows, key, test, seed), "split")
     train = split.where(~F.col("is_test"))
     z_all = standardize(split, features, fit_on=train)
     z_train, z_test = z_all.where(~F.col("is_test")), z_all.where(F.col("is_test"))
@@ -188,7 +186,7 @@ def cross_validate_linear(df: DataFrame, features: list[str] = APPROVED_PREDICTO
     spark = df.sparkSession
     rows = complete_cases(df.select(key, *features, target), features, target)
     n = rows.count()
-    numbered = assign_surrogate_keys(rows, [key], "_idx", start=0, rows=n)
+    numbered = assign_surrogate_keys(rows, [key], "_idx", start=0)
     base, extra = divmod(n, folds)
     cut = extra * (base + 1)
     fold = F.when(F.col("_idx") < cut, F.floor(F.col("_idx") / (base + 1))) \
@@ -324,11 +322,3 @@ def county_risk_tiers(means: DataFrame, county: DataFrame, k: int = 4, restarts:
     targets = [round_half_even(F.col(t), 2).alias(t) if t in means.columns
                else F.lit(None).cast("double").alias(t) for t in TARGETS]
     return out.select("county_fips", "county_name", "risk_tier", *targets)
-
-
-def vector_column_to_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(col))
-
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

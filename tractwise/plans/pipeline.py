@@ -21,6 +21,7 @@ from tractwise.plans import indicators as ind
 from tractwise.plans import models as mdl
 from tractwise.plans import quoting as qt
 from tractwise.plans import warehouse as wh
+from tractwise.sources.intermediate import stored
 from tractwise.sources.catalog import resolve_source, sources_frame
 from tractwise.sources.fingerprints import (FINGERPRINT_SCHEMA, detect_changes, file_fingerprint,
                                             source_fingerprints, upsert_fingerprints)
@@ -195,6 +196,7 @@ def export_csv(tiers: DataFrame, path: str) -> None:
             cols.append(F.col(f.name).cast("string").alias(f.name))
     (tiers.select(*cols).coalesce(1).write.mode("errorifexists")
      .option("header", True).option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -267,7 +269,7 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
     configured = sources_frame(spark).where(F.col("source_key").isin(list(source_paths)))
     resolved = resolve_source(configured, t.source_catalog)
     files = file_fingerprint(spark, source_paths)
-    current = source_fingerprints(files).cache()
+    current = stored(source_fingerprints(files), "fingerprints")
     prior = store.read("source_fingerprint", FINGERPRINT_SCHEMA)
     status = detect_changes(configured, current, resolved, prior).collect()
     by_key = {r["source_key"]: r for r in status}
@@ -291,16 +293,20 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
             store.write("county_risk_profile", ind.county_risk_profile(t.county_geo, stored),
                         batch["profile"])
 
+        # Tiers need both tract files; until both have arrived the earlier tiers stay.
+        both = all(store.committed_batches(STAGING_TABLES[k]) for k in ("SVI", "PLACES"))
+
         def tiers():
-            means = feat.county_means(feat.tract_features(svi, places)).cache()
+            means = stored(feat.county_means(feat.tract_features(svi, places)), "county-means")
             store.write("county_risk_tier", mdl.county_risk_tiers(means, t.county_geo),
                         batch["tiers"])
 
         # The indicator/profile branch and the tier branch are independent Spark jobs.
-        mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, tiers])
+        mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, *[tiers] * both])
         store.commit(batch["indicators"], {"geo_health_indicator": "replace"})
         store.commit(batch["profile"], {"county_risk_profile": "replace"})
-        store.commit(batch["tiers"], {"county_risk_tier": "replace"})
+        if both:
+            store.commit(batch["tiers"], {"county_risk_tier": "replace"})
         seen = current.join(resolved, "source_key").where(F.col("source_id").isNotNull())
         merged = upsert_fingerprints(prior, seen, now)
         store.write_batch({"source_fingerprint": merged}, "replace")
@@ -327,7 +333,7 @@ def issue_policies(spark: SparkSession, store: TableStore, applications: DataFra
     per-application outcome and the issued policies.
     """
     plans = read_table(store, "product_plan")
-    validated = qt.validate_applications(applications, plans, as_of).cache()
+    validated = stored(qt.validate_applications(applications, plans, as_of), "validated")
     valid = validated.where(F.col("is_valid"))
     rated = qt.rate_applications(valid, as_of)
     resolved = qt.resolve_county(rated, read_table(store, "zip_code"), county, tiers)
@@ -336,7 +342,7 @@ def issue_policies(spark: SparkSession, store: TableStore, applications: DataFra
                 .join(already.select("application_id"), "application_id", "left_anti"))
     members = read_table(store, "member")
     account = qt.default_account(read_table(store, "account"))
-    issued = qt.issue_plan(approved, next_id(members, "member_id"), account, as_of).cache()
+    issued = stored(qt.issue_plan(approved, next_id(members, "member_id"), account, as_of), "issued")
     next_ids = {"address_id": next_id(_existing(store, "member_address"), "address_id"),
                 "contract_id": next_id(_existing(store, "contract"), "contract_id"),
                 "premium_id": next_id(_existing(store, "contract_premium"), "premium_id")}

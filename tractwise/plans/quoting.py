@@ -136,21 +136,21 @@ def policy_rows(issued: DataFrame, next_ids: dict[str, int]) -> dict[str, DataFr
             F.col("county_name").alias("city"), "zip_id",
             F.col("as_of").alias("effective_from")),
         ["member_id"], "address_id", start=next_ids["address_id"])
-    contract = assign_surrogate_keys(
-        issued.select("contract_number", "member_id", "plan_id", "account_id",
-                      F.lit("ACTIVE").alias("status"), F.lit("INDIVIDUAL").alias("coverage_type"),
-                      F.lit("DIRECT_BILL").alias("billing_method"),
-                      F.col("monthly_premium").alias("modal_premium"),
-                      F.col("as_of").alias("effective_date"), F.lit(True).alias("in_force_flag"),
-                      "annual_premium", "as_of"),
-        ["member_id"], "contract_id", start=next_ids["contract_id"]).cache()
+    # one contract and one premium per member, so their ids follow from the member's
+    first = issued.agg(F.min("member_id")).first()[0] or 0
+    contract = issued.select(
+        "contract_number", "member_id", "plan_id", "account_id",
+        F.lit("ACTIVE").alias("status"), F.lit("INDIVIDUAL").alias("coverage_type"),
+        F.lit("DIRECT_BILL").alias("billing_method"),
+        F.col("monthly_premium").alias("modal_premium"), F.col("as_of").alias("effective_date"),
+        F.lit(True).alias("in_force_flag"), "annual_premium", "as_of",
+        (F.col("member_id") + (next_ids["contract_id"] - first)).alias("contract_id"))
     party = contract.select("contract_id", "member_id", F.lit("INSURED").alias("role"),
                             F.col("as_of").alias("effective_from"))
-    premium = assign_surrogate_keys(
-        contract.select("contract_id", F.lit("BASE").alias("premium_code"),
-                        F.col("annual_premium").alias("annualized_premium"),
-                        F.col("as_of").alias("process_date")),
-        ["contract_id"], "premium_id", start=next_ids["premium_id"])
+    premium = contract.select(
+        "contract_id", F.lit("BASE").alias("premium_code"),
+        F.col("annual_premium").alias("annualized_premium"), F.col("as_of").alias("process_date"),
+        (F.col("member_id") + (next_ids["premium_id"] - first)).alias("premium_id"))
     return {"member": member, "member_address": address, "contract": contract,
             "contract_party": party, "contract_premium": premium}
 

@@ -178,7 +178,7 @@ def load_product_catalog(spark: SparkSession, existing: dict[str, DataFrame] | N
     product_all = product if existing.get("product") is None else \
         existing["product"].unionByName(conform(product, "product"))
     plan = (product_all.where(F.col("line_of_business") == S.PRODUCT_LINE)
-            .select("product_id", F.lit("NY Group Health").alias("series_name"),
+            .select("product_id", F.lit("NY-GROUP-2022").alias("series_name"),
                     F.lit(S.PLAN_NAME).alias("plan_name"), F.lit(S.PLAN_CODE).alias("plan_code")))
     plan = with_new_ids(plan, existing.get("product_plan"), "product_plan",
                         ["product_id", "plan_code"], "plan_id", "int")

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the claim load and of bulk quoting.
 
-Both use ``foreachBatch`` with the store's commit tags keyed by the micro-batch epoch, so a batch
-replayed after a restart (same epoch, same checkpoint) is written once.  Whatever the batch
+Both use ``foreachBatch`` with the store's commit tags keyed by the stream and micro-batch epoch, so a
+batch replayed after a restart (same epoch, same checkpoint) is written once.  Whatever the batch
 boundaries, the final tables equal the batch jobs over all rows.
 """
 
@@ -18,6 +18,7 @@ from tractwise.plans import pipeline as pipe
 from tractwise.plans import quoting as qt
 from tractwise.plans import warehouse as wh
 from tractwise.schemas import _schema
+from tractwise.sources.intermediate import stored
 from tractwise.sources.store import TableStore
 
 CANDIDATE_COLUMNS = wh.CLAIM_COLUMNS + ["claim_number", "member_id", "contract_id", "provider_id"]
@@ -28,6 +29,17 @@ CANDIDATE_SCHEMA = _schema(
     "provider_id bigint, service_year smallint")
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Id of the stream that runs this micro-batch.
+
+    Spark keeps it in the checkpoint, so it survives restarts, and a stream with another
+    checkpoint has another id and never passes for a replay of this one."""
+    found = batch.sparkSession._jsparkSession.sparkContext().getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("a micro-batch has to run inside its stream")
+    return found
+
+
 def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
                        contracts: DataFrame, provider_extract: DataFrame, providers: DataFrame,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -38,10 +50,10 @@ def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
     The claim table (:func:`stream_claims`) takes the best candidate per key over all batches,
     so a lower claim id arriving late still wins.
     """
-    links = wh.provider_links(provider_extract, providers).cache()
+    links = stored(wh.provider_links(provider_extract, providers), "provider-links")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        tag = f"claims:{epoch}"
+        tag = f"claims:{stream_id(batch)}:{epoch}"
         if store.has_tag(tag):
             return
         classified = wh.classify_claims(batch, members, contracts).cache()
@@ -91,7 +103,7 @@ def start_application_stream(applications: DataFrame, store: TableStore, tiers:
     spark = applications.sparkSession
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        pipe.issue_policies(spark, store, batch, tiers, county, as_of, tag=f"apps:{epoch}")
+        pipe.issue_policies(spark, store, batch, tiers, county, as_of, tag=f"apps:{stream_id(batch)}:{epoch}")
 
     writer = (applications.writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
