@@ -66,7 +66,7 @@ def _probes(place: np.ndarray, hashing: Hashing) -> tuple[np.ndarray, np.ndarray
     cell = np.floor(place)
     inside, scale = place - cell, hashing.width / hashing.spread
     chance = np.stack([_normal((s + 1 - inside) * scale) - _normal((s - inside) * scale) for s in _STEPS], axis=2)
-    moves = np.array(list(itertools.product(range(len(_STEPS)), repeat=place.shape[1])))
+    moves = np.array(list(itertools.product(range(len(_STEPS)), repeat=place.shape[1])), int)
     queries, cells = [], []
     for i in range(len(place)):
         success = np.prod(chance[i][np.arange(place.shape[1]), moves], axis=1)

@@ -1,27 +1,12 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables of long text jobs."""
 
 from __future__ import annotations
 
-import gc
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tractwise.session import new_run_folder
-
-
-def _release(spark: SparkSession) -> None:
-    """Let Spark drop the exchange files of finished steps now: it does so when the driver
-    collects its garbage, which a small driver heap may not do for hours."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+from tractwise.sources import intermediate
 
 
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
-    """Write ``df`` once to a fresh shared folder and read it back.
-
-    Later steps then start from these files: they neither repeat the work nor depend on what an
-    executor held when it was lost."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    _release(df.sparkSession)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """As :func:`tractwise.sources.intermediate.stored`, freeing the exchange files behind it."""
+    return intermediate.stored(df, name, release=True)
