@@ -28,6 +28,8 @@ from tractwise.llm.words import Words, buffers, list_array, slices
 #: The borders of a word are bits of one number; longer words go to the SentencePiece library.
 LONGEST_WORD = 60
 SHARD_CHARS = 24_000_000
+#: Distinct words whose lattices one task holds.
+TASK_WORDS = 20_000
 _SPACE, _LINE = 0x20, 0x0A
 
 
@@ -62,7 +64,9 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
     spark = words.sparkSession
     pieces = piece_table(spark, model_path)
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    short = words.filter(F.length("word") <= LONGEST_WORD)
+    # the edges of a word are made and grouped in one task, in tasks that fit in memory
+    tasks = max(1, -(-words.count() // TASK_WORDS))
+    short = words.filter(F.length("word") <= LONGEST_WORD).repartition(tasks, "word")
     edges = (short.withColumn("n", F.length("word"))
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("n") - F.col("start")))))
