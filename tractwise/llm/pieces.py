@@ -34,13 +34,14 @@ _SPACE, _LINE = 0x20, 0x0A
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """``piece``, ``id`` and ``score`` of the model's ordinary pieces (a space reads as a space)."""
+    """``piece``, ``id`` and ``rank`` (0: best score) of the model's ordinary pieces (a space reads as a space)."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_path)
-    rows = [(model.id_to_piece(i).replace("\u2581", " "), i, float(model.get_score(i))) for i in range(model.vocab_size())
-            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-    return spark.createDataFrame(rows, "piece string, id int, score double")
+    found = [(model.id_to_piece(i).replace("\u2581", " "), i, float(model.get_score(i))) for i in range(model.vocab_size())
+             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    ranks = {score: rank for rank, score in enumerate(sorted({score for _, _, score in found}, reverse=True))}
+    return spark.createDataFrame([(piece, i, ranks[score]) for piece, i, score in found], "piece string, id int, rank bigint")
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -67,26 +68,32 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
     # the edges of a word are made and grouped in one task, in tasks that fit in memory
     tasks = max(1, -(-words.count() // TASK_WORDS))
     short = words.filter(F.length("word") <= LONGEST_WORD).repartition(tasks, "word")
+    # the place of an edge is one number of rank, start and id, so that sorting puts the best and leftmost first
     edges = (short.withColumn("n", F.length("word"))
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("n") - F.col("start")))))
              .withColumn("piece", F.expr("substring(word, start + 1, size)"))
              # the piece table is as large as the model's vocabulary, whatever the corpus
              .join(F.broadcast(pieces), "piece", "left").filter("id is not null or size = 1")
-             .withColumn("ends", F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)"))
-             .withColumn("inner", F.expr("shiftleft(1L, start + size) - shiftleft(2L, start)")))
-    lattice = edges.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.col("score")).alias("cost"), "start", "size", "ends", "inner", "id", "piece"))).alias("edges"))
-    merged = lattice.withColumn("joins", F.expr("filter(edges, e -> e.size > 1)")).withColumn("borders", F.expr("""
-        aggregate(if(size(joins) = 0, array(), sequence(1, n - 1)), shiftleft(1L, n + 1) - 1, (state, step) ->
-            aggregate(slice(filter(joins, e -> (state & e.ends) = e.ends and bit_count(state & e.inner) = 1), 1, 1),
-                      state, (s, e) -> s & ~e.inner))"""))
+             .select("word", F.expr("""struct(
+                 shiftleft(coalesce(rank, 0L), 40) | shiftleft(cast(start as bigint), 34) | coalesce(id, 0) as place,
+                 shiftleft(1L, start) | shiftleft(1L, start + size) as ends,
+                 shiftleft(1L, start + size) - shiftleft(2L, start) as inner)""").alias("edge")))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    # the best edge between two neighbouring pieces removes their border; a negative state has none left
+    merged = lattice.withColumn("joins", F.expr("filter(edges, e -> e.inner <> 0)")).withColumn("borders", F.expr("""
+        abs(aggregate(if(size(joins) = 0, array(), sequence(1, length(word))), shiftleft(1L, length(word) + 1) - 1, (state, step) -> if(state < 0, state,
+            coalesce(state & ~get(filter(joins, e -> (state & e.ends) = e.ends and bit_count(state & e.inner) = 1), 0).inner,
+                     -state))))"""))
     # a standing piece has both borders and none between; a character without a piece gives its bytes
+    placed = merged.select("word", F.expr("""sort_array(transform(
+        filter(edges, e -> (borders & e.ends) = e.ends and (borders & e.inner) = 0), e -> e.place & 1099511627775))""").alias("placed"))
     ids = F.expr("""
-        flatten(transform(array_sort(transform(filter(edges, e -> (borders & e.ends) = e.ends and (borders & e.inner) = 0),
-                                               e -> struct(e.start, e.id, e.piece))),
-            e -> if(e.id is not null, array(e.id), transform(sequence(1, octet_length(e.piece)),
-                 i -> 3 + cast(conv(substring(hex(e.piece), 2 * i - 1, 2), 16, 10) as int)))))""")
+        if(exists(placed, p -> (p & 268435455) = 0),
+           flatten(transform(placed, p -> if((p & 268435455) > 0, array(cast(p & 268435455 as int)),
+               transform(sequence(1, octet_length(substring(word, cast(shiftright(p, 34) as int) + 1, 1))), i -> 3 + cast(conv(
+                   substring(hex(substring(word, cast(shiftright(p, 34) as int) + 1, 1)), 2 * i - 1, 2), 16, 10) as int))))),
+           transform(placed, p -> cast(p & 268435455 as int)))""")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -100,7 +107,7 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
 
     long = words.filter(F.length("word") > LONGEST_WORD).mapInArrow(whole, "word string, ids array<int>")
-    return merged.select("word", ids.alias("ids")).union(long)
+    return placed.select("word", ids.alias("ids")).union(long)
 
 
 def encode(documents: DataFrame, model_path: str) -> DataFrame:
