@@ -117,7 +117,8 @@ def test_pieces_equal_the_library_and_decode(spark):
 
     model = f"{TOKENIZERS}/piece_bpe_32k.model"
     library = SentencePieceProcessor(model_file=model)
-    texts = [t for t in ODD if t is None or len(t) < 1000] + ["  two  spaces\n\n and lines ", "=" * 90, "representations of 2024!"]
+    texts = [t for t in ODD if t is None or len(t) < 1000] + ["  two  spaces\n\n and lines ", "=" * 90, "representations of 2024!",
+                                                                 "a" * 59, "ab" * 30, "漢字テスト 😀x\u0001é"]
     for r in pieces.encode(documents(spark, texts), model).collect():
         text = texts[r["doc_id"]]
         assert r["decoded"] == text
