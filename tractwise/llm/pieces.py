@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-A byte-pair model never joins pieces across the start of a run of spaces or a line end, so texts
-are cut there and each distinct word is encoded once for the whole corpus:
+A piece never spans two neighbouring characters that stand side by side in no piece, so texts are
+cut there (before spaces, for example) and each distinct word is encoded once for the whole corpus:
 
 1. explode all substrings of a word up to the longest piece and join them to the piece table;
    the matches are the edges of the word's lattice;
 2. group the edges by word, best score first;
-3. fold them with ``aggregate``: the state is the set of borders that still stand, and every step
-   takes the best edge that joins two neighbouring pieces.
+3. fold them with ``aggregate``: the state is the set of borders that still stand, and an edge that
+   joins two neighbouring pieces takes out the border between them.
 
 For a unigram model the fold would keep the best path to each place (Viterbi).  A byte-pair model
-is defined by its order of merges and not by a best path, hence the fold over merges.
+is defined by its order of merges and not by a best path, hence the fold over merges.  One pass is
+enough, as such a model scores every piece below the two that it is made of.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LONGEST_WORD = 60
 SHARD_CHARS = 24_000_000
 #: Distinct words whose lattices one task holds.
 TASK_WORDS = 20_000
-_SPACE, _LINE = 0x20, 0x0A
+_SPACE = 0x20
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -44,16 +45,25 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.createDataFrame([(piece, i, ranks[score]) for piece, i, score in found], "piece string, id int, rank bigint")
 
 
-def _cut(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray]:
+def _neighbours(spelled: np.ndarray) -> np.ndarray:
+    """Table of the byte pairs that stand side by side in some piece or character."""
+    table = np.zeros((256, 256), bool)
+    table[:, 0x80:0xC0] = True  # within a character
+    for piece in spelled:
+        data = np.frombuffer(piece, np.uint8)
+        table[data[:-1], data[1:]] = True
+    return table
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray) -> tuple[Words, np.ndarray]:
     """Words of a run of texts and the number per text.  Each text gets the leading space that the
     model expects."""
     full = np.flatnonzero(np.diff(bounds))
     data = np.insert(data, bounds[full], _SPACE)
     sizes = np.diff(bounds) + (np.diff(bounds) > 0)
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    space, line = data == _SPACE, data == _LINE
     begins = np.zeros(len(data), bool)
-    begins[1:] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+    begins[1:] = ~neighbours[data[:-1], data[1:]]
     begins[bounds[:-1][sizes > 0]] = True
     starts = np.flatnonzero(begins)
     words = Words.cut(data, starts, np.append(starts[1:], len(data)) if len(starts) else starts)
@@ -68,26 +78,21 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
     # the edges of a word are made and grouped in one task, in tasks that fit in memory
     tasks = max(1, -(-words.count() // TASK_WORDS))
     short = words.filter(F.length("word") <= LONGEST_WORD).repartition(tasks, "word")
-    # the place of an edge is one number of rank, start and id, so that sorting puts the best and leftmost first
-    edges = (short.withColumn("n", F.length("word"))
-             .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-             .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("n") - F.col("start")))))
+    # an edge is one number of rank, start, size and id, so that sorting puts the best and leftmost first
+    edges = (short.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
+             .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))))
              .withColumn("piece", F.expr("substring(word, start + 1, size)"))
              # the piece table is as large as the model's vocabulary, whatever the corpus
              .join(F.broadcast(pieces), "piece", "left").filter("id is not null or size = 1")
-             .select("word", F.expr("""struct(
-                 shiftleft(coalesce(rank, 0L), 40) | shiftleft(cast(start as bigint), 34) | coalesce(id, 0) as place,
-                 shiftleft(1L, start) | shiftleft(1L, start + size) as ends,
-                 shiftleft(1L, start + size) - shiftleft(2L, start) as inner)""").alias("edge")))
+             .select("word", F.expr("shiftleft(coalesce(rank, 0L), 40) | shiftleft(start * 64L + size, 28) | coalesce(id, 0)").alias("edge")))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    # the best edge between two neighbouring pieces removes their border; a negative state has none left
-    merged = lattice.withColumn("joins", F.expr("filter(edges, e -> e.inner <> 0)")).withColumn("borders", F.expr("""
-        abs(aggregate(if(size(joins) = 0, array(), sequence(1, length(word))), shiftleft(1L, length(word) + 1) - 1, (state, step) -> if(state < 0, state,
-            coalesce(state & ~get(filter(joins, e -> (state & e.ends) = e.ends and bit_count(state & e.inner) = 1), 0).inner,
-                     -state))))"""))
-    # a standing piece has both borders and none between; a character without a piece gives its bytes
-    placed = merged.select("word", F.expr("""sort_array(transform(
-        filter(edges, e -> (borders & e.ends) = e.ends and (borders & e.inner) = 0), e -> e.place & 1099511627775))""").alias("placed"))
+    # bit i of the state is the border before character i; an edge over two neighbouring pieces removes the one between them
+    size, start = "cast(shiftright(e, 28) & 63 as int)", "cast(shiftright(e, 34) & 63 as int)"
+    ends, whole_edge = f"shiftleft(shiftleft(1L, {size}) + 1, {start})", f"shiftleft(shiftleft(2L, {size}) - 1, {start})"
+    # a piece that stands in the end has both borders and none between; a character without a piece gives its bytes
+    placed = lattice.select("word", F.expr(f"""sort_array(aggregate(edges, shiftleft(2L, length(word)) - 1,
+        (state, e) -> if(bit_count(state & {whole_edge}) = 3 and (state & {ends}) = {ends}, state & ~{whole_edge} | {ends}, state),
+        state -> transform(filter(edges, e -> (state & {whole_edge}) = {ends}), e -> e & 1099511627775)))""").alias("placed"))
     ids = F.expr("""
         if(exists(placed, p -> (p & 268435455) = 0),
            flatten(transform(placed, p -> if((p & 268435455) > 0, array(cast(p & 268435455 as int)),
@@ -121,12 +126,15 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     shards = max(1, -(-size // SHARD_CHARS))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("int"))
 
+    table = _piece_bytes(model_path)
+    neighbours = _neighbours(table)
+
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shard = batch.column(0).to_numpy()
             data, offsets = buffers(batch.column(1))
             for at, to in slices(offsets):
-                words, counts = _cut(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+                words, counts = _cut(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], neighbours)
                 owner = np.repeat(shard[at:to], counts)
                 _, first = np.unique(words.hashes + owner.astype(np.uint64), return_index=True)
                 yield pa.RecordBatch.from_arrays(
@@ -136,8 +144,6 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
                    .groupBy("word").agg(F.collect_set("shard").alias("shards")), "words")
     encoded = stored(encode_words(found.select("word"), model_path).join(found, "word")
                      .select("word", "ids", F.explode("shards").alias("shard")), "encoded")
-    table = _piece_bytes(model_path)
-
     def assemble(key, texts: pa.Table, known: pa.Table) -> pa.Table:
         data, offsets = buffers(known["word"])
         hashes = Words.cut(data[offsets[0]:offsets[-1]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0]).hashes
@@ -148,7 +154,7 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
         data, offsets = buffers(texts["text"])
         out_ids, out_texts, lengths = [], [], []
         for at, to in slices(offsets):
-            words, counts = _cut(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+            words, counts = _cut(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], neighbours)
             place = by[np.searchsorted(hashes[by], words.hashes)] if len(by) else np.empty(0, np.int64)
             n = count[place]
             before = np.concatenate(([0], np.cumsum(n)))
