@@ -139,3 +139,14 @@ def test_batch_failing_midway_exposes_no_table(spark):
     reader = TableStore(spark, store.root)
     assert reader.read("member", ok.schema).count() == 0
     assert reader.read("contract", ok.schema).count() == 0
+
+
+def test_refresh_stages_the_csv_file_it_hashed(spark, small_dir, tmp_path):
+    t, store = Tables(spark, small_dir), _store(spark, "csv")
+    path = str(tmp_path / "aqi.csv")
+    t.aqi_county.limit(5).toPandas().to_csv(path, index=False)
+    paths = jobs.source_paths(small_dir) | {"AQI": path}
+    first = {r["source_key"]: r["rows_staged"] for r in pipe.refresh_county_risk(spark, t, store, paths).collect()}
+    assert first["AQI"] == 5 == pipe.read_staged(store, "AQI").count()
+    counts = store.read("indicator_source_rows", spark.createDataFrame([], "source_id int, rows bigint").schema)
+    assert {r["source_id"] for r in counts.collect()} <= {3, 5, 7} and counts.count() == 3

@@ -59,7 +59,7 @@ def test_staging_nulls_sentinels_and_is_repeatable(spark, small_dir):
     t = Tables(spark, small_dir)
     store = TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/s-{uuid.uuid4().hex[:8]}")
     report = {r["source_key"]: r for r in
-              pipe.restage_sources(store, t, ["SVI", "PLACES", "AQI"]).collect()}
+              pipe.restage_sources(store, jobs.source_paths(small_dir)).collect()}
     raw = t.svi_tract.collect()
     brute = 0
     for r in raw:
@@ -70,7 +70,7 @@ def test_staging_nulls_sentinels_and_is_repeatable(spark, small_dir):
     assert report["SVI"]["suppressed_values"] == brute
     assert report["SVI"]["rows_staged"] == len(raw)
     first = rows_of_spark(pipe.read_staged(store, "SVI"))
-    pipe.restage_sources(store, t, ["SVI"])
+    pipe.restage_sources(store, {"SVI": jobs.source_paths(small_dir)["SVI"]})
     assert rows_of_spark(pipe.read_staged(store, "SVI")) == first
     assert rows_of_spark(pipe.read_staged(store, "PLACES")) == rows_of_spark(t.places_tract)
 

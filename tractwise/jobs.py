@@ -93,14 +93,18 @@ class _Load:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = _t(spark, tables_dir)
-        self._memo: dict[str, DataFrame] = {}
+        self.store = _store(spark, "load")
 
-    def _get(self, name, build):
+    def _get(self, name, build, refused=None):
         # Each loaded table feeds several later steps; writing it once keeps those from re-reading
-        # and re-joining the extracts.
-        if name not in self._memo:
-            self._memo[name] = stored(build(), name)
-        return self._memo[name]
+        # and re-joining the extracts.  Refused rows are committed with it.
+        if not self.store.committed_batches(name):
+            frames = {name: build()}
+            if refused:
+                rejected, table, id_col = refused
+                frames["quarantine"] = pipe.rejections(rejected, table, id_col)
+            self.store.write_batch(frames, partition_by=pipe.YEAR_PARTITIONED)
+        return pipe.read_table(self.store, name)
 
     @property
     def zip_code(self):
@@ -109,7 +113,8 @@ class _Load:
 
     @property
     def member(self):
-        return self._get("member", lambda: wh.load_members(self.t.patient_extract))
+        return self._get("member", lambda: wh.load_members(self.t.patient_extract),
+                         (wh.member_rejections(self.t.patient_extract), "patient_extract", "synthea_id"))
 
     @property
     def member_address(self):
@@ -118,12 +123,14 @@ class _Load:
 
     @property
     def provider(self):
-        return self._get("provider", lambda: wh.load_providers(self.t.provider_extract))
+        return self._get("provider", lambda: wh.load_providers(self.t.provider_extract),
+                         (wh.provider_rejections(self.t.provider_extract), "provider_extract", "synthea_provider_id"))
 
     @property
     def diagnosis_code(self):
         return self._get("diagnosis_code",
-                         lambda: wh.load_diagnosis_codes(self.t.dx_code_extract))
+                         lambda: wh.load_diagnosis_codes(self.t.dx_code_extract),
+                         (wh.code_rejections(self.t.dx_code_extract), "dx_code_extract", "code"))
 
     @property
     def account(self):
@@ -148,7 +155,7 @@ class _Load:
     def claim(self):
         return self._get("claim", lambda: wh.load_claims(
             self.t.claim_extract, self.member, self.contract, self.t.provider_extract,
-            self.provider))
+            self.provider), (wh.claim_rejections(self.t.claim_extract), "claim_extract", "synthea_claim_id"))
 
     @property
     def claim_diagnosis(self):
@@ -432,6 +439,32 @@ def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.tier_summary(county_risk_tiers(spark, tables_dir))
 
 
+def county_claim_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed, allowed and paid claim amounts per county, tier and service year."""
+    w = _Load(spark, tables_dir)
+    homes = wh.member_counties(w.member_address, w.zip_code, w.t.county_geo)
+    return rep.county_claim_costs(w.claim, homes, w.t.county_geo, county_risk_tiers(spark, tables_dir))
+
+
+def condition_claim_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each family of conditions costs per service year."""
+    w = _Load(spark, tables_dir)
+    return rep.condition_claim_costs(w.claim, w.claim_diagnosis, w.diagnosis_code)
+
+
+def county_condition_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each county's members with an open condition, per condition family."""
+    w = _Load(spark, tables_dir)
+    homes = stored(wh.member_counties(w.member_address, w.zip_code, w.t.county_geo), "member-counties")
+    return rep.county_condition_burden(w.chronic_condition, w.diagnosis_code, homes)
+
+
+def county_prevalence_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where disease prevalence rises or falls between the two latest years."""
+    t = _t(spark, tables_dir)
+    return rep.county_prevalence_trends(t.places_tract, t.county_geo)
+
+
 # ---------------------------------------------------------------- quoting
 
 def _quotes(spark: SparkSession, tables_dir: str, as_of=QUOTE_AS_OF):
@@ -544,8 +577,7 @@ def file_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_public_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the three staging tables with the current files; rows and nulled sentinels."""
-    return pipe.restage_sources(_store(spark, "staging"), _t(spark, tables_dir),
-                                list(SOURCE_TABLES))
+    return pipe.restage_sources(_store(spark, "staging"), source_paths(tables_dir))
 
 
 def refresh_county_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -613,9 +645,7 @@ def check_orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chk.check_orphan_references(_extracts(spark, tables_dir))
 
 
-def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract rows the warehouse load refuses, counted per source table and first failed rule."""
-    t = _t(spark, tables_dir)
+def _refused(t: Tables) -> DataFrame:
     parts = [
         pipe.rejections(wh.member_rejections(t.patient_extract), "patient_extract", "synthea_id"),
         pipe.rejections(wh.provider_rejections(t.provider_extract), "provider_extract",
@@ -626,5 +656,16 @@ def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("source_table", "reason").agg(
+    return out
+
+
+def warehouse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows the warehouse load refuses, counted per source table and first failed rule."""
+    return _refused(_t(spark, tables_dir)).groupBy("source_table", "reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records"))
+
+
+def quarantine_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extract row the warehouse load refuses, whole and with its first failed rule."""
+    return _refused(_t(spark, tables_dir)).select(
+        F.col("source_table").alias("table_name"), "record_id", "column_name", F.col("reason").alias("rule"), "record")

@@ -46,6 +46,13 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def with_first_violation(df: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Each row with the first rule it breaks as ``reason`` and that rule's column as
+    ``reason_column`` (both NULL for a valid row)."""
+    return df.select("*", first_failure([(rule, cond) for _, rule, cond in rules]).alias("reason"),
+                     first_failure([(col, cond) for col, _, cond in rules]).alias("reason_column"))
+
+
 def check_unique(df: DataFrame, table_name: str, key: Column, parts: list[Column]) -> DataFrame:
     """Keys that occur in more than one row; a key with any NULL part never collides."""
     present = None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.numeric import null_sentinel, round_half_even
@@ -27,15 +27,15 @@ def clean_svi_values(svi: DataFrame) -> DataFrame:
     return cleaned
 
 
-def suppressed_value_count(svi: DataFrame) -> DataFrame:
-    """Values nulled by :func:`clean_svi_values`, counted over every staged row."""
+def suppressed_value_count() -> Column:
+    """Values nulled by :func:`clean_svi_values`, as an aggregate over the delivered rows."""
     hits = [F.when(F.col("rpl_themes") == F.lit(SUPPRESSED_SENTINEL), 1).otherwise(0)]
     hits += [F.when(F.isnan(c) | (F.col(c) == F.lit(SUPPRESSED_SENTINEL)), 1).otherwise(0)
              for c in ALL_PREDICTORS]
     total = hits[0]
     for h in hits[1:]:
         total = total + h
-    return svi.agg(F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("suppressed_values"))
+    return F.coalesce(F.sum(total), F.lit(0)).cast("bigint")
 
 
 def pivot_tract_measures(places: DataFrame, measures: list[str] = PLACES_MEASURES) -> DataFrame:

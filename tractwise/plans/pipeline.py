@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise import schemas as S
@@ -26,13 +26,14 @@ from tractwise.sources.catalog import resolve_source, sources_frame
 from tractwise.sources.fingerprints import (FINGERPRINT_SCHEMA, detect_changes, file_fingerprint,
                                             source_fingerprints, upsert_fingerprints)
 from tractwise.sources.store import TableStore
-from tractwise.sources.tables import Tables
+from tractwise.sources.tables import Tables, scan_delivery
 
 LOAD_ORDER = ["zip_code", "member", "member_address", "provider", "diagnosis_code", "product",
               "product_plan", "product_rider", "account", "account_member", "contract",
               "contract_party", "claim", "claim_diagnosis", "chronic_condition"]
 YEAR_PARTITIONED = {"claim": ["service_year"], "claim_diagnosis": ["service_year"]}
-QUARANTINE_SCHEMA = S._schema("source_table string, record_id string, reason string")
+QUARANTINE_SCHEMA = S._schema("source_table string, record_id string, column_name string, "
+                              "reason string, record string")
 
 
 def read_table(store: TableStore, table: str) -> DataFrame:
@@ -44,10 +45,13 @@ def _existing(store: TableStore, table: str) -> DataFrame | None:
 
 
 def rejections(df: DataFrame, table: str, id_col: str) -> DataFrame:
-    """Rows with a rejection reason, as (source table, record id, reason)."""
+    """Rows with a rejection reason: their id, the column and rule that failed, and the whole row as
+    JSON (NULLs written out), so that it can be repaired and delivered again."""
+    row = F.struct(*[c for c in df.columns if c not in ("reason", "reason_column")])
     return df.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("source_table"), F.col(id_col).cast("string").alias("record_id"),
-        "reason")
+        F.col("reason_column").alias("column_name"), "reason",
+        F.to_json(row, {"ignoreNullFields": "false"}).alias("record"))
 
 
 def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
@@ -68,10 +72,10 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
         return _existing(store, name)
 
     def refused(df, table, id_col):
-        # Quarantine is keyed by (source table, record, reason), so a rerun adds nothing.
+        # Quarantine holds each refused row once, so a rerun adds nothing.
         found = store.read_or_none("quarantine", QUARANTINE_SCHEMA)
         return insert_if_absent(found, rejections(df, table, id_col).distinct(),
-                                ["source_table", "record_id", "reason"])
+                                ["source_table", "record"])
 
     def catalog():
         existing = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
@@ -229,21 +233,20 @@ STAGING_TABLES = {"SVI": "staging_svi_tract", "PLACES": "staging_places_tract",
                   "AQI": "staging_aqi_county"}
 
 
-def restage_sources(store: TableStore, t: Tables, keys: list[str]) -> DataFrame:
-    """Replace the staging tables of ``keys`` with the current file rows; report row counts
-    and suppressed values.  Each staging table is replaced atomically (readers see the old or
+def restage_sources(store: TableStore, source_paths: dict[str, str]) -> DataFrame:
+    """Replace the staging tables of the given sources with the rows of their files (CSV or Parquet);
+    report row counts and suppressed values, both counted while writing.  Each staging table is replaced atomically (readers see the old or
     the new copy); the sources are independent, so they are restaged concurrently."""
-    spark = t.spark
+    spark, keys = store.spark, list(source_paths)
     batch_ids = {key: store.next_batch_id() for key in keys}
 
     def one(key):
-        raw = getattr(t, S.SOURCE_TABLES[key])
-        staged = stage_svi(raw) if key == "SVI" else raw
-        store.write(STAGING_TABLES[key], staged, batch_ids[key])
-        suppressed = (feat.suppressed_value_count(raw).first()[0] if key == "SVI"
-                      else 0)
-        rows = raw.agg(F.count(F.lit(1))).first()[0]
-        return key, int(rows), int(suppressed)
+        seen = Observation()
+        suppressed = feat.suppressed_value_count() if key == "SVI" else F.max(F.lit(0))
+        raw = scan_delivery(spark, source_paths[key], S.SOURCE_TABLES[key]).observe(
+            seen, F.count(F.lit(1)).alias("rows"), suppressed.alias("suppressed"))
+        store.write(STAGING_TABLES[key], stage_svi(raw) if key == "SVI" else raw, batch_ids[key])
+        return key, int(seen.get["rows"]), int(seen.get["suppressed"] or 0)
 
     rows = mdl.run_concurrently(one, keys)
     for key in keys:
@@ -278,35 +281,32 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
     restage = changed if (changed or not force) else present
     staged_counts = {}
     if restage:
-        staged = restage_sources(store, t, restage).collect()
+        staged = restage_sources(store, {k: source_paths[k] for k in restage}).collect()
         staged_counts = {r["source_key"]: r["rows_staged"] for r in staged}
         ids = {r["source_key"]: r["source_id"] for r in status}
         svi, places, aqi = (read_staged(store, k) for k in ("SVI", "PLACES", "AQI"))
-        batch = {name: store.next_batch_id() for name in ("indicators", "profile", "tiers")}
+        batch = store.next_batch_id()
 
         def indicators_and_profile():
             indicators = ind.rebuild_indicators(svi, places, aqi, t.county_geo, ids)
             laid_out = cluster_by_county(indicators)
-            store.write("geo_health_indicator", laid_out, batch["indicators"])
-            stored = store.read_batch("geo_health_indicator", S.INDICATOR_SCHEMA,
-                                        batch["indicators"])
-            store.write("county_risk_profile", ind.county_risk_profile(t.county_geo, stored),
-                        batch["profile"])
+            store.write("geo_health_indicator", laid_out, batch)
+            written = store.read_batch("geo_health_indicator", S.INDICATOR_SCHEMA, batch)
+            store.write("county_risk_profile", ind.county_risk_profile(t.county_geo, written), batch)
+            store.write("indicator_source_rows", ind.indicator_counts(written), batch)
 
         # Tiers need both tract files; until both have arrived the earlier tiers stay.
         both = all(store.committed_batches(STAGING_TABLES[k]) for k in ("SVI", "PLACES"))
 
         def tiers():
             means = stored(feat.county_means(feat.tract_features(svi, places)), "county-means")
-            store.write("county_risk_tier", mdl.county_risk_tiers(means, t.county_geo),
-                        batch["tiers"])
+            store.write("county_risk_tier", mdl.county_risk_tiers(means, t.county_geo), batch)
 
         # The indicator/profile branch and the tier branch are independent Spark jobs.
         mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, *[tiers] * both])
-        store.commit(batch["indicators"], {"geo_health_indicator": "replace"})
-        store.commit(batch["profile"], {"county_risk_profile": "replace"})
-        if both:
-            store.commit(batch["tiers"], {"county_risk_tier": "replace"})
+        # Readers get the new indicators, profile and tiers together.
+        published = ["geo_health_indicator", "county_risk_profile", "indicator_source_rows", *["county_risk_tier"] * both]
+        store.commit(batch, dict.fromkeys(published, "replace"))
         seen = current.join(resolved, "source_key").where(F.col("source_id").isNotNull())
         merged = upsert_fingerprints(prior, seen, now)
         store.write_batch({"source_fingerprint": merged}, "replace")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tractwise import schemas as S
 from tractwise.operators.dedupe import first_per_key, insert_if_absent, least_row, sort_key
 from tractwise.operators.keys import assign_surrogate_keys, next_id
-from tractwise.operators.quality import first_failure
+from tractwise.operators.quality import required, too_long, unknown_label, with_first_violation
 
 PATIENT_COLUMNS = [f.name for f in S.EXTRACT_SCHEMAS["patient_extract"].fields]
 CLAIM_COLUMNS = [f.name for f in S.EXTRACT_SCHEMAS["claim_extract"].fields]
@@ -73,15 +73,11 @@ def load_zip_codes(patients: DataFrame, county: DataFrame, existing: DataFrame |
 # ---------------------------------------------------------------- members
 
 def member_rejections(patients: DataFrame) -> DataFrame:
-    """Patient rows the member table refuses, with the first failing rule."""
-    reason = first_failure([
-        ("required", F.col("synthea_id").isNull() | F.col("last_name").isNull()
-         | F.col("first_name").isNull() | F.col("dob").isNull()),
-        ("unknown_label", F.col("sex").isNotNull() & ~F.col("sex").isin(S.VALID_SEX_LABELS)),
-        ("too_long", (F.char_length("synthea_id") > 40) | (F.char_length("last_name") > 60)
-         | (F.char_length("first_name") > 60) | (F.char_length("middle_initial") > 1)),
-    ])
-    return patients.withColumn("reason", reason)
+    """Patient rows with the first rule of the member table that each one breaks."""
+    return with_first_violation(patients, [
+        required("synthea_id"), required("last_name"), required("first_name"), required("dob"),
+        too_long("synthea_id", 40), too_long("last_name", 60), too_long("first_name", 60),
+        too_long("middle_initial", 1), unknown_label("sex", S.VALID_SEX_LABELS)])
 
 
 def dedupe_patient_extract(patients: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def dedupe_patient_extract(patients: DataFrame) -> DataFrame:
 def load_members(patients: DataFrame, existing: DataFrame | None = None,
                  created_at: dt.datetime | None = None) -> DataFrame:
     """One member per valid patient id; member ids follow the binary order of the id."""
-    valid = member_rejections(patients).where(F.col("reason").isNull()).drop("reason")
+    valid = member_rejections(patients).where(F.col("reason").isNull()).drop("reason", "reason_column")
     best = dedupe_patient_extract(valid)
     cand = best.select(
         F.col("synthea_id").alias("legacy_customer_id"),
@@ -131,11 +127,9 @@ def member_counties(addresses: DataFrame, zips: DataFrame, county: DataFrame) ->
 # ---------------------------------------------------------------- providers and codes
 
 def provider_rejections(providers: DataFrame) -> DataFrame:
-    reason = first_failure([
-        ("required", F.col("npi").isNull() | F.col("provider_name").isNull()),
-        ("too_long", (F.char_length("npi") > 10) | (F.char_length("provider_name") > 160)),
-    ])
-    return providers.withColumn("reason", reason)
+    """Provider rows with the first rule that each one breaks."""
+    return with_first_violation(providers, [
+        required("npi"), required("provider_name"), too_long("npi", 10), too_long("provider_name", 160)])
 
 
 def load_providers(providers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -147,11 +141,9 @@ def load_providers(providers: DataFrame, existing: DataFrame | None = None) -> D
 
 
 def code_rejections(codes: DataFrame) -> DataFrame:
-    reason = first_failure([
-        ("required", F.col("code").isNull() | F.col("is_chronic").isNull()),
-        ("too_long", F.char_length("code") > 20),
-    ])
-    return codes.withColumn("reason", reason)
+    """Diagnosis codes with the first rule that each one breaks."""
+    return with_first_violation(codes, [
+        required("code"), required("is_chronic"), too_long("code", 20)])
 
 
 def load_diagnosis_codes(codes: DataFrame, existing: DataFrame | None = None,
@@ -269,12 +261,10 @@ def claim_number(col: str = "synthea_claim_id") -> Column:
 
 
 def claim_rejections(claims: DataFrame) -> DataFrame:
-    reason = first_failure([
-        ("required", F.col("synthea_claim_id").isNull() | F.col("service_year").isNull()
-         | F.col("claim_date").isNull() | F.col("status").isNull()),
-        ("too_long", F.char_length("synthea_claim_id") > 40),
-    ])
-    return claims.withColumn("reason", reason)
+    """Claim rows with the first rule that each one breaks."""
+    return with_first_violation(claims, [
+        required("synthea_claim_id"), required("service_year"), required("claim_date"), required("status"),
+        too_long("synthea_claim_id", 40)])
 
 
 def contracted_members(members: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -49,6 +49,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema, text_columns=()) -> D
     return raw.select(*cols)
 
 
+def scan_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A delivered file of table ``name``, as a headed CSV (``*.csv``) or as Parquet."""
+    schema = EXTRACT_SCHEMAS[name]
+    if path.lower().endswith(".csv"):
+        return read_typed_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class Tables:
     """Lazy access to the raw tables of one folder (``<dir>/<name>.parquet``)."""
 

@@ -57,9 +57,8 @@ def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
         if store.has_tag(tag):
             return
         classified = wh.classify_claims(batch, members, contracts).cache()
-        quarantine = classified.where(F.col("fate") == "invalid").select(
-            F.lit("claim_extract").alias("source_table"),
-            F.col("synthea_claim_id").alias("record_id"), "reason")
+        quarantine = pipe.rejections(classified.select(*batch.columns, "reason", "reason_column"),
+                                     "claim_extract", "synthea_claim_id")
         winners = wh.claim_winners(classified.where(F.col("fate") == "eligible"))
         candidates = winners.join(links, "synthea_provider_id", "left").select(
             *[f.name for f in CANDIDATE_SCHEMA.fields])
