@@ -179,6 +179,15 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert re.search(r"Mrs\. (\w+)", found[4]["text"])[1] in women and re.search(r"Mr\. (\w+)", found[4]["text"])[1] in men
 
 
+def test_surrogates_suffice_for_many_names(spark):
+    # names are made up for the test
+    names = spark.range(34_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("Mr. Q"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    found = privacy.replace_personal_data(names, "key")
+    assert found.select("text").distinct().count() == 34_000
+    assert found.join(names, "text").count() == 0
+
+
 def test_licence_notices_are_named_and_other_uses_ignored(spark):
     texts = [None, "", "Intro.\nReleased under the MIT License.\nMore.", "Licensed under CC BY-NC 4.0.",
              "You need a driving license for this car."] + [prose(k, 30) for k in range(20)]

@@ -66,8 +66,9 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (number % len(values)) + 1)
 
 
-def _surrogate(kind: Column, identity: Column, digest: Column) -> Column:
-    """A replacement for an identity, drawn from its keyed digest (64 hexadecimal digits)."""
+def _surrogate(kind: Column, identity: Column, digest: Column, attempt: int) -> Column:
+    """A replacement for an identity, drawn from its keyed digest (64 hexadecimal digits).  Names
+    get one more part with every attempt, so there are enough of them for any number of entities."""
     byte = [F.conv(F.substring(digest, k, 2), 16, 10).cast("int") for k in (1, 3, 5, 7)]
     address = F.concat_ws(".", (byte[0] % 223 + 1).cast("string"), *[b.cast("string") for b in byte[1:]])
     # one digit from every three hexadecimal ones, as many as needed
@@ -76,14 +77,15 @@ def _surrogate(kind: Column, identity: Column, digest: Column) -> Column:
     local, domain = F.substring_index(identity, "@", 1), F.substring_index(identity, "@", -1)
     number = F.regexp_extract(local, r"(\d*)$", 1)
     parts = FAMILY_PARTS["latin"]
-    email = F.concat(_pick(parts, digest, 9), _pick(parts, digest, 13), _pick(parts, digest, 17), F.lit("."),
+    email = F.concat(_pick(parts, digest, 9), _pick(parts, digest, 13), _pick(parts, digest, 17),
+                     *[_pick(parts, digest, at) for at in range(41, 65, 4)[:attempt]], F.lit("."),
                      F.substring(F.conv(F.substring(digest, 21, 10), 16, 10), F.lit(1), F.greatest(F.length(number), F.lit(3))),
                      F.lit("@"), _pick(parts, digest, 33), _pick(parts, digest, 37), F.lit(".example."),
                      F.substring_index(domain, ".", -1))
     person = F.lit(None).cast("string")
     for (gender, script), titles in TITLES.items():
         own = F.array_join(F.array(_pick(FIRST_NAMES[gender, script], digest, 1), F.initcap(F.concat(
-            *[_pick(FAMILY_PARTS[script], digest, at) for at in (5, 9, 13)]))), " ")
+            *[_pick(FAMILY_PARTS[script], digest, at) for at in range(5, 65, 4)[:3 + attempt]]))), " ")
         for title in titles:
             person = F.when(identity.startswith(title + " "), F.concat(F.lit(title + " "), own)).otherwise(person)
     return (F.when(kind == "email", email).when(kind == "address", address)
@@ -101,7 +103,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), "kind", "identity"), 256)
         proposed = pending.withColumn("digest", digest).select(
-            "kind", "identity", _surrogate(F.col("kind"), F.col("identity"), F.col("digest")).alias("surrogate"))
+            "kind", "identity", _surrogate(F.col("kind"), F.col("identity"), F.col("digest"), attempt).alias("surrogate"))
         order = Window.partitionBy("kind", "surrogate").orderBy("identity")
         taken = known if done is None else known.union(done.select("kind", "surrogate"))
         free = proposed.join(taken.withColumn("taken", F.lit(True)).distinct(), ["kind", "surrogate"], "left")
