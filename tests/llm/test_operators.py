@@ -147,6 +147,17 @@ def test_neighbours_find_nearly_all_and_skip_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(few, F.col("vec_id") == 0).count() == 2
 
 
+@pytest.mark.parametrize("noise", [0, 1e-3])
+def test_neighbours_of_lone_vectors_among_many_copies(spark, noise):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 12))
+    lone = np.arange(1500) % 50 < 2
+    vectors[~lone] = vectors[rng.integers(0, 40, (~lone).sum())] + noise * rng.normal(size=((~lone).sum(), 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(0, 1500, 50), 5)
+
+
 def test_quality_is_learnt_and_holds_for_unseen_texts(spark):
     texts = [prose(k, 60 + k % 40) if k % 3 else prose(k, 60).replace(" ", "### ") for k in range(300)] + [None, ""]
     labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(200)] + [(None, 1), (1, None)], "doc_id int, quality int")

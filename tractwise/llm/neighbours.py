@@ -4,7 +4,8 @@ Unit vectors are projected on random Gaussian directions and each projection is
 which gives every vector one bucket per table.  A query visits buckets in the order of their
 estimated success: the probability that a neighbour at the expected distance lies there, given
 how far the query is from each border.  It goes on until these add up to the wanted success of a
-table.  Vectors met in any table are ranked by their exact distance.
+table.  Vectors met in any table are ranked by their exact distance.  A query that meets too few is
+compared with all vectors.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.llm.storage import stored
+
 TABLES = 3
 #: Wanted chance, per table, that a neighbour lies in a visited bucket.
 SUCCESS = 0.9
-#: Vectors looked at to learn the usual distance of a neighbour.
+#: Distinct vectors looked at to learn the distance of a neighbour, and the share of them whose
+#: neighbours lie within it.
 SAMPLE = 2_000
+WITHIN = 0.9
 #: Vectors that a bucket should hold, and how many go to one task at most.
 BUCKET_ROWS = 200
 TASK_ROWS = 20_000
@@ -48,7 +53,7 @@ def _hashing(sample: np.ndarray, rows: int, k_neighbours: int, seed: int = 11) -
     rng = np.random.default_rng(seed)
     near = sample[:200] @ sample.T
     near = np.sort(near, axis=1)[:, ::-1][:, min(k_neighbours, sample.shape[0] - 1)]
-    distance = math.sqrt(max(1e-6, 2 - 2 * float(np.median(near))))
+    distance = math.sqrt(max(1e-6, 2 - 2 * float(np.quantile(near, 1 - WITHIN))))
     # few vectors share one bucket, so all of them are compared
     count = max(0, round(math.log(max(1, rows / BUCKET_ROWS), 3)))
     # a neighbour's projections differ by a normal amount with this deviation
@@ -136,6 +141,18 @@ def _nearest_in_bucket(most: int):
     return search
 
 
+def _compared_with_all(queries: DataFrame, base: DataFrame, n_queries: int, n_base: int, most: int) -> DataFrame:
+    """The nearest vectors of each query among all, found block by block."""
+    query_blocks, blocks = (math.ceil(max(1, n) / TASK_ROWS) for n in (n_queries, n_base))
+    own, block = F.pmod(F.xxhash64("entry"), F.lit(query_blocks)), F.pmod(F.xxhash64("entry"), F.lit(blocks))
+    queries = queries.select(own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                             "entry", "vector")
+    base = base.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("own"), block.cast("int").alias("block"),
+                       "entry", "vector")
+    return (queries.groupBy("own", "block").cogroup(base.groupBy("own", "block"))
+            .applyInArrow(_nearest_in_bucket(most), "query bigint, entry bigint, near double"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest found rows of each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score`` (cosine in double precision), nearest first, ties to the smaller ``vec_id``.
@@ -150,15 +167,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5) -> Da
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))
                        & F.exists("vector", lambda x: x != 0))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    size, total = (lengths[0]["n"], lengths[0]["count"]) if lengths else (1, 0)
+    digest = F.xxhash64("vector")
+    lengths = (rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), F.approx_count_distinct(digest).alias("distinct"))
+               .orderBy(F.desc("count"), "n").limit(1).collect())
+    size, total = (lengths[0]["n"], lengths[0]["distinct"]) if lengths else (1, 0)
     rows = rows.filter(F.size("vector") == size)
     order = Window.partitionBy("vector").orderBy("vec_id")
     ids = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
     distinct = ids.groupBy("vector").agg(F.min("vec_id").alias("entry"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
     asked = rows.filter(is_query)
     queries = asked.groupBy("vector").agg(F.min("vec_id").alias("entry"))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()
+    # copies would make neighbours look nearer than the distinct vectors of the index are
+    lowest = rows.select(digest.alias("digest")).distinct().orderBy("digest").limit(SAMPLE).agg(F.max("digest")).first()[0]
+    sample = rows.filter(digest <= F.lit(lowest)).select("vector").distinct().orderBy(digest).toArrow()
     unit = _matrix(sample["vector"].combine_chunks()) if sample.num_rows else np.ones((1, size))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     hashing = _hashing(unit, total, k)
@@ -170,9 +191,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5) -> Da
     probes = probes.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     columns = ["bucket", "part", "entry", "vector"]
     found = (probes.select(columns).groupBy("bucket", "part").cogroup(base.select(columns).groupBy("bucket", "part"))
-             .applyInArrow(_nearest_in_bucket(k + 1), "query bigint, entry bigint, near double").distinct())
-    found = found.withColumn("n", F.rank().over(Window.partitionBy("query").orderBy(F.desc(F.round("near", 9)))))
-    found = found.filter(F.col("n") <= k + 1).select("query", "entry")
+             .applyInArrow(_nearest_in_bucket(k + 1), "query bigint, entry bigint, near double")
+             # the products of one pair can differ in the last digit between buckets
+             .groupBy("query", "entry").agg(F.max("near").alias("near")))
+
+    def nearest(met: DataFrame) -> DataFrame:
+        placed = met.withColumn("n", F.rank().over(Window.partitionBy("query").orderBy(F.desc(F.round("near", 9)))))
+        return placed.filter(F.col("n") <= k + 1).select("query", "entry")
+
+    found = stored(nearest(found), "neighbours")
+    # a query meets itself, so k neighbours are k + 1 rows
+    rows_met = (found.join(distinct.select("entry", F.size("ids").alias("rows")), "entry")
+                .groupBy(F.col("query").alias("entry")).agg(F.sum("rows").alias("rows")))
+    short = stored(queries.join(rows_met, "entry", "left").filter(F.coalesce("rows", F.lit(0)) <= k)
+                   .select("entry", "vector"), "short")
+    n_short = short.count()
+    if n_short:
+        every = _compared_with_all(short, distinct, n_short, total, k + 1)
+        found = found.join(short.select(F.col("entry").alias("query")), "query", "left_anti").union(nearest(every))
 
     def dot(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
