@@ -206,6 +206,31 @@ def test_licence_notices_are_named_and_other_uses_ignored(spark):
     assert found == {(2, "MIT"), (3, "CC-BY-NC")}
 
 
+def test_wrapped_licence_headers_are_named(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    lgpl = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
+    bsd = """Copyright 2020 the authors
+
+Redistribution and use in source and binary
+forms, with or without modification, are
+permitted provided that the following conditions are met:"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla
+// Public License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at the address below."""
+    several = prose(1, 40) + "\nLicensed under CC BY 4.0\nReleased under the MIT\nLicense\n" + prose(2, 40)
+    texts = [gpl, lgpl, bsd, mpl, several, "Ask for\npermission before you\nredistribute it."] + [prose(k, 30) for k in range(20)]
+    found = sorted((r["doc_id"], r["family"]) for r in licences.find_licences(documents(spark, texts)).collect())
+    assert found == [(0, "GPL-3.0"), (1, "LGPL"), (2, "BSD"), (3, "MPL-2.0"), (4, "CC-BY"), (4, "MIT")]
+
+
 @pytest.mark.parametrize("run", [
     lambda d, v: similarity.similar_classes(d), lambda d, v: repeats.remove_repeats(d),
     lambda d, v: pieces.encode(d, f"{TOKENIZERS}/piece_bpe_32k.model"), lambda d, v: privacy.replace_personal_data(d, "k"),
