@@ -190,6 +190,20 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert re.search(r"Mrs\. (\w+)", found[4]["text"])[1] in women and re.search(r"Mr\. (\w+)", found[4]["text"])[1] in men
 
 
+def test_all_mentions_of_a_person_agree_and_national_numbers_are_found(spark):
+    # people and numbers are made up for the test
+    texts = ["Mr. Paul Stone came. Paul Stone sat; Mr. Stone spoke. Then Paul left Stonewall with Mrs. Ann McStone.", "Paul Stone alone",
+             "call (212) 555-0100, 212-555-0100, 030 1234567, 01 23 45 67 89 or 8 (495) 123-45-67 by 05-06-2020 10:30"]
+    found = {r["doc_id"]: r for r in privacy.replace_personal_data(documents(spark, texts), "key").collect()}
+    given, family = re.match(r"Mr\. (\S+) (\w+) came", found[0]["text"]).groups()
+    assert (given, family) != ("Paul", "Stone")
+    assert re.fullmatch(rf"Mr\. {given} {family} came\. {given} {family} sat; Mr\. {family} spoke\. Then {given} left Stonewall"
+                        r" with Mrs\. \w+ (?!McStone)\w+\.", found[0]["text"])
+    assert found[1]["text"] == texts[1] and found[2]["n_replaced"] == 5
+    assert re.sub(r"\d", "0", found[2]["text"]) == re.sub(r"\d", "0", texts[2]) and found[2]["text"].endswith(" by 05-06-2020 10:30")
+    assert not any(number in found[2]["text"] for number in ("555-0100", "030 1234567", "01 23 45 67 89", "123-45-67"))
+
+
 def test_surrogates_suffice_for_many_names(spark):
     # names are made up for the test
     names = spark.range(34_000).select(F.col("id").alias("doc_id"), F.concat(

@@ -3,7 +3,8 @@
 Entities are found by pattern.  Each distinct one gets a surrogate derived from a secret key, so
 the same entity reads alike in every document.  Surrogates keep the kind and the format: digits
 stay digits in the same places, addresses keep their shape, a person keeps title, gender and
-script.  Proposals that collide with another entity's surrogate, or with an entity of the corpus,
+script.  A person named with a title is also found by full, family or given name elsewhere in the
+text, and given and family name have surrogates of their own, so all mentions agree.  Proposals that collide with another entity's surrogate, or with an entity of the corpus,
 are drawn again until all are distinct.
 """
 
@@ -37,6 +38,11 @@ FAMILY_PARTS = {
 _LOCAL = r"""[^\s@<>()\[\]"',;:|]"""
 _EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)"
+#: National formats with nine digits or more, or any such number after a word for telephone.
+_NATIONAL = (r"(?<![\p{L}\d._/+-])(?=(?:\D{0,2}\d){9})(?:\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+             r"|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}|0\d(?: \d\d){4}|0\d(?:\.\d\d){4}|0\d(?:-\d\d){4}|0\d{9,10}"
+             r"|8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]?\d\d[ -]?\d\d|[6-9]\d\d(?: \d\d){3}|[6-9]\d\d-\d{3}-\d{3}"
+             r"|(?<=(?i:tel|phone|mobile|móvil|fax|тел)[\p{L}.:]{0,9} {0,2})\(?\d(?:[ ()./-]{0,2}\d){8,13})(?![.-]?\d)")
 _CARD = r"(?<![\d.])\d{4}([ -]?)\d{4}(?:[ -]?\d{4}){2}(?!\d)"
 _ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 
@@ -46,13 +52,33 @@ def _titles() -> str:
     return "|".join(t.replace(".", r"\.") for t in every)
 
 
-_PERSON = rf"(?<!\p{{L}})(?:{_titles()}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((_EMAIL, _PHONE, _CARD.replace("([ -]?)", "[ -]?"), _ADDRESS, _PERSON))
+_NAME = r"(?:\p{Lu}\p{Ll}++|\p{Lu}['’](?=\p{Lu}))(?:['’-]?\p{Lu}\p{Ll}++)*+"
+_TITLE = rf"^(?:{_titles()}) "
+_PERSON = rf"(?<!\p{{L}})(?:{_titles()}) {_NAME}(?: {_NAME})?"
+ENTITY = "|".join((_EMAIL, _PHONE, _CARD.replace("([ -]?)", "[ -]?"), _ADDRESS, _NATIONAL, _PERSON))
 
 
 def _kind(entity: Column) -> Column:
-    return (F.when(entity.contains("@"), "email").when(entity.rlike(r"^\+"), "phone")
-            .when(entity.rlike(r"^\d+\."), "address").when(entity.rlike(r"^\d"), "card").otherwise("person"))
+    return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^{_ADDRESS}$"), "address")
+            .when(entity.rlike(rf"^{_CARD}$"), "card").when(entity.rlike(r"^[+(\d]"), "phone").otherwise("person"))
+
+
+def _names(person: Column) -> Column:
+    """Every way to write the name of a titled person, as ``entity``, with ``kind`` and ``identity``
+    of the part it stands for; where persons of a text share one, the smallest ``place`` counts."""
+    name = F.regexp_replace(person, _TITLE, "")
+    given, family, full = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1), name.contains(" ")
+    women = [t for (gender, _), titles in TITLES.items() if gender == "f" for t in titles]
+    gender = F.when(F.substring_index(person, " ", 1).isin(women), "f").otherwise("m")
+    script = F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+
+    def part(place, entity, kind, *identity):
+        return F.struct(place.alias("place"), entity.alias("entity"), F.lit(kind).alias("kind"),
+                        F.concat_ws("|", *identity).alias("identity"))
+
+    last = part(F.when(full, 0).otherwise(2), family, "family", script, family)
+    first = [part(F.lit(place), entity, "given", F.concat_ws(" ", gender, script), family, given) for place, entity in ((0, name), (1, given))]
+    return F.when(full, F.array(last, *first)).otherwise(F.array(last))
 
 
 def _identity(kind: Column, entity: Column) -> Column:
@@ -66,6 +92,10 @@ def _pick(values: list[str], digest: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (number % len(values)) + 1)
 
 
+def _family(script: str, digest: Column, attempt: int) -> Column:
+    return F.initcap(F.concat(*[_pick(FAMILY_PARTS[script], digest, at) for at in range(5, 65, 4)[:3 + attempt]]))
+
+
 def _surrogate(kind: Column, identity: Column, digest: Column, attempt: int) -> Column:
     """A replacement for an identity, drawn from its keyed digest (64 hexadecimal digits).  Names
     get one more part with every attempt, so there are enough of them for any number of entities."""
@@ -82,12 +112,13 @@ def _surrogate(kind: Column, identity: Column, digest: Column, attempt: int) ->
                      F.substring(F.conv(F.substring(digest, 21, 10), 16, 10), F.lit(1), F.greatest(F.length(number), F.lit(3))),
                      F.lit("@"), _pick(parts, digest, 33), _pick(parts, digest, 37), F.lit(".example."),
                      F.substring_index(domain, ".", -1))
-    person = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        own = F.array_join(F.array(_pick(FIRST_NAMES[gender, script], digest, 1), F.initcap(F.concat(
-            *[_pick(FAMILY_PARTS[script], digest, at) for at in range(5, 65, 4)[:3 + attempt]]))), " ")
-        for title in titles:
-            person = F.when(identity.startswith(title + " "), F.concat(F.lit(title + " "), own)).otherwise(person)
+    family = F.when(identity.startswith("cyrillic|"), _family("cyrillic", digest, attempt)).otherwise(_family("latin", digest, attempt))
+    given = F.lit(None).cast("string")
+    for (gender, script), names in FIRST_NAMES.items():
+        own = F.array_join(F.array(*[_pick(names, digest, at) for at in range(1, 65, 4)[:1 + attempt]]), "-")
+        given = F.when(identity.startswith(f"{gender} {script}|"), own).otherwise(given)
+    # what stands before the name keeps given names distinct within a family only
+    person = F.concat(F.regexp_extract(identity, r"^.*\|", 0), F.when(kind == "family", family).otherwise(given))
     return (F.when(kind == "email", email).when(kind == "address", address)
             .when(kind == "phone", F.concat(F.substring(identity, 1, 1), F.substring(digits, F.lit(2), F.length(digits))))
             .when(kind == "card", digits).otherwise(person))
@@ -130,7 +161,8 @@ def _formatted(entity: Column, surrogate: Column) -> Column:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """All columns of ``documents``, with surrogates in ``text``, and ``n_replaced``.
 
-    Found are e-mail and network addresses, phone and card numbers, and names after a title.
+    Found are e-mail and network addresses, phone and card numbers, and persons
+    that the text names with a title at least once.
     ``doc_id`` and ``text`` are needed.  A null text stays null with nothing replaced; equal
     entities in repeated rows get equal surrogates; an empty table stays empty; a column named
     ``n_replaced`` is replaced."""
@@ -139,16 +171,39 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     some = F.coalesce(F.size("__found") > 0, F.lit(False))
     clean = rows.filter(~some).drop("__found").withColumn("n_replaced", F.lit(0))
     # only texts with entities move: their rows are numbered, their entities looked up
-    hit = stored(rows.filter(some).withColumn("__row", F.monotonically_increasing_id()), "personal")
-    kind = _kind(F.col("entity"))
-    found = (hit.select("__row", F.explode(F.array_distinct("__found")).alias("entity"))
-             .select("__row", "entity", kind.alias("kind")).withColumn("identity", _identity(F.col("kind"), F.col("entity"))))
-    table = surrogates(found.select("kind", "identity"), key)
+    hit = rows.filter(some).withColumn("__row", F.monotonically_increasing_id()).withColumn(
+        "__people", F.array_distinct(F.filter("__found", lambda e: e.rlike(_TITLE))))
+    names = F.transform("__people", lambda e: F.regexp_replace(e, _TITLE, ""))
+    # in this order a longer name comes before its beginning
+    names = F.sort_array(F.array_distinct(F.concat(names, F.flatten(F.transform(names, lambda n: F.split(n, " "))))), asc=False)
+    pattern = F.when(F.size("__people") > 0, F.concat(
+        F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
+    hit = hit.withColumn("__pattern", pattern).withColumn("__found", F.when(
+        F.size("__people") > 0, F.regexp_extract_all(text, F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
+    hit = stored(hit, "personal")
+    entity = F.col("entity")
+    others = (hit.select("__row", F.explode(F.array_distinct("__found")).alias("entity"))
+              .select("__row", F.lit(0).alias("place"), "entity", _kind(entity).alias("kind")).filter("kind <> 'person'")
+              .withColumn("identity", _identity(F.col("kind"), entity)))
+    people = (hit.select("__row", F.explode("__people").alias("person")).select("__row", F.inline(_names(F.col("person"))))
+              .groupBy("__row", "entity").agg(F.min(F.struct("place", "kind", "identity")).alias("best"))
+              .select("__row", "best.place", "entity", "best.kind", "best.identity"))
+    found = others.union(people)
+    table = surrogates(found.select("kind", "identity"), key).withColumn("surrogate", F.when(
+        F.col("kind").isin("family", "given"), F.substring_index("surrogate", "|", -1)).otherwise(F.col("surrogate")))
     spelled = (found.join(table, ["kind", "identity"])
-               .select("__row", "entity", _formatted(F.col("entity"), F.col("surrogate")).alias("surrogate"))
+               .select("__row", "entity", _formatted(entity, F.col("surrogate")).alias("surrogate"))
                .groupBy("__row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__names")))
-    pieces = F.split(F.col("text").cast("string"), ENTITY, -1)
-    put = F.concat(F.transform("__found", lambda e: F.col("__names")[e]), F.array(F.lit("")))
+
+    def replacement(e: Column) -> Column:
+        name = F.regexp_replace(e, _TITLE, "")
+        known = F.col("__names")
+        own = F.when(name.contains(" "), F.concat_ws(" ", known[name], known[F.substring_index(name, " ", -1)])).otherwise(known[name])
+        person = e.rlike(_TITLE) | e.rlike(rf"^{_NAME} {_NAME}$")
+        return F.when(person, F.concat(F.regexp_extract(e, _TITLE, 0), own)).otherwise(known[e])
+
+    pieces = F.split(text, F.col("__pattern"), -1)
+    put = F.concat(F.transform("__found", replacement), F.array(F.lit("")))
     new = F.array_join(F.flatten(F.zip_with(pieces, put, lambda p, s: F.array(p, s))), "")
     replaced = (hit.join(spelled, "__row").withColumn("text", new).withColumn("n_replaced", F.size("__found"))
                 .select(clean.columns))
