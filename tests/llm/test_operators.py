@@ -175,6 +175,13 @@ def test_secrets_are_masked_and_plain_long_words_stay(spark):
     assert found == {0: None, 1: "", 2: 'set token = "[secret]" now', 3: texts[3], 4: texts[4]}
 
 
+def test_short_assigned_secrets_are_masked(spark):
+    # passwords below are made up for the test
+    texts = ['password="k3Xw9TzQ41" and é pwd: R7!x@q2Lm#', "password = username", "the key: value pairs", "token = get_token()"]
+    found = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents(spark, texts), secrets.fit(spark)).collect()}
+    assert found == {0: 'password="[secret]" and é pwd: [secret]', 1: texts[1], 2: texts[2], 3: texts[3]}
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark):
     # people, numbers and addresses below are made up for the test
     texts = [None, "", "mail eva.12@mail.example.com or +1 (212) 555-0100", "again eva.12@mail.example.com, card 4111 1111 1111 1111",

@@ -1,6 +1,7 @@
 """Find secrets such as access tokens and keys, with a random forest that drops false findings.
 
-Any long run of key characters is a candidate.  The forest judges it by its length, the changes
+Any long run of key characters is a candidate, and so is any shorter value assigned to a word such
+as password, token or key.  The forest judges it by its length, the changes
 between kinds of characters, the share of it that dictionary words cover, path signs, and the
 words beside it.  It is trained on labelled findings.
 """
@@ -28,6 +29,9 @@ from tractwise.llm.words import words_of
 LEAST_LENGTH = 20
 _CONTEXT = 48
 _RUN = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
+#: A value of any characters but spaces, assigned to a word for secrets.
+_ASSIGNED = (r"""(?i)(?:passw(?:or)?d|passwd|pwd|passphrase|token|secret|credential|key)s?["']?\s{0,3}(?:=>|:=|[:=])\s{0,3}"""
+             r"""(?:"([^"\s]{4,})"|'([^'\s]{4,})'|([^\s"']{4,}))""")
 MASK = "[secret]"
 
 #: Common parts of names and paths; a random key holds hardly any.
@@ -97,6 +101,25 @@ def labelled_findings(count: int = 1500, seed: int = 3) -> list[tuple[int, str,
             candidate, before = rng.choice(false)()
             before = filler + before
         rows.append((i % 2, candidate, before, '"' if before.endswith('"') else "'" if before.endswith("'") else " "))
+    return rows + _short_findings(count // 2, seed)
+
+
+def _short_findings(count: int, seed: int) -> list[tuple[int, str, str, str]]:
+    """Labelled short values beside a word for secrets; all are invented."""
+    rng = random.Random(seed + 1)
+    letters = string.ascii_letters + string.digits
+    word = lambda: rng.choice(DICTIONARY)
+    secret = [lambda: "".join(rng.choices(letters, k=rng.randint(8, 19))), lambda: "".join(rng.choices(letters + "!#$%&*+?@^~", k=rng.randint(7, 24))),
+              lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice((8, 12, 16)))),
+              lambda: word().capitalize() + str(rng.randint(10, 9999)) + rng.choice("!#$%&*?@")]
+    other = [word, lambda: word() + "_" + word(), lambda: word() + "." + word(), lambda: word() + "-" + word(), lambda: word().capitalize(),
+             lambda: f"get_{word()}()", lambda: "${" + word().upper() + "}", lambda: f"<{word()}>", lambda: rng.choice("*x.-") * rng.randint(4, 16),
+             lambda: rng.choice(("None", "null", "true", "false", "undefined", "string", "required", "changeme")), lambda: str(rng.randint(1000, 99999))]
+    rows = []
+    for i in range(count):
+        name = rng.choice(("password", "passwd", "pwd", "token", "secret", "api_key", "key", "auth_token"))
+        before = word() + " " + name + rng.choice((' = "', "=", ": ", '="', "='", '": "'))
+        rows.append((i % 2, rng.choice(secret if i % 2 else other)(), before, before[-1] if before[-1] in "\"'" else " "))
     return rows
 
 
@@ -115,10 +138,13 @@ def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, l
     run = np.zeros(256, bool)
     run[[ord(c) for c in string.ascii_letters + string.digits + "+/_=-"]] = True
 
+    assigned = re.compile(_ASSIGNED.encode())
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, _, w in words_of(batch.column(1), run):
                 rows: list[list] = [[], [], [], []]
+                spans = set()
                 for i in np.flatnonzero(w.ends - w.starts >= LEAST_LENGTH).tolist():
                     start, end = int(w.starts[i]), int(w.ends[i])
                     text = int(np.searchsorted(w.bounds, start, "right")) - 1
@@ -138,6 +164,21 @@ def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, l
                             rows[1].append(int(np.count_nonzero(w.data[low:start + cut] & 0xC0 != 0x80)))
                             rows[2].append(value)
                             rows[3].append(features(value, before, after))
+                            spans.add((start + cut, start + cut + len(value)))
+                for text, (low, high) in enumerate(zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist())):
+                    body = w.data[low:high].tobytes()
+                    for hit in assigned.finditer(body):
+                        value = hit[hit.lastindex] if hit.lastindex < 3 else hit[3].rstrip(b",;.)]}>")
+                        start = hit.start(hit.lastindex)
+                        end = start + len(value)
+                        if len(value) < 4 or (low + start, low + end) in spans:
+                            continue
+                        found = value.decode("utf-8", "ignore")
+                        before = body[max(0, start - _CONTEXT):start].decode("utf-8", "ignore")
+                        rows[0].append(at + text)
+                        rows[1].append(len(body[:start].decode("utf-8", "ignore")))
+                        rows[2].append(found)
+                        rows[3].append(features(found, before, body[end:end + 8].decode("utf-8", "ignore")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.int32()),
                      pa.array(rows[2], pa.string()), pa.array(rows[3], pa.list_(pa.float64()))],
@@ -154,11 +195,16 @@ def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, l
 def redact_secrets(documents: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``[secret]``; other rows and columns
     stay as they are.  Only texts with a candidate are moved."""
-    some = F.coalesce(F.col("text").rlike(_RUN), F.lit(False))
+    some = F.coalesce(F.col("text").rlike(_RUN) | F.col("text").rlike(_ASSIGNED), F.lit(False))
     hit = stored(documents.filter(some).withColumn("__row", F.monotonically_increasing_id()), "candidates")
     found = (find_secrets(hit.select(F.col("__row").alias("doc_id"), "text"), model, least)
-             .groupBy(F.col("doc_id").alias("__found")).agg(F.sort_array(F.collect_set("secret"), asc=False).alias("__secrets")))
-    text = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), F.col("text"),
-                       lambda t, s: F.replace(t, s, F.lit(MASK)))
+             .groupBy(F.col("doc_id").alias("__found")).agg(F.sort_array(F.collect_set(F.struct(F.length("secret").alias("n"), "secret")), asc=False).alias("__secrets")))
+
+    def masked(t, s):
+        # a short secret can also be a part of other words, which stay
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s["secret"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+        return F.when(s["n"] < LEAST_LENGTH, F.regexp_replace(t, alone, F.lit(MASK))).otherwise(F.replace(t, s["secret"], F.lit(MASK)))
+
+    text = F.aggregate(F.coalesce("__secrets", F.array().cast("array<struct<n:int,secret:string>>")), F.col("text"), masked)
     return (documents.filter(~some)
             .union(hit.join(found, F.col("__row") == F.col("__found"), "left").withColumn("text", text).select(documents.columns)))
