@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractwise.llm import (
     decontamination,
     licences,
+    mixing,
     neighbours,
     pieces,
     privacy,
@@ -19,6 +20,7 @@ from tractwise.llm import (
     similarity,
     token_files,
 )
+from tractwise.operators.keys import assign_surrogate_keys
 from tractwise.session import new_run_folder
 
 
@@ -95,3 +97,15 @@ def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Piece ids of every document and the text decoded from them."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_table(spark, tables_dir, "documents"), model)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a corpus half as large again takes from each document, with its sources weighted
+    3, 1, 2 in turn by name."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    sources = documents.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
+    weights = assign_surrogate_keys(sources, ["unnamed", "source"], "place", start=0).select(
+        "source", F.element_at(F.array(*map(F.lit, (3, 1, 2))), (F.col("place") % 3 + 1).cast("int")).alias("weight"))
+    return mixing.draw_copies(documents, weights, share=1.5, most_copies=2.0).select(
+        "doc_id", F.col("n_words").alias("size"), F.col("source_words").alias("source_size"),
+        F.col("target_words").alias("target"), (F.col("n_words") * F.col("copies")).alias("taken"))
