@@ -133,6 +133,20 @@ class Words:
         """Index of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's ``kept`` words, joined by one space."""
+        chosen = np.flatnonzero(kept)
+        spaced = np.zeros(len(chosen), np.int64)  # a space follows all but a text's last word
+        spaced[:-1] = np.diff(self.owners()[chosen]) == 0
+        data = self.data.copy()
+        data[self.ends[chosen][spaced > 0]] = 0x20
+        edges = np.zeros(len(data) + 2, np.int8)
+        edges[self.starts[chosen]] += 1
+        np.subtract.at(edges, self.ends[chosen] + spaced, 1)
+        stays = np.cumsum(edges[:-1], dtype=np.int8)
+        offsets = np.concatenate(([0], np.cumsum(stays, dtype=np.int64)))[self.bounds]
+        return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[stays[:len(data)] > 0]))
+
     def word(self, i: int) -> str:
         return self.data[self.starts[i]:self.ends[i]].tobytes().decode("utf-8", "replace")
 
@@ -181,7 +195,7 @@ def words_of(column: pa.Array, word_bytes: np.ndarray, lower: bool = False,
         yield at, to, Words(data, offsets[at:to + 1], word_bytes, lower)
 
 
-def list_array(flat: np.ndarray | list, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
+def list_array(flat: np.ndarray | list | pa.Array, counts: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow list column from its values in a row and the length of each list."""
     ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, kind))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat if isinstance(flat, pa.Array) else pa.array(flat, kind))
