@@ -57,7 +57,19 @@ def null_sentinel(x: Column, sentinel: float = SUPPRESSED_SENTINEL) -> Column:
     return F.when(x.isNull() | F.isnan(x) | (x == F.lit(sentinel)), F.lit(None)).otherwise(x)
 
 
-def coerce_double(x: Column) -> Column:
-    """Lenient numeric parse: text that is not a number and NaN become NULL."""
-    d = x.try_cast("double")
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def coerce_number(text: Column, kind: str) -> Column:
+    """Lenient numeric parse to a Spark type: text that is not a plain number, or does not fit, becomes
+    NULL.  A whole number may be written with a fraction of zeros (``12.0``)."""
+    number = F.when(text.rlike(NUMBER), text)
+    if kind in ("double", "float") or kind.startswith("decimal"):
+        return number.try_cast(kind)
+    exact = number.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.cast("decimal(28,0)")).try_cast(kind)
+
+
+def coerce_double(text: Column) -> Column:
+    """:func:`coerce_number` to ``double``."""
+    return coerce_number(text, "double")

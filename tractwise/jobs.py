@@ -73,8 +73,9 @@ def _indicators(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def rebuild_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The long county indicator table built fresh from the three public sources."""
-    return _indicators(spark, _t(spark, tables_dir))
+    """The long county indicator table built fresh from the three public sources, stored with its rows
+    per source and read back."""
+    return pipe.write_clustered(_store(spark, "indicators"), _indicators(spark, _t(spark, tables_dir)))
 
 
 def county_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,6 +371,13 @@ def predict_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.predict_residuals(_diabetes_forest(spark, tables_dir))
 
 
+def fill_prevalence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published diabetes prevalence of every tract, or an estimate of the stored diabetes forest."""
+    t, store = _t(spark, tables_dir), _store(spark, "forest")
+    pipe.publish_forest(store, _diabetes_forest(spark, tables_dir))
+    return mdl.fill_prevalence_gaps(t.svi_tract, t.places_tract, pipe.read_forest(store))
+
+
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved predictors ranked by forest importance."""
     return mdl.feature_importance(_diabetes_forest(spark, tables_dir))
@@ -412,10 +420,10 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def county_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four k-means risk tiers of counties with their mean prevalence."""
+    """Four k-means risk tiers of counties with their mean prevalence, replacing the stored tier table."""
     t = _t(spark, tables_dir)
     means = stored(feat.county_means(_features(t)), "county-means")
-    return mdl.county_risk_tiers(means, t.county_geo)
+    return pipe.publish_tiers(_store(spark, "tiers"), mdl.county_risk_tiers(means, t.county_geo))
 
 
 # ---------------------------------------------------------------- reports
@@ -546,7 +554,7 @@ def write_claims_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_indicators_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the indicator table sorted by county, code and year; read back."""
-    return pipe.write_clustered(_store(spark, "indicators"), rebuild_indicators(spark, tables_dir))
+    return rebuild_indicators(spark, tables_dir)
 
 
 def refresh_county_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,29 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, child_cols: list[Col
     orphans = counted.join(p, names, "left_anti")
     key = F.concat_ws("|", *[F.col(n).cast("string") for n in names])
     return orphans.select(F.lit(relation).alias("relation"), key.alias("child_key"), "rows")
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column: its rows, filled (non-NULL) values and exact number of distinct ones; for text the
+    total length in characters (NULL for other columns), for numbers the least and greatest value (NULL
+    for other columns).
+
+    The table is read once.  Equal values of a column are counted together before anything is exchanged,
+    so neither a common value nor a column lands in one task as a whole."""
+    cells = []
+    for name, kind in df.dtypes:
+        value, is_number = F.col(f"`{name}`"), kind not in ("string", "date", "timestamp", "boolean", "binary")
+        if kind in ("double", "float"):
+            value = F.when(~F.isnan(value), value + F.lit(0.0))  # one zero, and NaN as missing
+        cells.append(F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("kind"), value.cast("string").alias("value"),
+                              (value.cast("double") if is_number else F.lit(None).cast("double")).alias("number")))
+    values = df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.column_name", "c.kind", "c.value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("c.number").alias("number"))
+    filled = F.col("value").isNotNull()
+    length = F.coalesce(F.sum(F.when(filled, F.char_length("value") * F.col("n"))), F.lit(0))
+    return values.groupBy("column_name", "kind").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), length.alias("characters"), F.min("number").alias("least"),
+        F.max("number").alias("greatest")).select(
+        "column_name", "rows", "filled", "distinct_values", F.when(F.col("kind") == "string", F.col("characters")).alias("characters"),
+        "least", "greatest")

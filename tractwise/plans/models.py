@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.numeric import round_half_even
 from tractwise.operators.keys import assign_surrogate_keys
-from tractwise.plans.features import complete_cases, scoring_metrics, standardize, train_test_split
+from tractwise.plans.features import (clean_svi_values, complete_cases, complete_condition, pivot_tract_measures,
+                                      scoring_metrics, standardize, train_test_split)
 from tractwise.schemas import ALL_PREDICTORS, APPROVED_PREDICTORS, EXCLUDED_PREDICTORS, TARGETS
 from tractwise.sources.intermediate import stored
 
@@ -118,6 +119,25 @@ def predict_residuals(h: Holdout) -> DataFrame:
                            (F.col("actual") - F.col("predicted")).alias("residual"))
 
 
+def fill_prevalence_gaps(svi: DataFrame, places: DataFrame, forest, features: list[str] = APPROVED_PREDICTORS,
+                         measure: str = "diabetes") -> DataFrame:
+    """Every tract of ``svi`` once, with its published prevalence or else the forest's estimate.
+
+    A tract without a published value is estimated if all ``features`` are present; ``origin`` is
+    ``published``, ``estimated`` or ``none``.  The forest must have been fitted on ``features`` in this order."""
+    _guard_fair(features, False)
+    published = pivot_tract_measures(places).select("tract_fips", F.col(measure).alias("published"))
+    tracts = stored(clean_svi_values(svi).select("tract_fips", "county_fips", *features)
+                    .join(published, "tract_fips", "left"), "tracts")
+    gap = F.col("published").isNull() & complete_condition(features)
+    # Means over trees can leave the range of the training values by a rounding error.
+    estimated = F.round(F.col("prediction"), 6).alias("estimated")
+    scored = forest.transform(_assemble(tracts.where(gap), features)).select("tract_fips", "county_fips", "published", estimated)
+    rest = tracts.where(~gap).select("tract_fips", "county_fips", "published", F.lit(None).cast("double").alias("estimated"))
+    origin = (F.when(F.col("published").isNotNull(), "published").when(F.col("estimated").isNotNull(), "estimated").otherwise("none"))
+    return scored.unionByName(rest).select("tract_fips", "county_fips", origin.alias("origin"), "published", "estimated")
+
+
 def feature_importance(h: Holdout, top: int = 5) -> DataFrame:
     """Normalized impurity importances per predictor, ranked, with the top ``top`` flagged."""
     spark = h.scored.sparkSession
@@ -191,7 +211,7 @@ def cross_validate_linear(df: DataFrame, features: list[str] = APPROVED_PREDICTO
     cut = extra * (base + 1)
     fold = F.when(F.col("_idx") < cut, F.floor(F.col("_idx") / (base + 1))) \
         .otherwise(F.lit(extra) + F.floor((F.col("_idx") - cut) / F.lit(max(base, 1))))
-    data = numbered.withColumn("fold", (fold + 1).cast("int")).cache()
+    data = stored(numbered.withColumn("fold", (fold + 1).cast("int")), "folds")
     results = []
     for f in range(1, folds + 1):
         train = data.where(F.col("fold") != f)
@@ -203,7 +223,6 @@ def cross_validate_linear(df: DataFrame, features: list[str] = APPROVED_PREDICTO
             F.col(target).alias("actual"), F.col("prediction").alias("predicted"))
         m = scoring_metrics(scored).first()
         results.append((f, int(m["rows"]), float(m["r2"]) if m["r2"] is not None else None))
-    data.unpersist()
     scores = [r for _, _, r in results if r is not None]
     mean = sum(scores) / len(scores) if scores else None
     std = (sum((r - mean) ** 2 for r in scores) / len(scores)) ** 0.5 if scores else None
@@ -218,15 +237,14 @@ def multi_target_eval(df: DataFrame, features: list[str] = APPROVED_PREDICTORS,
                       targets: list[str] = TARGETS,
                       settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One forest per target, each on its own complete cases and seeded split; best R² first."""
-    cached = df.select("tract_fips", *features, *targets).cache()
+    rows_of_all = stored(df.select("tract_fips", *features, *targets), "features")
 
     def one(t):
-        h = forest_holdout(cached, features, t, settings=settings)
+        h = forest_holdout(rows_of_all, features, t, settings=settings)
         m = scoring_metrics(h.scored).first()
         return (t, m["r2"], m["mae"], h.train_rows + h.test_rows)
 
     rows = run_concurrently(one, targets)
-    cached.unpersist()
     spark = df.sparkSession
     out = spark.createDataFrame(rows, "target string, r2 double, mae double, tracts bigint")
     return out.select("target", F.round("r2", 3).alias("r2"), F.round("mae", 2).alias("mae"),
@@ -247,16 +265,15 @@ def fairness_ablation(df: DataFrame, sets: dict[str, list[str]] = FAIRNESS_SETS,
                       target: str = "diabetes",
                       settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Holdout fit of one forest per predictor set (A and B for evaluation only)."""
-    cached = df.select("tract_fips", *ALL_PREDICTORS, target).cache()
+    rows_of_all = stored(df.select("tract_fips", *ALL_PREDICTORS, target), "features")
 
     def one(item):
         name, cols = item
-        h = forest_holdout(cached, cols, target, settings=settings, allow_sensitive=True)
+        h = forest_holdout(rows_of_all, cols, target, settings=settings, allow_sensitive=True)
         m = scoring_metrics(h.scored).first()
         return (name, len(cols), h.train_rows + h.test_rows, m["r2"], m["mae"])
 
     rows = run_concurrently(one, list(sets.items()))
-    cached.unpersist()
     return df.sparkSession.createDataFrame(
         rows, "set_name string, n_features int, tracts bigint, r2 double, mae double")
 
@@ -267,8 +284,8 @@ def kmeans_best(points: DataFrame, features: list[str], k: int, restarts: int =
                 seed: int = 42, max_iter: int = 300):
     """k-means restarted with seeds ``seed .. seed+restarts-1``; the lowest inertia wins."""
     # Points are county means: one row per county, bounded by the county dimension, so one
-    # cached partition keeps each of the many short k-means iterations to a single task.
-    data = _assemble(points, features).coalesce(1).cache()
+    # partition keeps each of the many short k-means iterations to a single task.
+    data = stored(_assemble(points, features).coalesce(1), "points")
 
     def one(r):
         km = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-4, initMode="k-means||",
@@ -288,7 +305,6 @@ def kmeans_elbow(points: DataFrame, features: list[str] = APPROVED_PREDICTORS,
     rows = []
     for k in ks:
         _, cost, data = kmeans_best(points, features, k, restarts, seed)
-        data.unpersist()
         rows.append((k, float(cost)))
     return points.sparkSession.createDataFrame(rows, "k int, inertia double")
 

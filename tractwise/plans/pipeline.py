@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from copy import copy
+from functools import reduce
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise import schemas as S
 from tractwise.operators.dedupe import insert_if_absent
 from tractwise.operators.keys import next_id
+from tractwise.operators.quality import profile_columns
 from tractwise.plans import features as feat
 from tractwise.plans import indicators as ind
 from tractwise.plans import models as mdl
@@ -137,6 +141,42 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
     return table_counts(spark, store, LOAD_ORDER)
 
 
+WAITING = ["claim_extract", "claim_dx_extract", "condition_extract"]
+
+
+def _waiting_rows(t: Tables, store: TableStore) -> dict[str, DataFrame]:
+    """Valid extract rows that did not load because what they belong to is not in the warehouse."""
+    members, codes = read_table(store, "member"), read_table(store, "diagnosis_code").select("code", "diagnosis_code_id")
+    fates = wh.classify_claims(t.claim_extract, members, read_table(store, "contract"))
+    claims = read_table(store, "claim").select("claim_number", "service_year", "claim_id")
+    dx = t.claim_dx_extract.dropna().withColumn("claim_number", wh.claim_number())
+    patients = members.select(F.col("legacy_customer_id").alias("synthea_patient_id"), "member_id").dropna()
+    rows = {"claim_extract": fates.where(F.col("fate").isin("unknown_patient", "no_contract")),
+            "claim_dx_extract": dx.join(claims, ["claim_number", "service_year"], "left").join(codes, "code", "left")
+            .where(F.col("claim_id").isNull() | F.col("diagnosis_code_id").isNull()),
+            "condition_extract": t.condition_extract.dropna(subset=["synthea_patient_id", "code"])
+            .join(patients, "synthea_patient_id", "left").join(codes, "code", "left")
+            .where(F.col("member_id").isNull() | F.col("diagnosis_code_id").isNull())}
+    return {name: df.select(*S.EXTRACT_SCHEMAS[name].names).distinct() for name, df in rows.items()}
+
+
+def load_delivery(spark: SparkSession, t: Tables, store: TableStore, now: dt.datetime | None = None) -> DataFrame:
+    """Load a further delivery of the extracts into a warehouse in use; rows per table afterwards.
+
+    New rows are added with ids above the highest stored ones, and stored rows stay as they are, even
+    where the delivery differs.  Claims, claim diagnoses and conditions whose patient, contract, claim or
+    code is still unknown wait in ``waiting_<extract>`` tables and are tried again with every later delivery,
+    which need not repeat them.  Loading a delivery again adds nothing."""
+    joined = copy(t)
+    for name in WAITING:
+        held = store.read_or_none(f"waiting_{name}", S.EXTRACT_SCHEMAS[name])
+        if held is not None:
+            setattr(joined, name, getattr(t, name).unionByName(held))
+    counts = load_warehouse(spark, joined, store, now)
+    store.write_batch({f"waiting_{name}": df for name, df in _waiting_rows(joined, store).items()}, "replace")
+    return counts
+
+
 def table_counts(spark: SparkSession, store: TableStore, tables: list[str]) -> DataFrame:
     """Committed rows per table, as one job over all tables (each scan reads no columns)."""
     parts = [read_table(store, name).agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -168,11 +208,23 @@ def write_clustered(store: TableStore, indicators: DataFrame, rows_per_file: int
                     table: str = "geo_health_indicator") -> DataFrame:
     """Lay the indicator table out by county, code and year: range-partitioned on county (each
     county in one file, files covering disjoint county ranges) and sorted within each file, so
-    min/max statistics let a county lookup skip unrelated files and row groups."""
-    store.write_batch({table: cluster_by_county(indicators, rows_per_file)}, "replace")
+    min/max statistics let a county lookup skip unrelated files and row groups.
+
+    The new table replaces the old one together with ``indicator_source_rows``, its rows per source."""
+    batch = store.next_batch_id()
+    _write_indicators(store, indicators, batch, rows_per_file, table)
+    store.commit(batch, {table: "replace", "indicator_source_rows": "replace"})
     return store.read(table, S.INDICATOR_SCHEMA)
 
 
+def _write_indicators(store: TableStore, indicators: DataFrame, batch: int, rows_per_file: int = 5_000_000,
+                      table: str = "geo_health_indicator") -> DataFrame:
+    store.write(table, cluster_by_county(indicators, rows_per_file), batch)
+    written = store.read_batch(table, S.INDICATOR_SCHEMA, batch)
+    store.write("indicator_source_rows", ind.indicator_counts(written), batch)
+    return written
+
+
 def cluster_by_county(indicators: DataFrame, rows_per_file: int = 5_000_000) -> DataFrame:
     """Range-partition on county (one file per county range) and sort within each file."""
     n = indicators.count()
@@ -187,6 +239,12 @@ def publish_profile(store: TableStore, profile: DataFrame) -> DataFrame:
     return store.read("county_risk_profile", profile.schema)
 
 
+def publish_tiers(store: TableStore, tiers: DataFrame) -> DataFrame:
+    """Replace the county tier table as a whole; read back."""
+    store.write_batch({"county_risk_tier": tiers}, "replace")
+    return store.read("county_risk_tier", tiers.schema)
+
+
 def export_csv(tiers: DataFrame, path: str) -> None:
     """Headed CSV of the tier table at a new ``path``: FIPS as text, targets with two decimals,
     NULL as empty, fields with commas or quotes quoted.  The tier table has one row per county, so it is
@@ -255,18 +313,67 @@ def restage_sources(store: TableStore, source_paths: dict[str, str]) -> DataFram
                                        "suppressed_values bigint")
 
 
+STAGED_FILE_SCHEMA = S._schema("source_key string, file_path string, checksum_sha256 string, row_count bigint")
+
+
+def stage_deliveries(store: TableStore, source_paths: dict[str, str]) -> DataFrame:
+    """Fingerprint delivered files, replace their staging tables with their rows and profile every staged
+    column.  ``staged_file`` keeps which file each staging table holds.  A missing file changes nothing and
+    has no rows in the profile; a file that changes while it is staged fails the job."""
+    spark = store.spark
+    before = stored(source_fingerprints(file_fingerprint(spark, source_paths)), "fingerprints")
+    hashes = {r["source_key"]: r["checksum_sha256"] for r in before.collect()}
+    paths = {k: p for k, p in source_paths.items() if k in hashes}
+    restage_sources(store, paths)
+    after = source_fingerprints(file_fingerprint(spark, paths)).collect()
+    changed = [r["source_key"] for r in after if r["checksum_sha256"] != hashes[r["source_key"]]]
+    if changed or len(after) < len(paths):
+        raise RuntimeError(f"delivered files changed while they were staged: {changed or sorted(paths)}")
+    earlier = store.read("staged_file", STAGED_FILE_SCHEMA).where(~F.col("source_key").isin(list(paths)))
+    store.write_batch({"staged_file": earlier.unionByName(before)}, "replace")
+    profiles = [profile_columns(read_staged(store, k)).withColumnRenamed("rows", "rows_staged")
+                .select(F.lit(k).alias("source_key"), "*") for k in paths]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def read_staged(store: TableStore, key: str) -> DataFrame:
     return store.read(STAGING_TABLES[key], S.EXTRACT_SCHEMAS[S.SOURCE_TABLES[key]])
 
 
+FOREST, FOREST_REPORT = "diabetes_forest", "diabetes_forest_report"
+INDICATOR_ROWS_SCHEMA = S._schema("source_id int, rows bigint")
+MODEL_REPORT_SCHEMA = S._schema("model string, train_rows bigint, test_rows bigint, r2 double, mae double")
+
+
+def write_forest(store: TableStore, fitted: mdl.Holdout, batch: int) -> None:
+    """Save a fitted forest and its holdout report as parts of a batch, published by its commit."""
+    fitted.model.save(f"{store.root}/{FOREST}/batch_id={batch}")
+    store.write(FOREST_REPORT, mdl.holdout_report(fitted, "random_forest"), batch)
+
+
+def publish_forest(store: TableStore, fitted: mdl.Holdout) -> None:
+    """Replace the stored forest and its report."""
+    batch = store.next_batch_id()
+    write_forest(store, fitted, batch)
+    store.commit(batch, {FOREST: "replace", FOREST_REPORT: "replace"})
+
+
+def read_forest(store: TableStore) -> RandomForestRegressionModel | None:
+    """The published forest, None before the first one."""
+    batches = store.committed_batches(FOREST)
+    return RandomForestRegressionModel.load(f"{store.root}/{FOREST}/batch_id={batches[-1]}") if batches else None
+
+
 def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
                         source_paths: dict[str, str], force: bool = False,
-                        now: dt.datetime | None = None) -> DataFrame:
+                        now: dt.datetime | None = None, forest: mdl.ForestSettings | None = None) -> DataFrame:
     """Change-gated refresh: fingerprint the sources, restage new and changed ones, rebuild
     indicators, republish the profile, retrain the tiers, and save fingerprints last.
 
     A run stopped before the fingerprints are saved is redone in full next time.  With
-    ``force`` the changed sources are restaged if any, otherwise all present ones.
+    ``force`` the changed sources are restaged if any, otherwise all present ones.  With ``forest``
+    settings the diabetes forest is retrained too, and published with its holdout report (r2, mae) in
+    the same commit as the tables (see :func:`read_forest`).
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     configured = sources_frame(spark).where(F.col("source_key").isin(list(source_paths)))
@@ -289,11 +396,8 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
 
         def indicators_and_profile():
             indicators = ind.rebuild_indicators(svi, places, aqi, t.county_geo, ids)
-            laid_out = cluster_by_county(indicators)
-            store.write("geo_health_indicator", laid_out, batch)
-            written = store.read_batch("geo_health_indicator", S.INDICATOR_SCHEMA, batch)
+            written = _write_indicators(store, indicators, batch)
             store.write("county_risk_profile", ind.county_risk_profile(t.county_geo, written), batch)
-            store.write("indicator_source_rows", ind.indicator_counts(written), batch)
 
         # Tiers need both tract files; until both have arrived the earlier tiers stay.
         both = all(store.committed_batches(STAGING_TABLES[k]) for k in ("SVI", "PLACES"))
@@ -302,10 +406,16 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
             means = stored(feat.county_means(feat.tract_features(svi, places)), "county-means")
             store.write("county_risk_tier", mdl.county_risk_tiers(means, t.county_geo), batch)
 
-        # The indicator/profile branch and the tier branch are independent Spark jobs.
-        mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, *[tiers] * both])
-        # Readers get the new indicators, profile and tiers together.
+        def retrained():
+            features = feat.select_fair_features(feat.tract_features(svi, places))
+            write_forest(store, mdl.forest_holdout(features, S.APPROVED_PREDICTORS, settings=forest), batch)
+
+        # The branches are independent Spark jobs.
+        models = [tiers, *[retrained] * (forest is not None)] if both else []
+        mdl.run_concurrently(lambda branch: branch(), [indicators_and_profile, *models])
+        # Readers get the new indicators, profile, tiers and forest together.
         published = ["geo_health_indicator", "county_risk_profile", "indicator_source_rows", *["county_risk_tier"] * both]
+        published += [FOREST, FOREST_REPORT] * (retrained in models)
         store.commit(batch, dict.fromkeys(published, "replace"))
         seen = current.join(resolved, "source_key").where(F.col("source_id").isNotNull())
         merged = upsert_fingerprints(prior, seen, now)

@@ -112,6 +112,10 @@ SVI_MEASURE_YEAR = 2025
 AQI_INDICATOR = ("AQI_MEDIAN", "Median Air Quality Index", "AQI")
 SUPPRESSED_SENTINEL = -999
 
+# Fields of delivered CSV files that stand for a missing value, besides empty ones.
+MISSING_TOKENS = ["NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#NA", "#N/A",
+                  "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+
 # Wide risk-profile columns: indicator code -> profile column, in profile order.
 PROFILE_MEASURES = [
     ("DIABETES", "diabetes_pct"), ("OBESITY", "obesity_pct"), ("BPHIGH", "high_bp_pct"),

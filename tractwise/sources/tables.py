@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.schemas import EXTRACT_SCHEMAS
+from tractwise.functions.numeric import coerce_number
+from tractwise.schemas import EXTRACT_SCHEMAS, MISSING_TOKENS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,26 +27,30 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema, text_columns=()) -> DataFrame:
-    """Read a headed CSV binding columns by header name, not position.
+    """Read a headed CSV (RFC 4180 quoting) binding columns by header name, not position.
 
-    Every field is read as text (so FIPS codes keep their leading zeros and tokens such as
-    ``NA`` do not break a numeric parse), then each declared column is selected by name and cast
-    leniently: text that does not parse becomes NULL.  Identifier columns listed in
-    ``text_columns`` stay text.
+    Every field is read as text.  A declared text column, or one listed in ``text_columns``, stays
+    exactly as delivered: leading zeros, blanks, commas, quotes and line breaks.  Others are parsed
+    as numbers or dates, and what does not parse becomes NULL, as do empty fields and the usual
+    missing-value tokens in any column.  A declared column that the file lacks is NULL.
+
+    A quoted field may hold line breaks, so a file is read by one task, as a stream; a delivery of
+    several files (a folder, all with one header) is read in parallel.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
-    present = {c.lower(): c for c in raw.columns}
+    raw = spark.read.options(header=True, multiLine=True, quote='"', escape='"', mode="PERMISSIVE",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    present = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
-        src = present.get(field.name.lower())
+        src, kind = present.get(field.name.lower()), field.dataType.simpleString()
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif field.name in text_columns or field.dataType.simpleString() == "string":
-            cols.append(F.col(f"`{src}`").alias(field.name))
-        else:
-            value = F.nullif(F.trim(F.col(f"`{src}`")), F.lit("NA"))
-            cols.append(value.try_cast(field.dataType).alias(field.name))
+            continue
+        given = F.col(f"`{src}`")
+        value = F.when(~given.isin("", *MISSING_TOKENS), given)
+        if field.name not in text_columns and kind != "string":
+            value = value.try_cast(kind) if kind in ("date", "timestamp", "boolean") else coerce_number(value, kind)
+        cols.append(value.alias(field.name))
     return raw.select(*cols)
 
 
