@@ -89,84 +89,18 @@ def county_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse load (empty store)
 
 class _Load:
-    """The chain of warehouse loads over one folder of extracts, built lazily and memoized."""
+    """A warehouse over one folder of extracts: each table is loaded when it is first asked for, together
+    with the tables it depends on, and written once for all later steps."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = _t(spark, tables_dir)
         self.store = _store(spark, "load")
 
-    def _get(self, name, build, refused=None):
-        # Each loaded table feeds several later steps; writing it once keeps those from re-reading
-        # and re-joining the extracts.  Refused rows are committed with it.
-        if not self.store.committed_batches(name):
-            frames = {name: build()}
-            if refused:
-                rejected, table, id_col = refused
-                frames["quarantine"] = pipe.rejections(rejected, table, id_col)
-            self.store.write_batch(frames, partition_by=pipe.YEAR_PARTITIONED)
-        return pipe.read_table(self.store, name)
-
-    @property
-    def zip_code(self):
-        return self._get("zip_code", lambda: wh.load_zip_codes(self.t.patient_extract,
-                                                               self.t.county_geo))
-
-    @property
-    def member(self):
-        return self._get("member", lambda: wh.load_members(self.t.patient_extract),
-                         (wh.member_rejections(self.t.patient_extract), "patient_extract", "synthea_id"))
-
-    @property
-    def member_address(self):
-        return self._get("member_address", lambda: wh.load_member_addresses(
-            self.t.patient_extract, self.member, self.zip_code))
-
-    @property
-    def provider(self):
-        return self._get("provider", lambda: wh.load_providers(self.t.provider_extract),
-                         (wh.provider_rejections(self.t.provider_extract), "provider_extract", "synthea_provider_id"))
-
-    @property
-    def diagnosis_code(self):
-        return self._get("diagnosis_code",
-                         lambda: wh.load_diagnosis_codes(self.t.dx_code_extract),
-                         (wh.code_rejections(self.t.dx_code_extract), "dx_code_extract", "code"))
-
-    @property
-    def account(self):
-        return self._get("account", lambda: wh.load_accounts(
-            self.t.patient_extract, self.t.county_geo, self.zip_code))
-
-    @property
-    def account_member(self):
-        return self._get("account_member", lambda: wh.load_account_members(
-            self.t.patient_extract, self.member, self.t.county_geo, self.account))
-
-    @property
-    def contract(self):
-        return self._get("contract", lambda: wh.load_contracts(self.account_member))
-
-    @property
-    def contract_party(self):
-        return self._get("contract_party", lambda: wh.load_contract_parties(
-            self.contract, self.member))
-
-    @property
-    def claim(self):
-        return self._get("claim", lambda: wh.load_claims(
-            self.t.claim_extract, self.member, self.contract, self.t.provider_extract,
-            self.provider), (wh.claim_rejections(self.t.claim_extract), "claim_extract", "synthea_claim_id"))
-
-    @property
-    def claim_diagnosis(self):
-        return self._get("claim_diagnosis", lambda: wh.load_claim_diagnoses(
-            self.t.claim_dx_extract, self.claim, self.diagnosis_code))
-
-    @property
-    def chronic_condition(self):
-        return self._get("chronic_condition", lambda: wh.load_chronic_conditions(
-            self.t.condition_extract, self.member, self.diagnosis_code))
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in pipe.LOAD_ORDER:
+            raise AttributeError(table)
+        return pipe.load_table(self.spark, self.t, self.store, table)
 
 
 def load_zip_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,8 +418,9 @@ def _quotes(spark: SparkSession, tables_dir: str, as_of=QUOTE_AS_OF):
 
 
 def validate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and first failing rule of every application."""
-    _, validated, _ = _quotes(spark, tables_dir)
+    """Validity and first failing rule of every application; invalid ones are kept in the quarantine."""
+    plans = wh.load_product_catalog(spark)["product_plan"]
+    validated = pipe.validate_applications(_store(spark, "applications"), _t(spark, tables_dir).application_intake, plans, QUOTE_AS_OF)
     return validated.select("application_id", "is_valid", "reason")
 
 

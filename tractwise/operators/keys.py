@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.sources.intermediate import stored
@@ -12,21 +12,22 @@ def assign_surrogate_keys(df: DataFrame, order: list[str], id_col: str, start: i
                           id_type: str = "bigint", partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` (NULLs first).
 
-    ``order`` must be unique per row.  Rows are range-partitioned by it and written, which fixes
-    the partitions; each partition is then numbered on its own and shifted by the row counts of
-    those before it.  Only these counts, one per partition, reach the driver.
+    ``order`` must be unique per row.  Rows are range-partitioned by it, sorted and written with their
+    place in their partition; adding the row counts of the partitions before gives the number, without
+    another exchange.  Only these counts, one per partition, reach the driver.
     """
     by = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
-    rows = stored(ranged.withColumn("_part", F.spark_partition_id()), "keys")
-    offsets, before = [], start - 1
-    for part, count in sorted(tuple(r) for r in rows.groupBy("_part").count().collect()):
-        offsets.append((part, before))
+    # The upper bits of this id hold the partition, the lower 33 the place in it.
+    rows = stored(ranged.sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id()), "keys")
+    part = F.shiftright("_place", 33)
+    offsets, before = [], start
+    for key, count in sorted(tuple(r) for r in rows.groupBy(part.alias("_part")).count().collect()):
+        offsets.append((key, before))
         before += count
-    shifts = df.sparkSession.createDataFrame(offsets, "_part int, _before bigint")
-    numbered = (rows.withColumn("_at", F.row_number().over(Window.partitionBy("_part").orderBy(*by)))
-                .join(F.broadcast(shifts), "_part"))
-    return numbered.select(*df.columns, (F.col("_at") + F.col("_before")).cast(id_type).alias(id_col))
+    shifts = df.sparkSession.createDataFrame(offsets, "_part bigint, _before bigint")
+    numbered = rows.join(F.broadcast(shifts), part == F.col("_part"))
+    return numbered.select(*df.columns, (F.col("_place").bitwiseAND((1 << 33) - 1) + F.col("_before")).cast(id_type).alias(id_col))
 
 
 def next_id(existing: DataFrame | None, id_col: str) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from functools import reduce
 
@@ -36,6 +37,11 @@ LOAD_ORDER = ["zip_code", "member", "member_address", "provider", "diagnosis_cod
               "product_plan", "product_rider", "account", "account_member", "contract",
               "contract_party", "claim", "claim_diagnosis", "chronic_condition"]
 YEAR_PARTITIONED = {"claim": ["service_year"], "claim_diagnosis": ["service_year"]}
+# What each step of the load reads from the warehouse; others depend on the extracts alone.
+LOAD_NEEDS = {"member_address": ["member", "zip_code"], "account": ["zip_code"], "account_member": ["member", "account"],
+              "contract": ["account_member"], "contract_party": ["contract", "member"],
+              "claim": ["member", "contract", "provider"], "claim_diagnosis": ["claim", "diagnosis_code"],
+              "chronic_condition": ["member", "diagnosis_code"]}
 QUARANTINE_SCHEMA = S._schema("source_table string, record_id string, column_name string, "
                               "reason string, record string")
 
@@ -58,14 +64,38 @@ def rejections(df: DataFrame, table: str, id_col: str) -> DataFrame:
         F.to_json(row, {"ignoreNullFields": "false"}).alias("record"))
 
 
+def new_rejections(store: TableStore, df: DataFrame, table: str, id_col: str) -> DataFrame:
+    """:func:`rejections` that the quarantine does not hold yet: each refused row once, so a rerun adds nothing."""
+    found = store.read_or_none("quarantine", QUARANTINE_SCHEMA)
+    return insert_if_absent(found, rejections(df, table, id_col).distinct(), ["source_table", "record"])
+
+
+# The column that each rule of an application is about.
+APPLICATION_RULES = {"name": "last_name", "zip": "zip5", "dob": "dob", "sex": "sex", "plan": "plan_id"}
+
+
+def rejected_applications(store: TableStore, validated: DataFrame) -> DataFrame:
+    """Invalid applications with the first rule that each one breaks, for the quarantine."""
+    column = F.coalesce(*[F.when(F.col("reason") == rule, column) for rule, column in APPLICATION_RULES.items()])
+    return new_rejections(store, validated.drop("is_valid").withColumn("reason_column", column), "application_intake", "application_id")
+
+
+def validate_applications(store: TableStore, applications: DataFrame, plans: DataFrame, as_of: dt.date) -> DataFrame:
+    """Validity and first failing rule of every application; invalid ones go to the quarantine."""
+    validated = stored(qt.validate_applications(applications, plans, as_of), "validated")
+    store.write_batch({"quarantine": rejected_applications(store, validated)})
+    return validated
+
+
 def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
-                   now: dt.datetime | None = None, until: str | None = None) -> DataFrame:
+                   now: dt.datetime | None = None, until: str | None = None,
+                   only: set[str] | None = None) -> DataFrame:
     """Load the extracts in dependency order; one committed batch per step.
 
     Each step reads the committed upstream tables, so a run stopped after any step and started
     again resumes where it stopped, and a second run over the same extracts adds nothing.
     Rejected extract rows go to the ``quarantine`` table with their reason.  ``until`` stops
-    after the named step (for staged loads).
+    after the named step (for staged loads); ``only`` runs the named steps alone.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -76,10 +106,7 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
         return _existing(store, name)
 
     def refused(df, table, id_col):
-        # Quarantine holds each refused row once, so a rerun adds nothing.
-        found = store.read_or_none("quarantine", QUARANTINE_SCHEMA)
-        return insert_if_absent(found, rejections(df, table, id_col).distinct(),
-                                ["source_table", "record"])
+        return new_rejections(store, df, table, id_col)
 
     def catalog():
         existing = {n: ex(n) for n in ("product", "product_plan", "product_rider")}
@@ -123,24 +150,39 @@ def load_warehouse(spark: SparkSession, t: Tables, store: TableStore,
             t.condition_extract, get("member"), get("diagnosis_code"), ex("chronic_condition"),
             now)}),
     ]
-    # Steps in one stage depend only on earlier stages, so each stage's steps run as concurrent
-    # Spark jobs; every step still commits its own batch.
-    stages = [["zip_code", "member", "provider", "diagnosis_code", "product"],
-              ["member_address", "account", "chronic_condition"],
-              ["account_member"], ["contract"], ["contract_party", "claim"],
-              ["claim_diagnosis"]]
-    build_of = dict(steps)
+    names = [name for name, _ in steps]
+    names = [n for n in (names[:names.index(until) + 1] if until else names) if only is None or n in only]
+    build_of, started = dict(steps), {}
 
     def run(name):
+        for needed in LOAD_NEEDS.get(name, []):
+            if needed in started:
+                started[needed].result()
         store.write_batch(build_of[name](), "append", partition_by=YEAR_PARTITIONED)
 
-    for stage in stages:
-        mdl.run_concurrently(run, stage)
-        if until in stage:
-            break
+    # Each step starts as soon as the tables it reads are committed, so independent ones run as
+    # concurrent Spark jobs; every step commits its own batch.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for name in names:
+            started[name] = pool.submit(run, name)
+        for step in started.values():
+            step.result()
     return table_counts(spark, store, LOAD_ORDER)
 
 
+def load_table(spark: SparkSession, t: Tables, store: TableStore, table: str) -> DataFrame:
+    """One warehouse table, loaded with all it depends on as far as that is not in the store yet."""
+    missing, open_ = set(), [table]
+    while open_:
+        name = open_.pop()
+        if name not in missing and not store.committed_batches(name):
+            missing.add(name)
+            open_ += LOAD_NEEDS.get(name, [])
+    if missing:
+        load_warehouse(spark, t, store, only=missing)
+    return read_table(store, table)
+
+
 WAITING = ["claim_extract", "claim_dx_extract", "condition_extract"]
 
 
@@ -340,6 +382,13 @@ def read_staged(store: TableStore, key: str) -> DataFrame:
     return store.read(STAGING_TABLES[key], S.EXTRACT_SCHEMAS[S.SOURCE_TABLES[key]])
 
 
+def save_fingerprints(store: TableStore, seen: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge this run's fingerprints into the stored ones and replace these as one new snapshot; read back."""
+    prior = store.read("source_fingerprint", FINGERPRINT_SCHEMA)
+    store.write_batch({"source_fingerprint": upsert_fingerprints(prior, seen, now)}, "replace")
+    return store.read("source_fingerprint", FINGERPRINT_SCHEMA)
+
+
 FOREST, FOREST_REPORT = "diabetes_forest", "diabetes_forest_report"
 INDICATOR_ROWS_SCHEMA = S._schema("source_id int, rows bigint")
 MODEL_REPORT_SCHEMA = S._schema("model string, train_rows bigint, test_rows bigint, r2 double, mae double")
@@ -418,8 +467,7 @@ def refresh_county_risk(spark: SparkSession, t: Tables, store: TableStore,
         published += [FOREST, FOREST_REPORT] * (retrained in models)
         store.commit(batch, dict.fromkeys(published, "replace"))
         seen = current.join(resolved, "source_key").where(F.col("source_id").isNotNull())
-        merged = upsert_fingerprints(prior, seen, now)
-        store.write_batch({"source_fingerprint": merged}, "replace")
+        save_fingerprints(store, seen, now)
     run_status = "SUCCESS" if restage else "NO_CHANGE"
     rows = [(k, by_key[k]["source_id"], by_key[k]["status"], int(staged_counts.get(k, 0)),
              run_status) for k in source_paths]
@@ -458,6 +506,7 @@ def issue_policies(spark: SparkSession, store: TableStore, applications: DataFra
                 "premium_id": next_id(_existing(store, "contract_premium"), "premium_id")}
     rows = qt.policy_rows(issued, next_ids)
     frames = {name: wh.conform(df, name) for name, df in rows.items()}
+    frames["quarantine"] = rejected_applications(store, validated)
     frames["issued_application"] = issued.select(
         "application_id", "member_id", "contract_number", F.current_timestamp().alias("issued_at"))
     if tag is None or not store.has_tag(tag):

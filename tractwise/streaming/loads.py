@@ -56,7 +56,7 @@ def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
         tag = f"claims:{stream_id(batch)}:{epoch}"
         if store.has_tag(tag):
             return
-        classified = wh.classify_claims(batch, members, contracts).cache()
+        classified = stored(wh.classify_claims(batch, members, contracts), "classified")
         quarantine = pipe.rejections(classified.select(*batch.columns, "reason", "reason_column"),
                                      "claim_extract", "synthea_claim_id")
         winners = wh.claim_winners(classified.where(F.col("fate") == "eligible"))
@@ -64,7 +64,6 @@ def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
             *[f.name for f in CANDIDATE_SCHEMA.fields])
         store.write_batch({"claim_candidate": candidates, "quarantine": quarantine}, "append",
                           partition_by={"claim_candidate": ["service_year"]}, tag=tag)
-        classified.unpersist()
 
     writer = claims.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
