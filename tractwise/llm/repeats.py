@@ -48,9 +48,16 @@ def _chosen(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]
     return at, hashes[at]
 
 
+#: Characters to a word, and values of each.  An automaton looks for a character among all that may follow, so
+#: alphabets are small; each place in a word has its own, so that phrases match at whole words only.
+SYMBOLS, VALUES = 2, 200
+
+
 def _codes(w: Words) -> np.ndarray:
-    """One character code per word, clear of surrogates."""
-    return (0x100 + (w.hashes >> np.uint64(32)) % np.uint64(0xD700)).astype("<u2")
+    """A few characters per word, clear of surrogates."""
+    places = np.arange(SYMBOLS, dtype=np.uint64)
+    digits = (w.hashes >> np.uint64(32))[:, None] // np.uint64(VALUES) ** places % np.uint64(VALUES)
+    return (0x100 + digits + places * np.uint64(VALUES)).astype("<u2").reshape(-1)
 
 
 def _locate(w: Words, recurring: np.ndarray, window: int, phrase: int) -> np.ndarray:
@@ -58,16 +65,17 @@ def _locate(w: Words, recurring: np.ndarray, window: int, phrase: int) -> np.nda
     import ahocorasick
 
     at, hashes = _chosen(w, window, phrase)
-    at = at[np.isin(hashes, recurring)]
+    known = np.isin(hashes, recurring)
+    at = at[known][np.unique(hashes[known], return_index=True)[1]]
     covered = np.zeros(len(w.hashes) + 1, np.int32)
     if len(at):
         text = _codes(w)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for i in at.tolist():
-            automaton.add_word(text[i:i + phrase].tobytes().decode("utf-16-le"))
+            automaton.add_word(text[i * SYMBOLS:(i + phrase) * SYMBOLS].tobytes().decode("utf-16-le"))
         automaton.make_automaton()
         found = np.fromiter((end for end, _ in automaton.iter(text.tobytes().decode("utf-16-le"))), np.int64)
-        begin = found - phrase + 1
+        begin = found // SYMBOLS - phrase + 1
         np.add.at(covered, np.maximum(begin - (window - phrase), 0), 1)
         np.add.at(covered, begin + 1, -1)
     return np.flatnonzero((np.cumsum(covered[:-1]) > 0) & _window_starts(w, window))
