@@ -138,24 +138,27 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
                 owner = np.repeat(shard[at:to], counts)
                 _, first = np.unique(words.hashes + owner.astype(np.uint64), return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([words.word(i) for i in first.tolist()], pa.string()), pa.array(owner[first])], ["word", "shard"])
+                    [pa.array([words.word(i) for i in first.tolist()], pa.string()), pa.array(words.hashes[first].view(np.int64)),
+                     pa.array(owner[first])], ["word", "hash", "shard"])
+
+    found = stored(dealt.select("shard", "text").mapInArrow(distinct, "word string, hash bigint, shard int")
+                   .groupBy("word").agg(F.first("hash").alias("hash"), F.collect_set("shard").alias("shards")), "words")
+    # texts are put together from hashes and ids alone, so no word is written again
+    encoded = stored(encode_words(found.select("word"), model_path).join(found, "word").select("hash", "ids", "shards"), "encoded")
+    encoded = encoded.select("hash", "ids", F.explode("shards").alias("shard"))
 
-    found = stored(dealt.select("shard", "text").mapInArrow(distinct, "word string, shard int")
-                   .groupBy("word").agg(F.collect_set("shard").alias("shards")), "words")
-    encoded = stored(encode_words(found.select("word"), model_path).join(found, "word")
-                     .select("word", "ids", F.explode("shards").alias("shard")), "encoded")
     def assemble(key, texts: pa.Table, known: pa.Table) -> pa.Table:
-        data, offsets = buffers(known["word"])
-        hashes = Words.cut(data[offsets[0]:offsets[-1]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0]).hashes
+        hashes = known["hash"].to_numpy().view(np.uint64)
         lists = known["ids"].combine_chunks()
         flat, count = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         begin = np.cumsum(count) - count
         by = np.argsort(hashes)
+        hashes = hashes[by]
         data, offsets = buffers(texts["text"])
         out_ids, out_texts, lengths = [], [], []
         for at, to in slices(offsets):
             words, counts = _cut(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], neighbours)
-            place = by[np.searchsorted(hashes[by], words.hashes)] if len(by) else np.empty(0, np.int64)
+            place = by[np.searchsorted(hashes, words.hashes)] if len(by) else np.empty(0, np.int64)
             n = count[place]
             before = np.concatenate(([0], np.cumsum(n)))
             ids = flat[np.repeat(begin[place] - before[:-1], n) + np.arange(before[-1])]
