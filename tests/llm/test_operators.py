@@ -260,3 +260,19 @@ permitted provided that the following conditions are met:"""
 def test_empty_tables_stay_empty(spark, run):
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert run(documents(spark, ["x"]).filter("false"), vectors).count() == 0
+
+
+def test_words_cut_at_signs_give_the_same_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from tractwise.llm.words import between_spaces, words_of
+
+    model = f"{TOKENIZERS}/word_bpe_49k.json"
+    rng, signs = np.random.default_rng(17), ["a", "B", "'", "'s", "'ll", "!", "...", "-", "_", "7", "42", "é", "é", "漢", "“", " ", "t", "x's!", "!'t"]
+    texts = ["".join(rng.choice(signs, 40)) for _ in range(2000)]
+    tokenizer, library, found = token_files.WordTokenizer(model), Tokenizer.from_file(model), []
+    for _, _, words in words_of(pa.array(texts), between_spaces(), kinds=token_files._letters_and_signs(), most=9000):
+        ids, counts = tokenizer.encode(words, 1)
+        found += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [library.encode(t, add_special_tokens=False).ids + [1] for t in texts]

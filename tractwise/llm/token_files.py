@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from tractwise.llm.words import between_spaces, list_array, words_of
 
 END_ID = 1
-#: Words that one Python worker remembers between batches; then it starts afresh.
-REMEMBERED_WORDS = 4_000_000
+#: Words that one Python worker remembers between batches (some 40 bytes each); then it starts afresh.
+REMEMBERED_WORDS = 1_500_000
+#: Words that the tokenizer library gets at once.
+AT_ONCE = 10_000
 #: Rows to a file, so that a file stays near 100 MB of text.
 FILE_ROWS = 30_000
 
@@ -56,10 +58,20 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
+def _letters_and_signs() -> np.ndarray:
+    """1 for ASCII letters, 2 for ASCII signs but the apostrophe, else 0: words are cut between a letter and a
+    sign, which leaves far fewer distinct ones."""
+    kinds = np.zeros(256, np.uint8)
+    for code in range(0x21, 0x7F):
+        kinds[code] = 1 if chr(code).isalpha() else 0 if chr(code).isdigit() or chr(code) == "'" else 2
+    return kinds
+
+
 class WordTokenizer:
-    """Token ids of white-space separated words, each distinct word encoded once.
+    """Token ids of words, each distinct one encoded once.
 
-    For tokenizers that drop white space and never join or split words across it."""
+    For tokenizers that drop white space and never join text across it, nor a letter with a sign other than an
+    apostrophe."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -69,9 +81,9 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         #: Hashes of known words, sorted, with their numbers: many old ones and a few recent ones.
-        self.known = [(np.empty(0, np.uint64), np.empty(0, np.int64)) for _ in range(2)]
+        self.known = [(np.empty(0, np.uint64), np.empty(0, np.int32)) for _ in range(2)]
         self.begin = np.empty(0, np.int64)
-        self.count = np.empty(0, np.int64)
+        self.count = np.empty(0, np.int32)
         self.ids = np.empty(0, np.int32)
 
     def _numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -92,15 +104,19 @@ class WordTokenizer:
         number = self._numbers(distinct)
         new = np.flatnonzero(number < 0)
         if len(new):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [words.word(i) for i in first[new].tolist()], add_special_tokens=False)]
-            count = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            counts, ids = [], []
+            for at in range(0, len(new), AT_ONCE):
+                encoded = [e.ids for e in self.tokenizer.encode_batch_fast(
+                    [words.word(i) for i in first[new[at:at + AT_ONCE]].tolist()], add_special_tokens=False)]
+                counts.append(np.fromiter(map(len, encoded), np.int32, len(encoded)))
+                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(counts[-1].sum())))
+            count = np.concatenate(counts)
             number[new] = len(self.begin) + np.arange(len(new))
-            self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(count) - count))
+            self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(count, dtype=np.int64) - count))
             self.count = np.concatenate((self.count, count))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(count.sum()))))
+            self.ids = np.concatenate((self.ids, *ids))
             old, recent = self.known
-            recent = _merged(recent, (distinct[new], number[new]))
+            recent = _merged(recent, (distinct[new], number[new].astype(np.int32)))
             if len(recent[0]) * 4 > len(old[0]):
                 old, recent = _merged(old, recent), (recent[0][:0], recent[1][:0])
             self.known = [old, recent]
@@ -117,9 +133,9 @@ class WordTokenizer:
 
 
 def _merged(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
-    hashes, numbers = np.concatenate((a[0], b[0])), np.concatenate((a[1], b[1]))
-    by = np.argsort(hashes, kind="stable")
-    return hashes[by], numbers[by]
+    """Two sorted tables of hashes and numbers as one."""
+    place = np.searchsorted(a[0], b[0])
+    return np.insert(a[0], place, b[0]), np.insert(a[1], place, b[1])
 
 
 _WORKER: dict[str, WordTokenizer] = {}
@@ -140,7 +156,7 @@ def _with_tokenizer(documents: DataFrame, column: int, tokenizer_path: str,
         state: dict = {}
         tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
-            for at, to, words in words_of(batch.column(column), between_spaces(), most=2 << 20):
+            for at, to, words in words_of(batch.column(column), between_spaces(), most=2 << 20, kinds=_letters_and_signs()):
                 out = rows(batch, at, to, tokenizer, words, state)
                 if out is not None:
                     yield out

@@ -78,18 +78,24 @@ class Words:
     """The words of a run of texts: byte ``starts`` and ``ends``, ``hashes``, and for every text
     the range ``first[i]:first[i + 1]`` of its words and ``bounds[i]:bounds[i + 1]`` of its bytes."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool,
+                 kinds: np.ndarray | None = None):
         low, high = int(offsets[0]), int(offsets[-1])
         self.data = data[low:high]
         cuts = self.bounds = offsets - low
         inside = word_bytes[self.data]
         before = np.empty_like(inside)
         before[1:] = inside[:-1]
+        after = np.empty_like(inside)
+        after[:-1] = inside[1:]
+        if kinds is not None:
+            kind = kinds[self.data]
+            cut = kind[1:] + kind[:-1] == 3
+            before[1:] &= ~cut
+            after[:-1] &= ~cut
         filled = cuts[:-1][cuts[:-1] < cuts[1:]]
         before[filled] = False
         self.starts = np.flatnonzero(inside & ~before)
-        after = np.empty_like(inside)
-        after[:-1] = inside[1:]
         after[cuts[1:][cuts[:-1] < cuts[1:]] - 1] = False
         self.ends = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.starts, cuts)
@@ -186,13 +192,14 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def words_of(column: pa.Array, word_bytes: np.ndarray, lower: bool = False,
-             most: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """Words of a text column, slice by slice: first text, last text (excluded), words."""
+             most: int = SLICE_BYTES, kinds: np.ndarray | None = None) -> Iterator[tuple[int, int, Words]]:
+    """Words of a text column, slice by slice: first text, last text (excluded), words.  With ``kinds``, a small
+    number for each byte value, words are also cut between bytes whose kinds add up to 3."""
     if not len(column):
         return
     data, offsets = buffers(column)
     for at, to in slices(offsets, most):
-        yield at, to, Words(data, offsets[at:to + 1], word_bytes, lower)
+        yield at, to, Words(data, offsets[at:to + 1], word_bytes, lower, kinds)
 
 
 def list_array(flat: np.ndarray | list | pa.Array, counts: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
