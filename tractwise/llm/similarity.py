@@ -4,12 +4,14 @@
 2. Of each set a short prefix in a global order (rare n-grams first, common ones last) is enough
    to meet every similar set, see :func:`_prefix_length`; a slightly longer sketch in the same
    order bounds the overlap of two sets.
-3. Entries that share a prefix n-gram are compared with one pivot of that n-gram, so a list of
-   many similar documents costs as many comparisons as it has members.  Verified links form
-   groups of similar documents.
-4. The token-group matrix stores the union of the sketches of each group.  Every entry is held
-   against the other groups: its overlap with the union bounds the overlap with every member.
-   Only groups that pass are opened, and their members compared.
+3. The entries that share a prefix n-gram form its list.  Each is compared with the list's centre,
+   the entry with the fewest n-grams of its own, so a list costs as many comparisons as it has
+   members.  Most copies of a text are linked by this.
+4. Entries of a short list that are still apart are compared with each other.
+5. Long lists are partitioned into groups, one round each centre.  The token-group matrix stores the
+   union of what the members of a group have or lack against its centre.  The overlap with it
+   bounds the overlap with every member, and only members that pass are compared,
+   see :func:`_within_groups`.
 
 Links, groups and sets stay distributed throughout.
 """
@@ -39,6 +41,10 @@ MISS_BITS = 64
 #: (fewer has a probability below 2 ** -64 when four fifths of the rare ones are shared).
 SKETCH = 48
 SKETCH_SHARED = 11
+#: Entries of a list up to this length are compared with each other, of a longer one through the matrix.
+SHORT_LIST = 32
+#: The set of a centre is sent to so many tasks, which share the members of its group.
+CENTRE_COPIES = 32
 
 
 def _sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +113,8 @@ def _common(documents: DataFrame, size: int) -> np.ndarray:
 
 def ngram_sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document ``doc_id``, ``n_ngrams``, ``signature`` of the set, the first n-grams of it in
-    global order (``sketch``), how many of these are its ``prefix``, and how many of them a similar
-    document ``shares`` at least."""
+    global order (``sketch``), how many of these are its ``prefix``, how many of them a similar
+    document ``shares`` at least, and the share of n-grams that are rare (``own``)."""
     shared = documents.sparkSession.sparkContext.broadcast(_common(documents, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +124,7 @@ def ngram_sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 values, counts = _sets(w, size)
                 place = np.minimum(np.searchsorted(common, values), max(0, len(common) - 1))
                 often = common[place] == values if len(common) else np.zeros(len(values), bool)
-                signature, sketch, prefix, shares = [], [], [], []
+                signature, sketch, prefix, shares, single = [], [], [], [], []
                 for e, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
                     own, late = values[e - n:e], often[e - n:e]
                     rare = own[~late]
@@ -128,17 +134,18 @@ def ngram_sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     sketch.append(rare[:kept] if len(rare) >= kept else np.concatenate((rare, own[late][:kept - len(rare)])))
                     prefix.append(k)
                     shares.append(SKETCH_SHARED if plain else 1)
+                    single.append(len(rare) / max(n, 1))
                     # two 64-bit sums over the set
                     signature.append(int(own.sum()).to_bytes(8, "big") + int(mix(own ^ np.uint64(n)).sum()).to_bytes(8, "big"))
                 flat = np.concatenate(sketch) if sketch else np.empty(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, to - at), pa.array(counts.astype(np.int64)), pa.array(signature, pa.binary()),
                      list_array(flat.view(np.int64), np.array([len(p) for p in sketch], np.int64), pa.int64()),
-                     pa.array(prefix, pa.int32()), pa.array(shares, pa.int32())],
-                    ["doc_id", "n_ngrams", "signature", "sketch", "prefix", "shares"])
+                     pa.array(prefix, pa.int32()), pa.array(shares, pa.int32()), pa.array(single, pa.float32())],
+                    ["doc_id", "n_ngrams", "signature", "sketch", "prefix", "shares", "own"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, n_ngrams bigint, signature binary, sketch array<bigint>, prefix int, shares int")
+        cut, "doc_id bigint, n_ngrams bigint, signature binary, sketch array<bigint>, prefix int, shares int, own float")
 
 
 def _ngrams_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -187,18 +194,19 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     first = (cut.filter("n_ngrams > 0").groupBy("signature", "n_ngrams").agg(F.min("doc_id").alias("entry")))
     entries = stored(cut.join(first.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi")
                      .withColumnRenamed("doc_id", "entry").drop("signature"), "entries")
-    found = entries.select("entry", "n_ngrams", F.explode(F.slice("sketch", F.lit(1), F.col("prefix"))).alias("ngram"))
-    # four ways to choose the pivot of a list, so that an entry meets several members of its group
-    turn = F.xxhash64("entry", F.pmod("ngram", F.lit(4)))
-    pivots = found.groupBy("ngram").agg(F.min(F.struct(turn.alias("turn"), "entry", "n_ngrams")).alias("pivot"),
+    found = entries.select("entry", "n_ngrams", "own", F.explode(F.slice("sketch", F.lit(1), F.col("prefix"))).alias("ngram"))
+    lists = (found.groupBy("ngram").agg(F.min(F.struct("own", (-F.col("n_ngrams")).alias("size"), "entry")).alias("centre"),
                                         F.count("*").alias("n"))
-    pairs = (found.join(pivots.filter("n > 1"), "ngram")
-             .filter((F.col("entry") != F.col("pivot.entry"))
-                     & (F.col("pivot.n_ngrams") * 100 >= F.col("n_ngrams") * percent)
-                     & (F.col("n_ngrams") * 100 >= F.col("pivot.n_ngrams") * percent))
-             .select(F.col("entry").alias("a"), F.col("pivot.entry").alias("b")).distinct())
+             .filter("n > 1").select("ngram", "n", F.col("centre.entry").alias("centre"), (-F.col("centre.size")).alias("n_centre")))
+    listed = stored(found.drop("own").join(lists, "ngram"), "lists")
+    pairs = (listed.filter((F.col("entry") != F.col("centre")) & _sizes_allow("n_ngrams", "n_centre", percent))
+             .select(F.col("entry").alias("a"), F.col("centre").alias("b")).distinct())
     groups = connected_components(_verified(pairs, entries, rows, shingle_words, percent))
-    more = _verified(_between_groups(entries, groups, percent), entries, rows, shingle_words, percent)
+    listed = (listed.filter("n > 2").join(groups, F.col("entry") == F.col("node"), "left")
+              .select("ngram", "n", "entry", "n_ngrams", "centre", F.coalesce("component", "entry").alias("class")))
+    apart = _within_lists(listed.filter(F.col("n") <= SHORT_LIST), percent).union(
+        _within_groups(listed.filter(F.col("n") > SHORT_LIST), rows, shingle_words, percent)).distinct()
+    more = _verified(apart, entries, rows, shingle_words, percent)
     classes = connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return (cut.select("doc_id", "n_ngrams", "signature").join(first, ["signature", "n_ngrams"], "left")
@@ -207,24 +215,62 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     F.coalesce("component", "entry", "doc_id").alias("component_id")))
 
 
-def _between_groups(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of entries in different groups whose overlap the token-group matrix cannot rule out."""
-    members = (entries.join(groups, F.col("entry") == F.col("node"), "left")
-               .select("entry", "n_ngrams", "shares", "sketch", F.coalesce("component", "entry").alias("group")))
-    tokens = members.select("entry", "n_ngrams", "shares", "group", F.explode("sketch").alias("ngram"))
-    # the matrix: which groups hold an n-gram, with what the members that hold it allow
-    matrix = tokens.groupBy("ngram", "group").agg(
-        F.min("n_ngrams").alias("least"), F.max("n_ngrams").alias("most"), F.min("shares").alias("group_shares"))
-    several = matrix.groupBy("ngram").agg(F.count("*").alias("n")).filter("n > 1").select("ngram")
-    matrix = stored(matrix.join(several, "ngram"), "matrix")
-    query = tokens.withColumnRenamed("group", "own").join(several, "ngram")
-    # the smaller group asks the larger one, so that two groups meet once
-    opened = (query.join(matrix, "ngram")
-              .filter((F.col("own") < F.col("group")) & (F.col("most") * 100 >= F.col("n_ngrams") * percent)
-                      & (F.col("n_ngrams") * 100 >= F.col("least") * percent))
-              .groupBy("entry", "group").agg(F.count("*").alias("both"), F.min("shares").alias("shares"),
-                                             F.min("group_shares").alias("group_shares"), F.min("n_ngrams").alias("n_ngrams"))
-              .filter(F.col("both") >= F.least("shares", "group_shares")))
-    return (opened.join(members.select(F.col("entry").alias("b"), F.col("n_ngrams").alias("nb"), "group"), "group")
-            .filter((F.col("nb") * 100 >= F.col("n_ngrams") * percent) & (F.col("n_ngrams") * 100 >= F.col("nb") * percent))
-            .select(F.col("entry").alias("a"), "b"))
+def _sizes_allow(n: str, other: str, percent: int) -> F.Column:
+    """Whether sets of these sizes can be similar enough."""
+    return (F.col(n) * 100 >= F.col(other) * percent) & (F.col(other) * 100 >= F.col(n) * percent)
+
+
+def _within_lists(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries that share an n-gram and are not yet in one class."""
+    a = listed.select("ngram", F.col("entry").alias("a"), F.col("n_ngrams").alias("na"), F.col("class").alias("ca"))
+    b = listed.select("ngram", F.col("entry").alias("b"), F.col("n_ngrams").alias("nb"), F.col("class").alias("cb"))
+    return (a.join(b, "ngram").filter((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _sizes_allow("na", "nb", percent))
+            .select("a", "b").distinct())
+
+
+def _within_groups(listed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of entries round one centre, not yet in one class, that the token-group matrix cannot rule out.
+
+    Let D(x) be the n-grams that x has and the centre lacks, or the reverse.  Similar entries a and b
+    differ in at most T = (100 - percent) / percent * |a| n-grams, and these are where D(a) and D(b) differ.
+
+    * If D(a) and D(b) share nothing, |D(a)| + |D(b)| is at most T, and both are similar to the
+      centre itself: they are in one class already.
+    * Otherwise the larger of D(a) and D(b) has at most T n-grams that the other lacks, and the smaller at most
+      T / 2.  With the rarest of the group first, they share one among the first T + 1 and T / 2 + 1.
+
+    The edits of most copies are their own, so these first n-grams seldom meet."""
+    members = stored(listed.select("entry", "n_ngrams", "class", "centre").distinct(), "members")
+    sets = stored(_ngrams_of(documents, members.select("entry").union(members.select("centre")), size), "sets")
+    part = F.pmod(F.xxhash64("entry"), F.lit(CENTRE_COPIES)).cast("int")
+    centres = (sets.join(members.select(F.col("centre").alias("entry")).distinct(), "entry")
+               .select(F.col("entry").alias("centre"), F.col("ngrams").alias("middle"),
+                       F.explode(F.sequence(F.lit(0), F.lit(CENTRE_COPIES - 1))).alias("part")))
+    differing = stored(
+        members.join(sets, "entry").withColumn("part", part).join(centres, ["centre", "part"])
+        .select("centre", "entry", "n_ngrams", "class",
+                F.concat(F.array_except("ngrams", "middle"), F.array_except("middle", "ngrams")).alias("differs")), "differing")
+    tokens = differing.select("centre", "entry", F.explode("differs").alias("ngram"))
+    matrix = tokens.groupBy("centre", "ngram").agg(F.count("*").alias("n")).filter("n > 1")
+    # an n-gram of one member only meets nothing, but takes its place among the first
+    met = (tokens.join(matrix, ["centre", "ngram"]).groupBy("centre", "entry")
+           .agg(F.sort_array(F.collect_list(F.struct("n", "ngram"))).alias("shared")))
+    most = F.floor(F.col("n_ngrams") * (100 - percent) / percent).cast("int")
+    alone = F.size("differs") - F.size("shared")
+    opened = stored(
+        differing.join(met, ["centre", "entry"])
+        .select("centre", "entry", "n_ngrams", "class", F.size("differs").alias("n_differs"),
+                F.floor(most / 2).cast("int").alias("half"), alone.alias("alone"),
+                F.posexplode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), most + 1 - alone))).alias("at", "token"))
+        .select("centre", F.col("token.ngram").alias("ngram"), "entry", "n_ngrams", "class", "n_differs",
+                (F.col("at") + F.col("alone") <= F.col("half")).alias("early")), "opened")
+    a = opened.select("centre", "ngram", F.col("entry").alias("a"), F.col("n_ngrams").alias("na"),
+                      F.col("class").alias("ca"), F.col("n_differs").alias("da"))
+    b = opened.filter("early").select("centre", "ngram", F.col("entry").alias("b"), F.col("n_ngrams").alias("nb"),
+                                      F.col("class").alias("cb"), F.col("n_differs").alias("db"))
+    return (a.join(b, ["centre", "ngram"])
+            .filter((F.col("ca") != F.col("cb"))
+                    & ((F.col("da") > F.col("db")) | (F.col("da") == F.col("db")) & (F.col("a") > F.col("b")))
+                    & _sizes_allow("na", "nb", percent)
+                    & ((F.col("da") - F.col("db")) * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb"))))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
