@@ -3,8 +3,10 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,16 @@ def test_neighbours_of_lone_vectors_among_many_copies(spark, noise):
     assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(0, 1500, 50), 5)
 
 
+def test_bucket_search_keeps_only_the_nearest_products():
+    rng = np.random.default_rng(3)
+    tables = [pa.table({"entry": np.arange(n), "vector": pa.array(list(rng.normal(size=(n, 4))), pa.list_(pa.float32()))}) for n in (4096, 2000)]
+    tracemalloc.start()
+    found = neighbours._nearest_in_bucket(6)(None, *tables)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows >= 6 * 4096 and peak < 4096 * 2000 * 8 / 2
+
+
 def test_quality_is_learnt_and_holds_for_unseen_texts(spark):
     texts = [prose(k, 60 + k % 40) if k % 3 else prose(k, 60).replace(" ", "### ") for k in range(300)] + [None, ""]
     labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(200)] + [(None, 1), (1, None)], "doc_id int, quality int")
