@@ -39,7 +39,9 @@ def least_row(df: DataFrame, keys: list[str], columns: list[str] | None = None,
               nulls_last: bool = True) -> DataFrame:
     """One row per key: the least row comparing ``columns`` in order, text in binary order."""
     columns = columns if columns is not None else [c for c in df.columns if c not in keys]
-    return first_per_key(df, keys, [sort_key(c, nulls_last) for c in columns], columns)
+    order = [sort_key(c, nulls_last).alias(f"_o{i}") for i, c in enumerate(columns)]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_best"))  # holds each value once
+    return picked.select(*keys, *[F.col(f"_best._o{i}.v").alias(c) for i, c in enumerate(columns)])
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
