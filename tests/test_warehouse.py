@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tractwise import jobs
+from tractwise.plans import warehouse as wh
 from tractwise.plans import warehouse_sql as W
 
 
@@ -44,3 +48,26 @@ def test_claim_losses_sum_to_extract_rows(spark, small_dir):
     total = spark.read.parquet(f"{small_dir}/claim_extract.parquet").count()
     assert sum(losses.values()) == total
     assert losses["loaded"] == jobs.load_claims(spark, small_dir).count()
+
+
+def test_extract_rows_are_exchanged_once_per_load(spark):
+    dx = spark.createDataFrame([("c1", 2024, "a", 1), ("c1", 2024, "a", 1), ("c2", 2024, "a", 1)],
+                               "synthea_claim_id string, service_year smallint, code string, sequence_number smallint")
+    claims = spark.createDataFrame([(7, "c1", 2024)], "claim_id bigint, claim_number string, service_year smallint")
+    codes = F.broadcast(spark.createDataFrame([("a", 3)], "code string, diagnosis_code_id int"))
+    extract = spark.createDataFrame([("c1", "p1", 2024), ("c2", "p2", 2024), ("c3", "p3", 2024)],
+                                    "synthea_claim_id string, synthea_patient_id string, service_year smallint")
+    extract = extract.withColumns({"claim_date": F.lit(dt.date(2024, 1, 1)), "status": F.lit("PAID")})
+    members = spark.createDataFrame([(1, "p1"), (2, "p2")], "member_id bigint, legacy_customer_id string")
+    contracts = spark.createDataFrame([(5, 1), (4, 1)], "contract_id bigint, member_id bigint")
+    loaded = wh.load_claim_diagnoses(dx, claims, codes)
+    fates = wh.classify_claims(extract, wh.known_patients(members, contracts))
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert exchanges(loaded) == 2  # the diagnoses and the claims
+    assert exchanges(fates) == 4  # members, contracts, patients and the extract
+    assert [(r["claim_id"], r["diagnosis_code_id"]) for r in loaded.collect()] == [(7, 3)]
+    assert {(r["synthea_claim_id"], r["fate"], r["contract_id"]) for r in fates.collect()} == {
+        ("c1", "eligible", 4), ("c2", "no_contract", None), ("c3", "unknown_patient", None)}

@@ -62,7 +62,7 @@ def insert_if_absent(target: DataFrame | None, new: DataFrame, keys: list[str],
     """
     if target is None:
         return new
-    existing = target.select(*keys).distinct()
+    existing = target.select(*keys)
     if null_safe:
         return new.join(existing, null_safe_condition(new, existing, keys), "left_anti")
     return new.join(existing, keys, "left_anti")

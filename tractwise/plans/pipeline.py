@@ -189,7 +189,7 @@ WAITING = ["claim_extract", "claim_dx_extract", "condition_extract"]
 def _waiting_rows(t: Tables, store: TableStore) -> dict[str, DataFrame]:
     """Valid extract rows that did not load because what they belong to is not in the warehouse."""
     members, codes = read_table(store, "member"), read_table(store, "diagnosis_code").select("code", "diagnosis_code_id")
-    fates = wh.classify_claims(t.claim_extract, members, read_table(store, "contract"))
+    fates = wh.classify_claims(t.claim_extract, wh.known_patients(members, read_table(store, "contract")))
     claims = read_table(store, "claim").select("claim_number", "service_year", "claim_id")
     dx = t.claim_dx_extract.dropna().withColumn("claim_number", wh.claim_number())
     patients = members.select(F.col("legacy_customer_id").alias("synthea_patient_id"), "member_id").dropna()
@@ -199,7 +199,10 @@ def _waiting_rows(t: Tables, store: TableStore) -> dict[str, DataFrame]:
             "condition_extract": t.condition_extract.dropna(subset=["synthea_patient_id", "code"])
             .join(patients, "synthea_patient_id", "left").join(codes, "code", "left")
             .where(F.col("member_id").isNull() | F.col("diagnosis_code_id").isNull())}
-    return {name: df.select(*S.EXTRACT_SCHEMAS[name].names).distinct() for name, df in rows.items()}
+    kept = {name: S.EXTRACT_SCHEMAS[name].names for name in rows}
+    # With the claim number, diagnoses stay where the join with claims has put them.
+    return {name: df.select(*kept[name], *["claim_number"] * (name == "claim_dx_extract")).distinct().select(*kept[name])
+            for name, df in rows.items()}
 
 
 def load_delivery(spark: SparkSession, t: Tables, store: TableStore, now: dt.datetime | None = None) -> DataFrame:

@@ -25,6 +25,11 @@ PATIENT_COLUMNS = [f.name for f in S.EXTRACT_SCHEMAS["patient_extract"].fields]
 CLAIM_COLUMNS = [f.name for f in S.EXTRACT_SCHEMAS["claim_extract"].fields]
 
 
+# Natural keys that may hold a NULL.  All others are compared by plain equality, which needs no new exchange of
+# rows that are already grouped by their key.
+NULLABLE_KEYS = {"chronic_condition"}
+
+
 def conform(df: DataFrame, table: str, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Select a table's stored columns in order, cast, and fill absent ones with default/NULL."""
     defaults = defaults or {}
@@ -40,7 +45,7 @@ def conform(df: DataFrame, table: str, defaults: dict[str, Column] | None = None
 def with_new_ids(candidates: DataFrame, existing: DataFrame | None, table: str,
                  order: list[str], id_col: str, id_type: str = "bigint") -> DataFrame:
     """Candidates whose natural key is not stored yet, numbered above the stored maximum."""
-    new = insert_if_absent(existing, candidates, S.NATURAL_KEYS[table])
+    new = insert_if_absent(existing, candidates, S.NATURAL_KEYS[table], table in NULLABLE_KEYS)
     return assign_surrogate_keys(new, order, id_col, start=next_id(existing, id_col),
                                  id_type=id_type)
 
@@ -220,7 +225,7 @@ def load_account_members(patients: DataFrame, members: DataFrame, county: DataFr
     acc = F.broadcast(accounts.select("account_id", "account_name"))
     cand = (named.join(acc, "account_name").select("account_id", "member_id").distinct()
             .withColumn("effective_from", F.lit(start)))
-    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["account_member"])
+    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["account_member"], null_safe=False)
     return conform(out, "account_member")
 
 
@@ -250,7 +255,7 @@ def load_contract_parties(contracts: DataFrame, members: DataFrame,
     cand = (syn.join(members.select("member_id"), "member_id")
             .select("contract_id", "member_id", F.lit("INSURED").alias("role"),
                     F.lit(start).alias("effective_from")))
-    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["contract_party"])
+    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["contract_party"], null_safe=False)
     return conform(out, "contract_party")
 
 
@@ -273,14 +278,19 @@ def contracted_members(members: DataFrame, contracts: DataFrame) -> DataFrame:
     return _member_ids(members, "synthea_patient_id").join(per_member, "member_id")
 
 
-def classify_claims(claims: DataFrame, members: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Every extract row with the first applicable fate before merging: invalid,
-    unknown_patient, no_contract, or eligible (with member and contract)."""
-    checked = claim_rejections(claims)
+def known_patients(members: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Patients that are members (``_mid``), with ``member_id`` and ``contract_id`` where they hold a contract."""
     known = _member_ids(members, "synthea_patient_id").withColumnRenamed("member_id", "_mid")
     per_member = contracts.groupBy("member_id").agg(F.min("contract_id").alias("contract_id"))
-    j = (checked.join(known, "synthea_patient_id", "left")
-         .join(per_member, F.col("_mid") == F.col("member_id"), "left"))
+    return known.join(per_member, F.col("_mid") == F.col("member_id"), "left")
+
+
+def classify_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every extract row with the first applicable fate before merging: invalid,
+    unknown_patient, no_contract, or eligible (with member and contract).
+
+    ``patients`` are :func:`known_patients`, joined beforehand so that claims are exchanged once."""
+    j = claim_rejections(claims).join(patients, "synthea_patient_id", "left")
     fate = (F.when(F.col("reason").isNotNull(), "invalid")
             .when(F.col("_mid").isNull(), "unknown_patient")
             .when(F.col("contract_id").isNull(), "no_contract")
@@ -307,7 +317,7 @@ def load_claims(claims: DataFrame, members: DataFrame, contracts: DataFrame,
                 provider_extract: DataFrame, providers: DataFrame,
                 existing: DataFrame | None = None) -> DataFrame:
     """Claims of contracted members, one per shortened claim number and service year."""
-    eligible = classify_claims(claims, members, contracts).where(F.col("fate") == "eligible")
+    eligible = classify_claims(claims, known_patients(members, contracts)).where(F.col("fate") == "eligible")
     winners = claim_winners(eligible)
     linked = winners.join(provider_links(provider_extract, providers), "synthea_provider_id", "left")
     cand = linked.select("service_year", "claim_number", "contract_id", "member_id",
@@ -323,7 +333,7 @@ def claim_load_losses(claims: DataFrame, members: DataFrame, contracts: DataFram
     Pure aggregation: eligible rows are counted per claim key (each key loads one row and merges
     the rest), other rows per fate; the per-key counts are then summed per reason.
     """
-    classified = classify_claims(claims, members, contracts)
+    classified = classify_claims(claims, known_patients(members, contracts))
     eligible = F.col("fate") == "eligible"
     per_key = classified.groupBy(
         "fate", F.when(eligible, claim_number()).alias("k1"),
@@ -359,8 +369,9 @@ def load_claim_diagnoses(claim_dx: DataFrame, claims: DataFrame, codes: DataFram
     j = (dx.join(claims.select("claim_id", "claim_number", "service_year"),
                  ["claim_number", "service_year"])
          .join(codes.select("code", "diagnosis_code_id"), "code"))
-    cand = j.select("claim_id", "diagnosis_code_id", "sequence_number", "service_year").distinct()
-    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["claim_diagnosis"])
+    # With the claim number, rows stay where the join with claims has put them.
+    cand = j.select("claim_id", "diagnosis_code_id", "sequence_number", "service_year", "claim_number").distinct()
+    out = insert_if_absent(existing, cand, S.NATURAL_KEYS["claim_diagnosis"], null_safe=False)
     return conform(out, "claim_diagnosis")
 
 

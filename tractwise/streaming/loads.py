@@ -51,12 +51,13 @@ def start_claim_stream(claims: DataFrame, store: TableStore, members: DataFrame,
     so a lower claim id arriving late still wins.
     """
     links = stored(wh.provider_links(provider_extract, providers), "provider-links")
+    patients = stored(wh.known_patients(members, contracts), "known-patients")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         tag = f"claims:{stream_id(batch)}:{epoch}"
         if store.has_tag(tag):
             return
-        classified = stored(wh.classify_claims(batch, members, contracts), "classified")
+        classified = stored(wh.classify_claims(batch, patients), "classified")
         quarantine = pipe.rejections(classified.select(*batch.columns, "reason", "reason_column"),
                                      "claim_extract", "synthea_claim_id")
         winners = wh.claim_winners(classified.where(F.col("fate") == "eligible"))
