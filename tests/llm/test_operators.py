@@ -127,6 +127,17 @@ def test_pieces_equal_the_library_and_decode(spark):
         assert r["ids"] == (None if text is None else library.encode(text)), text
 
 
+def test_texts_of_a_shard_travel_compressed():
+    texts = [f"The committee met on day {i} and put off its report." if i % 7 else "" for i in range(3000)]  # made up for the test
+    shards = pa.array([i % 3 for i in range(3000)], pa.int32())
+    rows = pa.RecordBatch.from_arrays([pa.array(range(3000), pa.int64()), pa.array(texts), shards], ["doc_id", "text", "shard"])
+    packed, = pieces._packed(iter([rows]))
+    assert packed["shard"].to_pylist() == [0, 1, 2] and 3 * packed.nbytes < rows.nbytes
+    found = [pieces._unpacked(pa.chunked_array([packed["block"].slice(k, 1)])) for k in range(3)]
+    for k, table in enumerate(found):
+        assert table["doc_id"].to_pylist() == list(range(k, 3000, 3)) and table["text"].to_pylist() == texts[k::3]
+
+
 def test_neighbours_find_nearly_all_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)

@@ -115,6 +115,25 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
     return placed.select("word", ids.alias("ids")).union(long)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``shard`` in a compressed block: together, texts take about half the space that they take one by one."""
+    for batch in batches:
+        shard = batch.column("shard").to_numpy()
+        rows = batch.select(["doc_id", "text"]).take(pa.array(np.argsort(shard, kind="stable")))
+        shards, counts = np.unique(shard, return_counts=True)
+        blocks = []
+        for end, count in zip(np.cumsum(counts).tolist(), counts.tolist()):
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(rows.slice(end - count, count))
+            blocks.append(block.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(blocks, pa.binary())], ["shard", "block"])
+
+
+def _unpacked(blocks: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(block.as_buffer()).read_all() for block in blocks])
+
+
 def encode(documents: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, the piece ``ids`` of the whole text and the text ``decoded`` from them.
 
@@ -147,7 +166,10 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     encoded = stored(encode_words(found.select("word"), model_path).join(found, "word").select("hash", "ids", "shards"), "encoded")
     encoded = encoded.select("hash", "ids", F.explode("shards").alias("shard"))
 
-    def assemble(key, texts: pa.Table, known: pa.Table) -> pa.Table:
+    def assemble(key, packed: pa.Table, known: pa.Table) -> pa.Table:
+        if not packed.num_rows:
+            return pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())]).empty_table()
+        texts = _unpacked(packed["block"])
         hashes = known["hash"].to_numpy().view(np.uint64)
         lists = known["ids"].combine_chunks()
         flat, count = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
@@ -171,7 +193,7 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
                          np.concatenate(lengths) if lengths else np.empty(0, np.int64), pa.int32())
         return pa.table({"doc_id": texts["doc_id"], "ids": ids, "decoded": pa.array(out_texts, pa.string())})
 
-    texts = dealt.filter(F.col("text").isNotNull())
+    texts = dealt.filter(F.col("text").isNotNull()).mapInArrow(_packed, "shard int, block binary")
     done = (texts.groupBy("shard").cogroup(encoded.groupBy("shard"))
             .applyInArrow(assemble, "doc_id bigint, ids array<int>, decoded string"))
     return done.union(rows.filter(F.col("text").isNull()).select(
